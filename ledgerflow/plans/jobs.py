@@ -221,3 +221,187 @@ def audit_stamp_job(spark: SparkSession, root: str, as_of=RUN_TIME) -> DataFrame
     from ledgerflow.functions.cleanse import audit_stamp
 
     return audit_stamp(curated(spark, root, "loans").select("id"), as_of)
+
+
+# --- data quality -----------------------------------------------------------------
+
+def _suite_job(spark: SparkSession, root: str, suite: str) -> DataFrame:
+    from ledgerflow.plans import quality
+
+    table = curated(spark, root, quality.SUITE_TABLES[suite])
+    return quality.evaluate_suite(table, quality.load_rules(raw(spark, root, "dq_rules"), suite))
+
+
+def suite_customers_job(spark: SparkSession, root: str) -> DataFrame:
+    return _suite_job(spark, root, "customers")
+
+
+def suite_accounts_job(spark: SparkSession, root: str) -> DataFrame:
+    return _suite_job(spark, root, "accounts")
+
+
+def suite_transactions_job(spark: SparkSession, root: str) -> DataFrame:
+    return _suite_job(spark, root, "transactions")
+
+
+def suite_loans_job(spark: SparkSession, root: str) -> DataFrame:
+    return _suite_job(spark, root, "loans")
+
+
+def suite_transactions_raw_job(spark: SparkSession, root: str) -> DataFrame:
+    """The transactions suite on the raw feed as landed: no trimming, every repeat counts."""
+    from ledgerflow.plans import quality
+
+    rules = quality.load_rules(raw(spark, root, "dq_rules"), "transactions")
+    return quality.evaluate_suite(raw(spark, root, "account_txns"), rules)
+
+
+def run_checkpoint_job(spark: SparkSession, root: str) -> DataFrame:
+    from ledgerflow.plans import quality
+
+    return quality.checkpoint_summary(quality.run_suites(curated_tables(spark, root), raw(spark, root, "dq_rules")))
+
+
+def unexpected_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    from ledgerflow.plans import quality
+
+    tables = curated_tables(spark, root)
+    rules = raw(spark, root, "dq_rules")
+    parts = []
+    for suite in quality.SUITES:
+        part = quality.unexpected_rows_of_suite(tables[quality.SUITE_TABLES[suite]], quality.load_rules(rules, suite))
+        if part is not None:
+            parts.append(part)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def validation_history_job(
+    spark: SparkSession, root: str, history: str | None = None, run_name: str = "nightly", run_at=RUN_TIME
+) -> DataFrame:
+    from ledgerflow.plans import load
+    from ledgerflow.session import shared_scratch
+
+    target = history or shared_scratch(spark, "validation-history")
+    return load.validation_history(spark, curated_tables(spark, root), raw(spark, root, "dq_rules"), target, run_name, run_at)
+
+
+# --- integrity ---------------------------------------------------------------------
+
+def key_violations_job(spark: SparkSession, root: str) -> DataFrame:
+    from ledgerflow.plans import integrity
+
+    return integrity.key_violations({n: raw(spark, root, n) for n in ("customers", "accounts", "account_txns", "loans")})
+
+
+def required_violations_job(spark: SparkSession, root: str) -> DataFrame:
+    from ledgerflow.plans import integrity
+
+    return integrity.required_violations(curated_tables(spark, root))
+
+
+def check_violations_job(spark: SparkSession, root: str, as_of=RUN_TIME) -> DataFrame:
+    from ledgerflow.plans import integrity
+
+    return integrity.check_violations(curated_tables(spark, root), as_of)
+
+
+def orphan_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    from ledgerflow.plans import integrity
+
+    return integrity.orphan_rows(curated_tables(spark, root))
+
+
+def width_violations_job(spark: SparkSession, root: str) -> DataFrame:
+    from ledgerflow.plans import integrity
+
+    return integrity.width_violations(curated_tables(spark, root))
+
+
+def integrity_report_job(spark: SparkSession, root: str, as_of=RUN_TIME) -> DataFrame:
+    from ledgerflow.plans import integrity
+
+    return integrity.integrity_report(curated_tables(spark, root), as_of)
+
+
+def apply_defaults_job(spark: SparkSession, root: str, as_of=RUN_TIME) -> DataFrame:
+    """Curated customers that arrive without created_date and kyc_verified get the declared defaults."""
+    from ledgerflow.plans import integrity
+
+    lacking = curated(spark, root, "customers").drop("created_date", "kyc_verified")
+    return integrity.apply_defaults(lacking, "customers", as_of)
+
+
+def assign_ids_job(spark: SparkSession, root: str, start: int = 1) -> DataFrame:
+    """Landed transaction lines numbered in arrival order, as if they came without ids."""
+    from ledgerflow.operators.ids import assign_ids
+
+    lines = raw(spark, root, "account_txns").drop("id")
+    order = [F.col(c).asc_nulls_first() for c in (
+        "received_at", "source_file", "account_id", "transaction_type", "amount", "currency",
+        "transaction_date", "description", "status", "reference_id",
+    )]
+    return assign_ids(lines, order, start)
+
+
+def enforce_contract_job(
+    spark: SparkSession, root: str, out: str | None = None, as_of=RUN_TIME, stop_on_reject: bool = False
+) -> DataFrame:
+    from ledgerflow.plans import load
+    from ledgerflow.session import shared_scratch
+
+    target = out or shared_scratch(spark, "enforced")
+    return load.enforce_contract(spark, curated_tables(spark, root), target, as_of, stop_on_reject)
+
+
+def cascade_delete_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    from ledgerflow.plans import load
+    from ledgerflow.session import shared_scratch
+
+    target = out or shared_scratch(spark, "cascade")
+    return load.cascade_delete(spark, curated_tables(spark, root), target)
+
+
+# --- loads ---------------------------------------------------------------------------
+
+def _raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {n: raw(spark, root, n) for n in ("customers", "accounts", "account_txns", "loans")}
+
+
+def load_all_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    from ledgerflow.plans import load
+    from ledgerflow.session import shared_scratch
+
+    target = out or shared_scratch(spark, "curated")
+    return load.load_all(spark, _raw_tables(spark, root), target)
+
+
+def curate_rejects_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    from ledgerflow.plans import load
+    from ledgerflow.session import shared_scratch
+
+    target = out or shared_scratch(spark, "quarantine")
+    return load.curate_rejects(spark, _raw_tables(spark, root), target)
+
+
+def dashboard_refresh_job(spark: SparkSession, root: str, out: str | None = None, as_of=BUSINESS_DATE) -> DataFrame:
+    """Load the curated tables once, then rebuild the dashboards from that snapshot."""
+    from ledgerflow.plans import load
+    from ledgerflow.session import shared_scratch
+
+    target = out or shared_scratch(spark, "dashboards")
+    load.load_all(spark, _raw_tables(spark, root), f"{target}/snapshot")
+    return load.dashboard_refresh(spark, load.read_loaded(spark, f"{target}/snapshot"), target, as_of)
+
+
+def export_raw_csv_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write raw customers as raw-format CSV and read the files back as text."""
+    from ledgerflow.sources.csv import read_csv_as_text, write_csv
+    from ledgerflow.session import shared_scratch
+
+    target = out or shared_scratch(spark, "customers-csv")
+    customers = raw(spark, root, "customers")
+    write_csv(customers, target)
+    return read_csv_as_text(spark, target, customers.columns)
