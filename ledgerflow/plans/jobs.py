@@ -405,3 +405,80 @@ def export_raw_csv_job(spark: SparkSession, root: str, out: str | None = None) -
     customers = raw(spark, root, "customers")
     write_csv(customers, target)
     return read_csv_as_text(spark, target, customers.columns)
+
+
+# --- analytics ---------------------------------------------------------------------
+
+def customer_identity_clusters_job(spark: SparkSession, root: str) -> DataFrame:
+    from ledgerflow.plans import analytics
+
+    return analytics.customer_identity_clusters(raw(spark, root, "customers"))
+
+
+def loan_amortization_schedule_job(spark: SparkSession, root: str) -> DataFrame:
+    from ledgerflow.plans import analytics
+
+    return analytics.loan_amortization_schedule(curated(spark, root, "loans"))
+
+
+def approx_amount_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    from ledgerflow.plans import analytics
+
+    return analytics.approx_amount_quantiles(curated(spark, root, "transactions"))
+
+
+def approx_active_accounts_by_day_job(spark: SparkSession, root: str) -> DataFrame:
+    from ledgerflow.plans import analytics
+
+    return analytics.approx_active_accounts_by_day(curated(spark, root, "transactions"))
+
+
+def loan_default_model_job(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
+    from ledgerflow.plans import analytics
+
+    return analytics.loan_default_model(curated(spark, root, "loans"), seed)
+
+
+def transaction_anomaly_flags_job(spark: SparkSession, root: str) -> DataFrame:
+    from ledgerflow.plans import analytics
+
+    return analytics.transaction_anomaly_flags(curated(spark, root, "transactions"), curated(spark, root, "accounts"))
+
+
+def inject_loan_defects_job(spark: SparkSession, root: str) -> DataFrame:
+    from ledgerflow.plans import synth
+
+    loans = curated(spark, root, "loans").drop("loan_duration_days", "emi_amount")
+    return synth.inject_loan_defects(loans)
+
+
+def synthesize_tables_job(spark: SparkSession, root: str, out: str | None = None, seed: int = 42) -> DataFrame:
+    """Synthesize raw tables as large as the landed ones, write them, and report their key consistency.
+
+    Returns per table the rows written, distinct ids and rows whose parent key
+    matches no synthesized parent (zero by construction).
+    """
+    from ledgerflow.plans import synth
+    from ledgerflow.session import shared_scratch
+    from ledgerflow.sources.tables import write_table
+
+    names = ("customers", "accounts", "account_txns", "loans")
+    sizes = {n: raw(spark, root, n).count() for n in names}
+    target = out or shared_scratch(spark, "synthetic")
+    for name, df in synth.synthesize_tables(spark, sizes, seed, BUSINESS_DATE).items():
+        write_table(df, f"{target}/{name}.parquet")
+    made = {n: read_table(spark, target, n) for n in names}
+    parents = {"accounts": ("customer_id", "customers"), "account_txns": ("account_id", "accounts"),
+               "loans": ("customer_id", "customers")}
+    rows = None
+    for n in names:
+        stats = made[n].agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("distinct_ids"))
+        if n in parents:
+            col, parent = parents[n]
+            orphans = made[n].join(made[parent].select(F.col("id").alias(col)), col, "left_anti").agg(
+                F.count(F.lit(1)).alias("orphan_rows"))
+        else:
+            orphans = spark.range(1).select(F.lit(0).cast("bigint").alias("orphan_rows"))
+        part = stats.crossJoin(orphans).select(F.lit(n).alias("table"), "rows", "distinct_ids", "orphan_rows")
+        rows = part if rows is None else rows.unionByName(part)
+    return rows

@@ -78,3 +78,33 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize a frame in the shared checkpoint folder and drop its lineage."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per session.
+
+    Pandas functions run in executor-side Python processes, which import the
+    package by name; the package is zipped into the shared checkpoint folder
+    and added with ``addPyFile``, the same as ``--py-files`` at submit time.
+    """
+    import zipfile
+
+    import ledgerflow
+
+    sc = spark.sparkContext
+    if getattr(ship_package, "_shipped_to", None) == id(sc):
+        return
+    pkg_dir = os.path.dirname(ledgerflow.__file__)
+    target = shared_scratch(spark, "pyfiles")
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        local = tempfile.mkdtemp(prefix="ledgerflow-pyfiles-")
+    archive = os.path.join(local, "ledgerflow.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    ship_package._shipped_to = id(sc)
