@@ -482,3 +482,14 @@ def synthesize_tables_job(spark: SparkSession, root: str, out: str | None = None
         part = stats.crossJoin(orphans).select(F.lit(n).alias("table"), "rows", "distinct_ids", "orphan_rows")
         rows = part if rows is None else rows.unionByName(part)
     return rows
+
+
+def incremental_transaction_load_job(
+    spark: SparkSession, root: str, state: str | None = None, files_per_run: int = 1000
+) -> DataFrame:
+    """Merge the landed transaction files into the curated table, a bounded number of files per run."""
+    from ledgerflow.session import shared_scratch
+    from ledgerflow.streaming.incremental import incremental_load
+
+    target = state or shared_scratch(spark, "incremental")
+    return incremental_load(spark, raw(spark, root, "account_txns"), target, files_per_run)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from ledgerflow.session import cut_lineage
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
@@ -81,7 +82,8 @@ def read_landing_files(spark: SparkSession, folder: str, schema: str) -> tuple[D
 
     Returns (rows, rejects). Rows gain ``source_file``, the file path relative
     to the folder. Lines that fail to parse go to rejects with their file
-    name and raw text instead of stopping the read.
+    name and raw text instead of stopping the read. The parsed lines are
+    checkpointed once, so both outputs come from one parse of the files.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     with_corrupt = StructType(declared.fields + [StructField(CORRUPT, StringType())])
@@ -93,7 +95,7 @@ def read_landing_files(spark: SparkSession, folder: str, schema: str) -> tuple[D
     base = base.split("://", 1)[-1] if "://" in base else base.removeprefix("file:")
     full = F.col("_metadata.file_path")
     relative = F.substring(full, F.locate(base, full) + F.lit(len(base)), 1 << 20)
-    tagged = df.withColumn("source_file", relative)
+    tagged = cut_lineage(df.withColumn("source_file", relative))
     rows = tagged.filter(F.col(CORRUPT).isNull()).drop(CORRUPT)
     rejects = tagged.filter(F.col(CORRUPT).isNotNull()).select("source_file", F.col(CORRUPT).alias("line"))
     return rows, rejects
