@@ -213,3 +213,37 @@ curated_loans AS (
     FROM measured_loans
 )
 """
+
+# Reference SQL of each curated table and of the raw-feed dedup (DuckDB).
+CURATE_CUSTOMERS_SQL = CURATED_TABLES_SQL + "SELECT * FROM curated_customers"
+CURATE_ACCOUNTS_SQL = CURATED_TABLES_SQL + "SELECT * FROM curated_accounts"
+CURATE_TRANSACTIONS_SQL = CURATED_TABLES_SQL + "SELECT * FROM curated_transactions"
+CURATE_LOANS_SQL = CURATED_TABLES_SQL + "SELECT * FROM curated_loans"
+DEDUP_ROWS_SQL = "SELECT DISTINCT * FROM account_txns"
+
+CURATE_REJECTS_SQL = """
+WITH
+txn AS (SELECT *, trim(reference_id, ' ') AS ref FROM account_txns),
+bad AS (
+    SELECT 'transactions' AS "table", id, 'non_positive_amount' AS reason, count(*) AS dropped_rows
+    FROM txn WHERE NOT coalesce(amount > 0, false) GROUP BY id
+),
+kept AS (
+    SELECT id, ref, row_number() OVER (PARTITION BY ref ORDER BY id, received_at, trim(source_file, ' ')) AS rn
+    FROM txn WHERE amount > 0
+),
+dup_ref AS (
+    SELECT 'transactions' AS "table", id, 'duplicate_reference' AS reason, count(*) AS dropped_rows
+    FROM kept WHERE rn > 1 GROUP BY id
+),
+cust AS (
+    SELECT id, row_number() OVER (PARTITION BY trim(email, ' ') ORDER BY id) AS rn FROM customers
+),
+acct AS (
+    SELECT id, row_number() OVER (PARTITION BY trim(account_number, ' ') ORDER BY id) AS rn FROM accounts
+)
+SELECT * FROM bad
+UNION ALL SELECT * FROM dup_ref
+UNION ALL SELECT 'customers', id, 'duplicate_email', count(*) FROM cust WHERE rn > 1 GROUP BY id
+UNION ALL SELECT 'accounts', id, 'duplicate_account_number', count(*) FROM acct WHERE rn > 1 GROUP BY id
+"""

@@ -248,3 +248,119 @@ def cascade_remaining(tables: dict[str, DataFrame], status: str = "blocked") ->
 def deleted_rows(targets: dict[str, DataFrame]) -> DataFrame:
     """(table, id) of every deleted row."""
     return _union([targets[t].select(F.lit(t).alias("table"), F.col("id").cast("bigint")) for t in LOAD_ORDER])
+
+
+# Reference SQL (DuckDB). Raw-key checks read the raw tables; the others read the
+# curated tables of CURATED_TABLES_SQL, with the clock at 2026-05-12 00:00:00.
+KEY_VIOLATIONS_SQL = """
+SELECT * FROM (
+    SELECT 'customers' AS "table", 'id' AS "column", CAST(id AS VARCHAR) AS value, count(*) AS rows FROM customers GROUP BY id
+    UNION ALL SELECT 'customers', 'email', trim(email, ' '), count(*) FROM customers WHERE email IS NOT NULL GROUP BY 3
+    UNION ALL SELECT 'accounts', 'id', CAST(id AS VARCHAR), count(*) FROM accounts GROUP BY id
+    UNION ALL SELECT 'accounts', 'account_number', trim(account_number, ' '), count(*) FROM accounts
+              WHERE account_number IS NOT NULL GROUP BY 3
+    UNION ALL SELECT 'account_txns', 'id', CAST(id AS VARCHAR), count(*) FROM account_txns GROUP BY id
+    UNION ALL SELECT 'account_txns', 'reference_id', trim(reference_id, ' '), count(*) FROM account_txns
+              WHERE reference_id IS NOT NULL GROUP BY 3
+    UNION ALL SELECT 'loans', 'id', CAST(id AS VARCHAR), count(*) FROM loans GROUP BY id
+) WHERE rows > 1
+"""
+
+REQUIRED_VIOLATIONS_SQL = """
+SELECT 'customers' AS "table", c AS "column", n AS null_rows FROM (
+    SELECT unnest(['name','email','phone','date_of_birth','status']) AS c,
+           unnest([count(*) - count(name), count(*) - count(email), count(*) - count(phone),
+                   count(*) - count(date_of_birth), count(*) - count(status)]) AS n FROM curated_customers)
+UNION ALL SELECT 'accounts', c, n FROM (
+    SELECT unnest(['customer_id','account_number','account_type','balance','status','opened_date']) AS c,
+           unnest([count(*) - count(customer_id), count(*) - count(account_number), count(*) - count(account_type),
+                   count(*) - count(balance), count(*) - count(status), count(*) - count(opened_date)]) AS n
+    FROM curated_accounts)
+UNION ALL SELECT 'transactions', c, n FROM (
+    SELECT unnest(['account_id','transaction_type','amount','transaction_date','status']) AS c,
+           unnest([count(*) - count(account_id), count(*) - count(transaction_type), count(*) - count(amount),
+                   count(*) - count(transaction_date), count(*) - count(status)]) AS n FROM curated_transactions)
+UNION ALL SELECT 'loans', c, n FROM (
+    SELECT unnest(['customer_id','loan_type','principal_amount','outstanding_amount','interest_rate','start_date',
+                   'end_date','status']) AS c,
+           unnest([count(*) - count(customer_id), count(*) - count(loan_type), count(*) - count(principal_amount),
+                   count(*) - count(outstanding_amount), count(*) - count(interest_rate), count(*) - count(start_date),
+                   count(*) - count(end_date), count(*) - count(status)]) AS n FROM curated_loans)
+"""
+
+CHECK_VIOLATIONS_SQL = """
+SELECT 'customers' AS "table", c AS "check", n AS violating_rows FROM (
+    SELECT unnest(['c_birth','c_status']) AS c,
+           unnest([count(*) FILTER (WHERE NOT coalesce(date_of_birth < DATE '2026-05-12', true)),
+                   count(*) FILTER (WHERE NOT coalesce(status IN ('active','inactive','blocked'), true))]) AS n
+    FROM curated_customers)
+UNION ALL SELECT 'accounts', c, n FROM (
+    SELECT unnest(['a_type','a_status','a_savings']) AS c,
+           unnest([count(*) FILTER (WHERE NOT coalesce(account_type IN ('savings','current','fixed_deposit'), true)),
+                   count(*) FILTER (WHERE NOT coalesce(status IN ('active','dormant','closed'), true)),
+                   count(*) FILTER (WHERE NOT coalesce(account_type <> 'savings' OR balance >= 0, true))]) AS n
+    FROM curated_accounts)
+UNION ALL SELECT 'transactions', c, n FROM (
+    SELECT unnest(['t_type','t_amount','t_date','t_status']) AS c,
+           unnest([count(*) FILTER (WHERE NOT coalesce(transaction_type IN ('credit','debit','transfer'), true)),
+                   count(*) FILTER (WHERE NOT coalesce(amount > 0, true)),
+                   count(*) FILTER (WHERE NOT coalesce(transaction_date <= TIMESTAMP '2026-05-12 00:00:00', true)),
+                   count(*) FILTER (WHERE NOT coalesce(status IN ('completed','pending','failed','reversed'), true))]) AS n
+    FROM curated_transactions)
+UNION ALL SELECT 'loans', c, n FROM (
+    SELECT unnest(['l_type','l_principal','l_outstanding','l_rate','l_dates','l_status']) AS c,
+           unnest([count(*) FILTER (WHERE NOT coalesce(loan_type IN ('home','personal','auto','education'), true)),
+                   count(*) FILTER (WHERE NOT coalesce(principal_amount > 0, true)),
+                   count(*) FILTER (WHERE NOT coalesce(outstanding_amount >= 0, true)),
+                   count(*) FILTER (WHERE NOT coalesce(interest_rate BETWEEN 1 AND 30, true)),
+                   count(*) FILTER (WHERE NOT coalesce(end_date > start_date, true)),
+                   count(*) FILTER (WHERE NOT coalesce(status IN ('active','closed','defaulted','restructured'), true))])
+               AS n
+    FROM curated_loans)
+"""
+
+ORPHAN_ROWS_SQL = """
+SELECT 'accounts' AS "table", id, 'customer_id' AS fk_column, customer_id AS fk_value FROM curated_accounts
+WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT id FROM curated_customers)
+UNION ALL
+SELECT 'transactions', id, 'account_id', account_id FROM curated_transactions
+WHERE account_id IS NOT NULL AND account_id NOT IN (SELECT id FROM curated_accounts)
+UNION ALL
+SELECT 'loans', id, 'customer_id', customer_id FROM curated_loans
+WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT id FROM curated_customers)
+"""
+
+WIDTH_VIOLATIONS_SQL = """
+SELECT * FROM (
+    SELECT 'customers' AS "table", id, unnest(['name','email','phone','status']) AS "column",
+           CAST(unnest([length(name), length(email), length(phone), length(status)]) AS INTEGER) AS length,
+           unnest([100, 150, 20, 20]) AS width FROM curated_customers
+    UNION ALL
+    SELECT 'accounts', id, unnest(['account_number','account_type','currency','status']),
+           unnest([length(account_number), length(account_type), length(currency), length(status)]),
+           unnest([20, 20, 3, 20]) FROM curated_accounts
+    UNION ALL
+    SELECT 'transactions', id, unnest(['transaction_type','currency','description','status','reference_id']),
+           unnest([length(transaction_type), length(currency), length(description), length(status),
+                   length(reference_id)]),
+           unnest([20, 3, 255, 20, 50]) FROM curated_transactions
+    UNION ALL
+    SELECT 'loans', id, unnest(['loan_type','status']), unnest([length(loan_type), length(status)]),
+           unnest([30, 20]) FROM curated_loans
+) WHERE length > width
+"""
+
+APPLY_DEFAULTS_SQL = """
+SELECT id, name, email, phone, address, date_of_birth, status,
+       TIMESTAMP '2026-05-12 00:00:00' AS created_date, false AS kyc_verified
+FROM curated_customers
+"""
+
+CASCADE_DELETE_SQL = """
+, doomed AS (SELECT id FROM curated_customers WHERE status = 'blocked'),
+     doomed_accounts AS (SELECT id FROM curated_accounts WHERE customer_id IN (SELECT id FROM doomed))
+SELECT 'customers' AS "table", id FROM doomed
+UNION ALL SELECT 'accounts', id FROM doomed_accounts
+UNION ALL SELECT 'transactions', id FROM curated_transactions WHERE account_id IN (SELECT id FROM doomed_accounts)
+UNION ALL SELECT 'loans', id FROM curated_loans WHERE customer_id IN (SELECT id FROM doomed)
+"""

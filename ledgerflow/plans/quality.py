@@ -79,10 +79,19 @@ def _bound(df: DataFrame, column: str, text: str | None) -> Column | None:
     return F.lit(text).cast(df.schema[column].dataType)
 
 
+def is_usable(rule: Rule) -> bool:
+    """A row-level rule needs its column (and column B for a pair rule)."""
+    if rule.expectation_type == ROW_COUNT:
+        return True
+    if not rule.column_name:
+        return False
+    return rule.expectation_type != PAIR_GREATER or bool(rule.column_b)
+
+
 def violation(df: DataFrame, rule: Rule) -> Column | None:
     """Predicate true on rows the rule counts as unexpected (None for table-level rules)."""
     t = rule.expectation_type
-    if t == ROW_COUNT or t == UNIQUE:
+    if t == ROW_COUNT or t == UNIQUE or not is_usable(rule):
         return None
     c = F.col(rule.column_name)
     if t == NOT_NULL:
@@ -107,7 +116,7 @@ def violation(df: DataFrame, rule: Rule) -> Column | None:
 
 def missing(rule: Rule) -> Column | None:
     t = rule.expectation_type
-    if t == ROW_COUNT:
+    if t == ROW_COUNT or not is_usable(rule):
         return None
     c = F.col(rule.column_name)
     if t == PAIR_GREATER:
@@ -136,7 +145,7 @@ def evaluate_suite(df: DataFrame, rules: list[Rule]) -> DataFrame:
             aggs.append(F.count_if(v).alias(f"_u{i}"))
     counts = df.agg(*aggs)
     for i, rule in enumerate(rules):
-        if rule.expectation_type == UNIQUE:
+        if rule.expectation_type == UNIQUE and is_usable(rule):
             dup = repeated_values(df, rule.column_name).agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias(f"_u{i}"))
             counts = counts.crossJoin(dup)
     results = []
@@ -150,6 +159,11 @@ def evaluate_suite(df: DataFrame, rules: list[Rule]) -> DataFrame:
                 ok = ok & (n <= F.lit(rule.max_value).cast("double"))
             m = u = F.lit(None).cast("bigint")
             pct = F.lit(None).cast("double")
+        elif not is_usable(rule):
+            # A rule that names no column cannot be evaluated and fails.
+            m = u = F.lit(None).cast("bigint")
+            pct = F.lit(None).cast("double")
+            ok = F.lit(False)
         else:
             m = F.col(f"_m{i}").cast("bigint")
             u = F.col(f"_u{i}").cast("bigint")
@@ -189,7 +203,7 @@ def unexpected_rows_of_suite(df: DataFrame, rules: list[Rule], key: str = "id")
     parts = []
     for rule in rules:
         t = rule.expectation_type
-        if t == ROW_COUNT:
+        if t == ROW_COUNT or not is_usable(rule):
             continue
         if t == UNIQUE:
             bad = df.join(repeated_values(df, rule.column_name).select(rule.column_name), rule.column_name, "left_semi")
@@ -247,3 +261,98 @@ def tag_run(results: DataFrame, run_name: str, run_at: dt.datetime) -> DataFrame
         F.lit(run_at).cast("timestamp_ntz").alias("run_at"),
         *RESULT_COLUMNS,
     )
+
+
+def _suite_sql(table: str, suite: str, missing: list[str], unexpected: list[str]) -> str:
+    """DuckDB SQL of a suite's results from per-position missing and unexpected counts."""
+    n = len(missing)
+    return f"""
+, t AS (SELECT * FROM {table}),
+m AS (
+    SELECT unnest(range(1, {n + 1})) AS position, count(*) AS element_count,
+           unnest([{', '.join(missing)}]) AS missing_count,
+           unnest([{', '.join(unexpected)}]) AS unexpected_count
+    FROM t
+)
+SELECT r.suite, r.position, r.expectation_type, r.column_name, r.category,
+       m.element_count,
+       CAST(CASE WHEN r.column_name IS NOT NULL THEN m.missing_count END AS BIGINT) AS missing_count,
+       CAST(CASE WHEN r.column_name IS NOT NULL THEN m.unexpected_count END AS BIGINT) AS unexpected_count,
+       CASE WHEN r.expectation_type = '{ROW_COUNT}' OR r.column_name IS NULL THEN NULL
+            WHEN r.expectation_type = '{NOT_NULL}' THEN
+                CASE WHEN m.element_count > 0 THEN 100.0 * m.unexpected_count / m.element_count END
+            WHEN m.element_count - m.missing_count > 0
+                THEN 100.0 * m.unexpected_count / (m.element_count - m.missing_count) END AS unexpected_percent,
+       CASE WHEN r.expectation_type = '{ROW_COUNT}'
+            THEN m.element_count BETWEEN coalesce(CAST(r.min_value AS DOUBLE), -1e18)
+                                     AND coalesce(CAST(r.max_value AS DOUBLE), 1e18)
+            WHEN r.column_name IS NULL THEN false
+            ELSE m.unexpected_count = 0 END AS success
+FROM dq_rules r JOIN m ON r.position = m.position
+WHERE r.suite = '{suite}'
+"""
+
+
+def _dups(table: str, column: str) -> str:
+    return (f"(SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM {table} WHERE {column} IS NOT NULL "
+            f"GROUP BY {column} HAVING count(*) > 1))")
+
+
+def _nulls(column: str) -> str:
+    return f"count(*) - count({column})"
+
+
+# Reference SQL (DuckDB) of the four suites as declared in the rule table, over the
+# curated tables of CURATED_TABLES_SQL; the raw variant reads account_txns as landed.
+SUITE_CUSTOMERS_SQL = _suite_sql(
+    "curated_customers", "customers",
+    ["NULL", _nulls("email"), _nulls("name"), _nulls("status"), _nulls("date_of_birth"), _nulls("email"),
+     _nulls("phone")],
+    ["NULL", _nulls("email"), _nulls("name"),
+     "count(*) FILTER (WHERE status NOT IN ('active', 'inactive', 'blocked'))",
+     "count(*) FILTER (WHERE date_of_birth > DATE '2026-05-11')",
+     _dups("curated_customers", "email"),
+     "count(*) FILTER (WHERE NOT regexp_full_match(phone, '\\d{7,15}'))"],
+)
+
+SUITE_ACCOUNTS_SQL = _suite_sql(
+    "curated_accounts", "accounts",
+    ["NULL", _nulls("account_number"), _nulls("account_type"), _nulls("status"), _nulls("balance"),
+     _nulls("account_number")],
+    ["NULL", _nulls("account_number"),
+     "count(*) FILTER (WHERE account_type NOT IN ('savings', 'current', 'fixed_deposit'))",
+     "count(*) FILTER (WHERE status NOT IN ('active', 'dormant', 'closed'))",
+     "count(*) FILTER (WHERE balance < 0)",
+     _dups("curated_accounts", "account_number")],
+)
+
+
+def _transactions_suite_sql(table: str) -> str:
+    return _suite_sql(
+        table, "transactions",
+        ["NULL", _nulls("amount"), _nulls("transaction_type"), _nulls("status"), _nulls("transaction_date"),
+         _nulls("reference_id"), _nulls("account_id")],
+        ["NULL", "count(*) FILTER (WHERE amount < 0.01)",
+         "count(*) FILTER (WHERE transaction_type NOT IN ('credit', 'debit', 'transfer'))",
+         "count(*) FILTER (WHERE status NOT IN ('completed', 'pending', 'failed', 'reversed'))",
+         "count(*) FILTER (WHERE transaction_date > TIMESTAMP '2026-05-11 23:59:59')",
+         _dups(table, "reference_id"), _nulls("account_id")],
+    )
+
+
+SUITE_TRANSACTIONS_SQL = _transactions_suite_sql("curated_transactions")
+SUITE_TRANSACTIONS_RAW_SQL = "WITH raw_feed AS (SELECT * FROM account_txns)" + _transactions_suite_sql("raw_feed")
+
+SUITE_LOANS_SQL = _suite_sql(
+    "curated_loans", "loans",
+    ["NULL", _nulls("interest_rate"), _nulls("principal_amount"), _nulls("outstanding_amount"), _nulls("status"),
+     _nulls("loan_type"), "count(*) FILTER (WHERE end_date IS NULL AND start_date IS NULL)",
+     _nulls("loan_duration_days")],
+    ["NULL", "count(*) FILTER (WHERE interest_rate < 1 OR interest_rate > 30)",
+     "count(*) FILTER (WHERE principal_amount < 0.01)",
+     _nulls("outstanding_amount"),
+     "count(*) FILTER (WHERE status NOT IN ('active', 'closed', 'defaulted', 'restructured'))",
+     "count(*) FILTER (WHERE loan_type NOT IN ('home', 'personal', 'auto', 'education'))",
+     "count(*) FILTER (WHERE NOT (end_date IS NULL AND start_date IS NULL) AND NOT coalesce(end_date > start_date, false))",
+     _nulls("loan_duration_days")],
+)

@@ -219,3 +219,99 @@ def customer_detail(
         F.coalesce(F.col("accounts"), F.array().cast(account_type)).alias("accounts"),
         F.coalesce(F.col("recent_transactions"), F.array().cast(txn_type)).alias("recent_transactions"),
     )
+
+
+# Reference SQL (DuckDB, over the curated tables of CURATED_TABLES_SQL), default arguments.
+ACCOUNTS_WITH_CUSTOMER_SQL = """
+SELECT a.*, c.name AS customer_name, c.email AS customer_email
+FROM curated_accounts a JOIN curated_customers c ON a.customer_id = c.id
+"""
+
+LOANS_WITH_CUSTOMER_SQL = """
+SELECT l.*, c.name AS customer_name, c.email AS customer_email
+FROM curated_loans l JOIN curated_customers c ON l.customer_id = c.id
+"""
+
+TRANSACTIONS_WITH_ACCOUNT_SQL = """
+SELECT t.*, a.account_number, a.customer_id
+FROM curated_transactions t JOIN curated_accounts a ON t.account_id = a.id
+"""
+
+TRANSACTIONS_WITH_CUSTOMER_SQL = """
+SELECT t.*, a.account_number, a.customer_id, c.name AS customer_name
+FROM curated_transactions t JOIN curated_accounts a ON t.account_id = a.id
+JOIN curated_customers c ON a.customer_id = c.id
+"""
+
+RECENT_TRANSACTIONS_SQL = """
+SELECT customer_id, CAST(rank AS INTEGER) AS rank, id, account_id, account_number, transaction_type, amount,
+       currency, transaction_date, status, description
+FROM (
+    SELECT t.*, a.account_number, a.customer_id,
+           row_number() OVER (PARTITION BY a.customer_id
+                              ORDER BY t.transaction_date DESC NULLS FIRST, t.id ASC, t.reference_id ASC NULLS FIRST) AS rank
+    FROM curated_transactions t JOIN curated_accounts a ON t.account_id = a.id
+    WHERE a.customer_id IS NOT NULL
+) WHERE rank <= 50
+"""
+
+LIST_CUSTOMERS_SQL = """
+SELECT * FROM (
+    SELECT row_number() OVER (ORDER BY created_date DESC NULLS FIRST, id ASC) AS row_no, * FROM curated_customers
+) WHERE row_no <= 25
+"""
+
+LIST_ACCOUNTS_SQL = """
+SELECT * FROM (
+    SELECT row_number() OVER (ORDER BY a.opened_date DESC NULLS FIRST, a.id ASC) AS row_no, a.*,
+           c.name AS customer_name, c.email AS customer_email
+    FROM curated_accounts a JOIN curated_customers c ON a.customer_id = c.id
+) WHERE row_no <= 25
+"""
+
+LIST_TRANSACTIONS_SQL = """
+SELECT * FROM (
+    SELECT row_number() OVER (ORDER BY t.transaction_date DESC NULLS FIRST, t.id ASC, t.reference_id ASC NULLS FIRST)
+               AS row_no, t.*, a.account_number, a.customer_id
+    FROM curated_transactions t JOIN curated_accounts a ON t.account_id = a.id
+) WHERE row_no <= 25
+"""
+
+LIST_LOANS_SQL = """
+SELECT * FROM (
+    SELECT row_number() OVER (ORDER BY l.start_date DESC NULLS FIRST, l.id ASC) AS row_no, l.*,
+           c.name AS customer_name, c.email AS customer_email
+    FROM curated_loans l JOIN curated_customers c ON l.customer_id = c.id
+) WHERE row_no <= 25
+"""
+
+PAGE_TOTALS_SQL = """
+SELECT count(*) AS total, 1 AS page, 25 AS "limit", CAST(ceil(count(*) / 25.0) AS BIGINT) AS total_pages
+FROM curated_transactions
+"""
+
+ACCOUNT_DETAIL_SQL = ACCOUNTS_WITH_CUSTOMER_SQL + " WHERE a.id IN (SELECT id FROM accounts)"
+
+LOAN_DETAIL_SQL = """
+SELECT l.*, c.name AS customer_name, c.email AS customer_email,
+       CAST(round((l.principal_amount - l.outstanding_amount) * 100 / nullif(l.principal_amount, 0), 2) AS DOUBLE)
+           AS repayment_percentage
+FROM curated_loans l JOIN curated_customers c ON l.customer_id = c.id
+WHERE l.id IN (SELECT id FROM loans)
+"""
+
+TRANSACTION_DETAIL_SQL = TRANSACTIONS_WITH_CUSTOMER_SQL + " WHERE t.id IN (SELECT id FROM account_txns)"
+
+SIGNED_AMOUNTS_SQL = """
+SELECT id, reference_id, CASE WHEN transaction_type = 'credit' THEN amount ELSE -amount END AS signed_amount
+FROM curated_transactions
+"""
+
+KYC_LABELS_SQL = """
+SELECT id, CASE WHEN kyc_verified THEN 'Verified' ELSE 'Pending' END AS kyc_label FROM curated_customers
+"""
+
+FLAG_EMAIL_SQL = """
+SELECT id, email, regexp_matches(email, '^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\\.[a-zA-Z]{2,}(\\n)?$') AS email_valid
+FROM curated_customers
+"""
