@@ -4,15 +4,10 @@ approximate distribution summaries, default scoring and transaction anomalies.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.graph import connected_components
-from ledgerflow.session import ship_package
 
 # --- identity clusters ---------------------------------------------------------
 
@@ -55,48 +50,38 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
 
 # --- loan amortization --------------------------------------------------------------
 
-SCHEDULE_SCHEMA = "loan_id BIGINT, month INT, interest DOUBLE, principal_paid DOUBLE, closing_balance DOUBLE"
-
-
-def _schedules(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Month-by-month balances of a batch of loans, all loans advanced together."""
-    for b in batches:
-        if b.empty:
-            continue
-        p = b["principal_amount"].astype("float64").to_numpy()
-        r = b["interest_rate"].astype("float64").to_numpy() / 12 / 100
-        n = b["months"].astype("int64").to_numpy()
-        g = np.power(1 + r, n.astype("float64"))
-        e = p * r * g / (g - 1)
-        bal = p.copy()
-        ids = b["id"].to_numpy()
-        for k in range(1, int(n.max()) + 1):
-            live = n >= k
-            if not live.any():
-                break
-            interest = bal[live] * r[live]
-            paid = e[live] - interest
-            closing = bal[live] - paid
-            bal[live] = closing
-            yield pd.DataFrame({
-                "loan_id": ids[live], "month": np.full(int(live.sum()), k, dtype="int32"),
-                "interest": interest, "principal_paid": paid, "closing_balance": closing,
-            })
-
-
 def loan_amortization_schedule(loans: DataFrame) -> DataFrame:
     """Monthly interest, principal repaid and closing balance of every loan with a positive installment.
 
-    The balance recurrence is sequential within a loan, so each Arrow batch of
-    loans is advanced month by month with vectorised numpy arithmetic; loans
-    are spread over tasks by Spark and no loan's schedule exceeds its term.
+    With g = 1 + r, the balance after month k is P * g^k * (g^(n-k) - 1) / (g^n - 1),
+    computed through ``log1p`` and ``expm1`` so no large terms cancel even at
+    very high rates. Interest is the opening balance times r; principal repaid
+    is the fall in balance, which equals the level payment minus the
+    interest, so repayments sum to P and the last balance is exactly 0. Each
+    loan expands to its n months inside one task, in Spark's own expressions.
     """
+    r = F.col("interest_rate").cast("double") / 12.0 / 100.0
     eligible = loans.filter(F.col("emi_amount") > 0).select(
-        "id", "principal_amount", "interest_rate",
-        (F.col("loan_duration_days") / F.lit(30)).cast("int").alias("months"),
-    ).filter(F.col("months") >= 1)
-    ship_package(loans.sparkSession)
-    return eligible.mapInPandas(_schedules, SCHEDULE_SCHEMA)
+        F.col("id").alias("loan_id"),
+        F.col("principal_amount").cast("double").alias("_p"),
+        r.alias("_r"),
+        F.log1p(r).alias("_l"),
+        (F.col("loan_duration_days") / F.lit(30)).cast("int").alias("_n"),
+    ).filter(F.col("_n") >= 1)
+    months = eligible.withColumn("month", F.explode(F.sequence(F.lit(1), F.col("_n"))))
+    n, k, lg = F.col("_n"), F.col("month"), F.col("_l")
+
+    def balance(m):
+        return F.col("_p") * F.exp(m * lg) * F.expm1((n - m) * lg) / F.expm1(n * lg)
+
+    opening, closing = balance(k - 1), balance(k)
+    return months.select(
+        "loan_id",
+        F.col("month").cast("int"),
+        (opening * F.col("_r")).alias("interest"),
+        (opening - closing).alias("principal_paid"),
+        closing.alias("closing_balance"),
+    )
 
 
 # --- approximate summaries ------------------------------------------------------------
@@ -118,12 +103,20 @@ def approx_amount_quantiles(transactions: DataFrame, accuracy: int = QUANTILE_AC
     )
 
 
-def approx_active_accounts_by_day(transactions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per calendar day: exact transactions and a HyperLogLog++ estimate of distinct accounts."""
+HLL_LG_K = 14
+
+
+def approx_active_accounts_by_day(transactions: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Per calendar day: exact transactions and a sketch estimate of distinct accounts.
+
+    The DataSketches HLL sketch counts small days exactly (its coupon-list
+    mode) and large ones with about 1.04 / sqrt(2^lg_k) relative error;
+    sketches merge across tasks, so a busy day is summarised before the shuffle.
+    """
     dated = transactions.filter(F.col("transaction_date").isNotNull())
     return dated.groupBy(F.to_date("transaction_date").alias("date")).agg(
         F.count(F.lit(1)).cast("bigint").alias("transactions"),
-        F.approx_count_distinct("account_id", rsd).cast("double").alias("active_accounts"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("account_id", lg_k)).cast("double").alias("active_accounts"),
     )
 
 
