@@ -331,7 +331,7 @@ WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT id FROM curated_cus
 """
 
 WIDTH_VIOLATIONS_SQL = """
-SELECT * FROM (
+SELECT "table", id, "column", length FROM (
     SELECT 'customers' AS "table", id, unnest(['name','email','phone','status']) AS "column",
            CAST(unnest([length(name), length(email), length(phone), length(status)]) AS INTEGER) AS length,
            unnest([100, 150, 20, 20]) AS width FROM curated_customers
