@@ -137,52 +137,52 @@ def apply_defaults(df: DataFrame, table: str, as_of=None) -> DataFrame:
     return filled.select(*CURATED_COLUMNS[table])
 
 
-def _unique_rows(df: DataFrame, column: str) -> DataFrame:
-    """Rows whose non-NULL value of ``column`` occurs more than once."""
-    repeated = (
-        df.filter(F.col(column).isNotNull())
-        .groupBy(column)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > 1)
-        .select(column)
-    )
-    return df.join(repeated, column, "left_semi")
-
-
 def integrity_report(tables: dict[str, DataFrame], as_of=None) -> DataFrame:
-    """Every declared constraint with its count of violating rows (64 rows)."""
-    req = required_violations(tables).select(
-        "table", F.concat(F.lit("not_null:"), "column").alias("constraint"), F.col("null_rows").alias("violating_rows")
-    )
-    chk = check_violations(tables, as_of).select(
-        "table", F.concat(F.lit("check:"), "check").alias("constraint"), "violating_rows"
-    )
-    width_parts = []
-    for table, widths in TEXT_WIDTHS.items():
-        counts = tables[table].agg(*[F.count_if(F.length(c) > w).alias(c) for c, w in widths.items()])
-        width_parts.append(counts.select(F.inline(F.array(*[
-            F.struct(F.lit(table).alias("table"), F.lit(f"width:{c}").alias("constraint"),
-                     F.col(c).cast("bigint").alias("violating_rows"))
-            for c in widths
-        ]))))
-    fk_parts = []
+    """Every declared constraint with its count of violating rows (64 rows).
+
+    Per table, the NOT NULL, CHECK and width counts and the first unique
+    column's repeats come from one grouped pass; further unique columns and
+    foreign keys add one grouping or anti-join each.
+    """
+    when = _as_of(as_of)
+    parts = []
+    for table in LOAD_ORDER:
+        df = tables[table]
+        named = [(f"not_null:{c}", F.col(c).isNull()) for c in REQUIRED_COLUMNS[table]]
+        named += [(f"check:{c.name}", ~F.coalesce(c.predicate(when), F.lit(True))) for c in CHECKS if c.table == table]
+        named += [(f"width:{c}", F.length(c) > w) for c, w in TEXT_WIDTHS[table].items()]
+        first, *rest = UNIQUE_COLUMNS[table]
+        grouped = df.groupBy(first).agg(
+            F.count(F.lit(1)).alias("_g"), *[F.count_if(p).alias(f"_c{i}") for i, (_, p) in enumerate(named)]
+        )
+        repeated = F.when(F.col(first).isNotNull() & (F.col("_g") > 1), F.col("_g")).otherwise(F.lit(0))
+        counts = grouped.agg(
+            *[F.coalesce(F.sum(f"_c{i}"), F.lit(0)).alias(f"_c{i}") for i in range(len(named))],
+            F.coalesce(F.sum(repeated), F.lit(0)).alias("_first"),
+        )
+        rows = [
+            F.struct(F.lit(table).alias("table"), F.lit(name).alias("constraint"),
+                     F.col(f"_c{i}").cast("bigint").alias("violating_rows"))
+            for i, (name, _) in enumerate(named)
+        ]
+        rows.append(F.struct(F.lit(table).alias("table"), F.lit(f"unique:{first}").alias("constraint"),
+                             F.col("_first").cast("bigint").alias("violating_rows")))
+        parts.append(counts.select(F.inline(F.array(*rows))))
+        for c in rest:
+            n = (
+                df.filter(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") > 1)
+                .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violating_rows"))
+            )
+            parts.append(n.select(F.lit(table).alias("table"), F.lit(f"unique:{c}").alias("constraint"),
+                                  "violating_rows"))
     for fk in FOREIGN_KEYS:
         child = tables[fk.table].filter(F.col(fk.column).isNotNull())
         parents = tables[fk.parent].select(F.col("id").alias(fk.column))
         n = child.join(parents, fk.column, "left_anti").agg(F.count(F.lit(1)).cast("bigint").alias("violating_rows"))
-        fk_parts.append(n.select(F.lit(fk.table).alias("table"),
-                                 F.lit(f"foreign_key:{fk.column}").alias("constraint"), "violating_rows"))
-    uniq_parts = []
-    for table, cols in UNIQUE_COLUMNS.items():
-        for c in cols:
-            repeated = (
-                tables[table].filter(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
-                .filter(F.col("_n") > 1)
-                .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violating_rows"))
-            )
-            uniq_parts.append(repeated.select(F.lit(table).alias("table"),
-                                              F.lit(f"unique:{c}").alias("constraint"), "violating_rows"))
-    return _union([req, chk] + width_parts + fk_parts + uniq_parts)
+        parts.append(n.select(F.lit(fk.table).alias("table"),
+                              F.lit(f"foreign_key:{fk.column}").alias("constraint"), "violating_rows"))
+    return _union(parts)
 
 
 def row_reasons(df: DataFrame, table: str, as_of) -> DataFrame:

@@ -45,6 +45,17 @@ def curated_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {n: curated(spark, root, n) for n in ("customers", "accounts", "transactions", "loans")}
 
 
+def curated_snapshot(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The curated tables materialized once in the checkpoint folder.
+
+    Jobs that read each table several times (one pass per constraint kind,
+    parents for several children) then curate once and read a fixed snapshot.
+    """
+    from ledgerflow.session import cut_lineage
+
+    return {n: cut_lineage(df) for n, df in curated_tables(spark, root).items()}
+
+
 # --- curation -----------------------------------------------------------------
 
 def curate_customers_job(spark: SparkSession, root: str) -> DataFrame:
@@ -265,7 +276,7 @@ def run_checkpoint_job(spark: SparkSession, root: str) -> DataFrame:
 def unexpected_rows_job(spark: SparkSession, root: str) -> DataFrame:
     from ledgerflow.plans import quality
 
-    tables = curated_tables(spark, root)
+    tables = curated_snapshot(spark, root)
     rules = raw(spark, root, "dq_rules")
     parts = []
     for suite in quality.SUITES:
@@ -323,7 +334,7 @@ def width_violations_job(spark: SparkSession, root: str) -> DataFrame:
 def integrity_report_job(spark: SparkSession, root: str, as_of=RUN_TIME) -> DataFrame:
     from ledgerflow.plans import integrity
 
-    return integrity.integrity_report(curated_tables(spark, root), as_of)
+    return integrity.integrity_report(curated_snapshot(spark, root), as_of)
 
 
 def apply_defaults_job(spark: SparkSession, root: str, as_of=RUN_TIME) -> DataFrame:
@@ -353,7 +364,7 @@ def enforce_contract_job(
     from ledgerflow.session import shared_scratch
 
     target = out or shared_scratch(spark, "enforced")
-    return load.enforce_contract(spark, curated_tables(spark, root), target, as_of, stop_on_reject)
+    return load.enforce_contract(spark, curated_snapshot(spark, root), target, as_of, stop_on_reject)
 
 
 def cascade_delete_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -361,7 +372,7 @@ def cascade_delete_job(spark: SparkSession, root: str, out: str | None = None) -
     from ledgerflow.session import shared_scratch
 
     target = out or shared_scratch(spark, "cascade")
-    return load.cascade_delete(spark, curated_tables(spark, root), target)
+    return load.cascade_delete(spark, curated_snapshot(spark, root), target)
 
 
 # --- loads ---------------------------------------------------------------------------

@@ -135,19 +135,40 @@ def repeated_values(df: DataFrame, column: str) -> DataFrame:
 
 
 def evaluate_suite(df: DataFrame, rules: list[Rule]) -> DataFrame:
-    """One result row per rule of a suite over one table."""
-    aggs = [F.count(F.lit(1)).alias("_n")]
+    """One result row per rule of a suite over one table.
+
+    When the suite has a uniqueness rule, the table is grouped once by that
+    column with every row-level count computed per group (map-side partial
+    aggregation keeps a hot value cheap), and a tiny second aggregation sums
+    the groups; so the table is read and shuffled once for the whole suite.
+    """
+    row_aggs = []
     for i, rule in enumerate(rules):
         m, v = missing(rule), violation(df, rule)
         if m is not None:
-            aggs.append(F.count_if(m).alias(f"_m{i}"))
+            row_aggs.append((f"_m{i}", m))
         if v is not None:
-            aggs.append(F.count_if(v).alias(f"_u{i}"))
-    counts = df.agg(*aggs)
-    for i, rule in enumerate(rules):
-        if rule.expectation_type == UNIQUE and is_usable(rule):
-            dup = repeated_values(df, rule.column_name).agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias(f"_u{i}"))
-            counts = counts.crossJoin(dup)
+            row_aggs.append((f"_u{i}", v))
+    uniques = [i for i, r in enumerate(rules) if r.expectation_type == UNIQUE and is_usable(r)]
+    if uniques:
+        first = uniques[0]
+        col = rules[first].column_name
+        grouped = df.groupBy(col).agg(
+            F.count(F.lit(1)).alias("_g"), *[F.count_if(pred).alias(name) for name, pred in row_aggs]
+        )
+        repeated = F.when(F.col(col).isNotNull() & (F.col("_g") > 1), F.col("_g")).otherwise(F.lit(0))
+        counts = grouped.agg(
+            F.coalesce(F.sum("_g"), F.lit(0)).alias("_n"),
+            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name, _ in row_aggs],
+            F.coalesce(F.sum(repeated), F.lit(0)).alias(f"_u{first}"),
+        )
+        later = uniques[1:]
+    else:
+        counts = df.agg(F.count(F.lit(1)).alias("_n"), *[F.count_if(pred).alias(name) for name, pred in row_aggs])
+        later = []
+    for i in later:
+        dup = repeated_values(df, rules[i].column_name).agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias(f"_u{i}"))
+        counts = counts.crossJoin(dup)
     results = []
     for i, rule in enumerate(rules):
         n = F.col("_n").cast("bigint")
