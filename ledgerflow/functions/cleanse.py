@@ -84,3 +84,14 @@ def audit_stamp(df: DataFrame, as_of: dt.datetime | None = None, column: str = "
     """
     stamp = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else F.localtimestamp()
     return df.withColumn(column, stamp)
+
+
+def conform_columns(df: DataFrame, columns: list[str], types: dict[str, str],
+                    renames: Mapping[str, str] | None = None) -> DataFrame:
+    """Rename columns, keep the declared ones in order and cast each to its declared type.
+
+    Casts use ``try_cast``, so a value that does not fit its declared type
+    becomes NULL instead of failing the whole load.
+    """
+    renamed = df.withColumnsRenamed(dict(renames)) if renames else df
+    return renamed.select(*[F.col(c).try_cast(types[c]).alias(c) for c in columns])

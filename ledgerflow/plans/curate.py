@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.contracts import CURATED_COLUMNS, CUSTOMER_STATUS_CODES
+from ledgerflow.contracts import CURATED_COLUMNS, CURATED_SCHEMAS, CUSTOMER_STATUS_CODES, types_of
 from ledgerflow.functions.cleanse import (
+    conform_columns,
     decode_labels,
     fill_default,
     keep_positive,
@@ -26,16 +27,21 @@ from ledgerflow.operators.dedup import keep_first_per_key
 TRANSACTION_SURVIVOR_ORDER = ["id", "received_at", "source_file"]
 
 
+def conform(df: DataFrame, table: str, renames: dict[str, str] | None = None) -> DataFrame:
+    """The curated table's columns, in order, with their declared types."""
+    return conform_columns(df, CURATED_COLUMNS[table], types_of(CURATED_SCHEMAS[table]), renames)
+
+
 def cleanse_customers(raw: DataFrame) -> DataFrame:
     """Trim, upper-case names, parse birth dates and decode status codes (no dedup)."""
     df = uppercase(trim_strings(raw), "name")
     df = df.withColumns(
         {
             "date_of_birth": parse_date("date_of_birth"),
-            "status": decode_labels("status_code", CUSTOMER_STATUS_CODES),
+            "status_code": decode_labels("status_code", CUSTOMER_STATUS_CODES),
         }
     )
-    return df.select(*CURATED_COLUMNS["customers"])
+    return conform(df, "customers", {"status_code": "status"})
 
 
 def curate_customers(raw: DataFrame) -> DataFrame:
@@ -45,7 +51,7 @@ def curate_customers(raw: DataFrame) -> DataFrame:
 
 def cleanse_accounts(raw: DataFrame) -> DataFrame:
     """Trim and default the currency (no dedup)."""
-    return fill_default(trim_strings(raw), "currency", "USD").select(*CURATED_COLUMNS["accounts"])
+    return conform(fill_default(trim_strings(raw), "currency", "USD"), "accounts")
 
 
 def curate_accounts(raw: DataFrame) -> DataFrame:
@@ -79,7 +85,7 @@ def curate_loans(raw: DataFrame) -> DataFrame:
     df = trim_strings(raw).withColumns(
         {"start_date": parse_date("start_date"), "end_date": parse_date("end_date")}
     )
-    return with_loan_measures(df).select(*CURATED_COLUMNS["loans"])
+    return conform(with_loan_measures(df), "loans")
 
 
 def curate_all(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -504,3 +504,8 @@ def incremental_transaction_load_job(
 
     target = state or shared_scratch(spark, "incremental")
     return incremental_load(spark, raw(spark, root, "account_txns"), target, files_per_run)
+
+
+def customer_accounts_job(spark: SparkSession, root: str, ids=None) -> DataFrame:
+    """Every requested customer's accounts, newest opened first; by default all landed customers."""
+    return queries.customer_accounts(curated(spark, root, "accounts"), _requested_ids(spark, root, "customers", ids))

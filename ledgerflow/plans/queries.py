@@ -183,6 +183,12 @@ TRANSACTION_FIELDS = [
 ]
 
 
+def customer_accounts(accounts: DataFrame, ids) -> DataFrame:
+    """All accounts of the requested customers, newest opened first (NULL dates first, then id)."""
+    owned = key_lookup(accounts, ids, "customer_id")
+    return owned.select("customer_id", *ACCOUNT_FIELDS).orderBy("customer_id", *account_order())
+
+
 def _sorted_list(rows: DataFrame, key: str, sort_key: Column, fields: list[str], name: str) -> DataFrame:
     packed = F.struct(sort_key.alias("_s"), F.struct(*fields).alias("_v"))
     grouped = rows.groupBy(key).agg(F.sort_array(F.collect_list(packed)).alias("_l"))
@@ -315,3 +321,8 @@ FLAG_EMAIL_SQL = """
 SELECT id, email, regexp_matches(email, '^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\\.[a-zA-Z]{2,}(\\n)?$') AS email_valid
 FROM curated_customers
 """
+
+CUSTOMER_ACCOUNTS_SQL = """
+SELECT customer_id, id, account_number, account_type, balance, currency, status, opened_date
+FROM curated_accounts WHERE customer_id IN (SELECT id FROM customers)
+"""

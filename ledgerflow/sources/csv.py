@@ -99,3 +99,10 @@ def read_landing_files(spark: SparkSession, folder: str, schema: str) -> tuple[D
     rows = tagged.filter(F.col(CORRUPT).isNull()).drop(CORRUPT)
     rejects = tagged.filter(F.col(CORRUPT).isNotNull()).select("source_file", F.col(CORRUPT).alias("line"))
     return rows, rejects
+
+
+def ingest_landing_files(spark: SparkSession, folder: str, schema: str, rejects_path: str) -> DataFrame:
+    """Read a landing folder, write unparseable lines to a reject table, return the parsed rows."""
+    rows, rejects = read_landing_files(spark, folder, schema)
+    rejects.write.mode("append").parquet(rejects_path)
+    return rows

@@ -45,3 +45,29 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def read_jdbc(
+    spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
+    partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Read a database table over JDBC, split into parallel range reads on a numeric key when given."""
+    if partition_column:
+        return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+                               numPartitions=partitions, properties=properties or {})
+    return spark.read.jdbc(url, table, properties=properties or {})
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
+               properties: dict[str, str] | None = None, truncate: bool = True) -> None:
+    """Write a frame to a database table over JDBC.
+
+    Overwrites truncate by default, so the table keeps its declared columns,
+    constraints and dependent views instead of being dropped and recreated.
+    """
+    (
+        df.write.mode(mode)
+        .option("truncate", "true" if truncate else "false")
+        .jdbc(url, table, properties=properties or {})
+    )
