@@ -481,17 +481,23 @@ def synthesize_tables_job(spark: SparkSession, root: str, out: str | None = None
     made = {n: read_table(spark, target, n) for n in names}
     parents = {"accounts": ("customer_id", "customers"), "account_txns": ("account_id", "accounts"),
                "loans": ("customer_id", "customers")}
-    rows = None
+    stats, orphans = [], []
     for n in names:
-        stats = made[n].agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("distinct_ids"))
+        stats.append(made[n].agg(F.lit(n).alias("table"), F.count(F.lit(1)).alias("rows"),
+                                 F.count_distinct("id").alias("distinct_ids")))
         if n in parents:
             col, parent = parents[n]
-            orphans = made[n].join(made[parent].select(F.col("id").alias(col)), col, "left_anti").agg(
-                F.count(F.lit(1)).alias("orphan_rows"))
-        else:
-            orphans = spark.range(1).select(F.lit(0).cast("bigint").alias("orphan_rows"))
-        part = stats.crossJoin(orphans).select(F.lit(n).alias("table"), "rows", "distinct_ids", "orphan_rows")
-        rows = part if rows is None else rows.unionByName(part)
+            orphans.append(made[n].join(made[parent].select(F.col("id").alias(col)), col, "left_anti").agg(
+                F.lit(n).alias("table"), F.count(F.lit(1)).alias("orphan_rows")))
+    all_stats, all_orphans = stats[0], orphans[0]
+    for part in stats[1:]:
+        all_stats = all_stats.unionByName(part)
+    for part in orphans[1:]:
+        all_orphans = all_orphans.unionByName(part)
+    rows = all_stats.join(all_orphans, "table", "left").select(
+        "table", F.col("rows").cast("bigint"), F.col("distinct_ids").cast("bigint"),
+        F.coalesce(F.col("orphan_rows"), F.lit(0)).cast("bigint").alias("orphan_rows"),
+    )
     return rows
 
 

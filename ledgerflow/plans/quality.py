@@ -166,9 +166,21 @@ def evaluate_suite(df: DataFrame, rules: list[Rule]) -> DataFrame:
     else:
         counts = df.agg(F.count(F.lit(1)).alias("_n"), *[F.count_if(pred).alias(name) for name, pred in row_aggs])
         later = []
-    for i in later:
-        dup = repeated_values(df, rules[i].column_name).agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias(f"_u{i}"))
-        counts = counts.crossJoin(dup)
+    if later:
+        # Further uniqueness rules each group by their own column; their one-row
+        # sums are stacked with the main counts and folded into one row.
+        names = [c for c in counts.columns]
+        parts = [counts.select(F.lit("main").alias("_part"), *names,
+                               *[F.lit(None).cast("bigint").alias(f"_u{i}") for i in later])]
+        for i in later:
+            dup = repeated_values(df, rules[i].column_name).agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias(f"_u{i}"))
+            parts.append(dup.select(F.lit(f"u{i}").alias("_part"), *[F.lit(None).cast("bigint").alias(n) for n in names],
+                                    *[F.col(f"_u{j}") if j == i else F.lit(None).cast("bigint").alias(f"_u{j}")
+                                      for j in later]))
+        stacked = parts[0]
+        for p in parts[1:]:
+            stacked = stacked.unionByName(p)
+        counts = stacked.agg(*[F.max(n).alias(n) for n in names + [f"_u{i}" for i in later]])
     results = []
     for i, rule in enumerate(rules):
         n = F.col("_n").cast("bigint")

@@ -1,5 +1,6 @@
 """Analytics queries checked against brute-force versions, laws and accuracy bounds."""
 
+import datetime as dt
 import math
 import re
 from decimal import Decimal
@@ -168,3 +169,24 @@ def test_injected_loan_defects_are_found_by_the_suite(spark):
     assert {(by_col["outstanding_amount"], i) for i in rem[3]} <= bad
     with_dates = {r.id for r in plain.filter(F.col("start_date").isNotNull()).collect()}
     assert {(by_col["end_date"], i) for i in rem[2] & with_dates} <= bad
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_customer_documents_match_the_flat_queries(spark, scale):
+    from ledgerflow.plans import queries
+
+    root = data_root(scale)
+    docs = {r.id: r for r in jobs.customer_detail_job(spark, root).collect()}
+    customers = jobs.curated(spark, root, "customers")
+    assert set(docs) == {r.id for r in customers.select("id").collect()}
+    accounts = jobs.curated(spark, root, "accounts")
+    flat_accounts = {}
+    for r in sorted(accounts.collect(), key=lambda r: (r.opened_date is not None, -(r.opened_date or dt.date.min).toordinal(), r.id)):
+        flat_accounts.setdefault(r.customer_id, []).append(tuple(r[f] for f in queries.ACCOUNT_FIELDS))
+    recent = {}
+    for r in sorted(jobs.recent_transactions_job(spark, root).collect(), key=lambda r: (r.customer_id, r.rank)):
+        recent.setdefault(r.customer_id, []).append(tuple(r[f] for f in queries.TRANSACTION_FIELDS))
+    for cid, doc in docs.items():
+        assert doc.customer.id == cid
+        assert [tuple(a) for a in doc.accounts] == flat_accounts.get(cid, [])
+        assert [tuple(t) for t in doc.recent_transactions] == recent.get(cid, [])
