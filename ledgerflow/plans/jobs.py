@@ -515,3 +515,7 @@ def incremental_transaction_load_job(
 def customer_accounts_job(spark: SparkSession, root: str, ids=None) -> DataFrame:
     """Every requested customer's accounts, newest opened first; by default all landed customers."""
     return queries.customer_accounts(curated(spark, root, "accounts"), _requested_ids(spark, root, "customers", ids))
+
+
+def currency_exposure_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.currency_exposure(curated(spark, root, "accounts"), curated(spark, root, "transactions"))
