@@ -4,7 +4,7 @@ Rules are rows of a rule table (suite, position, expectation type, column,
 bounds, value set, pattern, category). A suite compiles to one aggregate pass
 over its table for all row-level rules, plus one grouped count per uniqueness
 rule, and its results are a DataFrame with one row per rule. The rule table
-is configuration of a few dozen rows, so it is read into the driver to build
+is configuration of a few dozen rows, so it is read into the Spark driver to build
 the expressions; the data itself never is.
 
 Rule semantics: one failing row fails a rule; NULLs are skipped by every rule

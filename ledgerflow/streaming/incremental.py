@@ -59,7 +59,7 @@ def pending_files(spark: SparkSession, feed: DataFrame, state: str, max_files: i
     """Landing files of the feed not yet processed, in ascending name order.
 
     File names are metadata (one per landing file), so the list of a run is
-    collected to the driver; the rows never are.
+    collected to the Spark driver; the rows never are.
     """
     files = feed.select("source_file").distinct()
     log = _read_or_none(spark, _path(state, "processed"))
