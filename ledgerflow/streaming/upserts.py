@@ -99,14 +99,26 @@ def _winner_key(s: tuple) -> tuple:
     return (s[0], s[10], s[9])
 
 
+def _best_index(pdf: pd.DataFrame) -> int:
+    """Position of the row with the lowest (id, received_at, source_file)."""
+    if len(pdf) == 1:
+        return 0
+    ids, rec, src = (pdf[c].tolist() for c in TRANSACTION_SURVIVOR_ORDER)
+    return min(range(len(ids)), key=lambda j: (ids[j], rec[j], src[j]))
+
+
 def winner_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit upsert/retract changes when a reference's winning row improves."""
+    """Emit upsert/retract changes when a reference's winning row improves.
+
+    Groups are usually one or two rows, so the winner is found with plain
+    list comparisons and the change rows are built as object columns, which
+    skips pandas' per-column type inference; Arrow applies the declared types.
+    """
     best = None
     for pdf in batches:
         if pdf.empty:
             continue
-        first = pdf.sort_values(TRANSACTION_SURVIVOR_ORDER, kind="mergesort").iloc[0]
-        cand = _state_of(first)
+        cand = _state_of(pdf.iloc[_best_index(pdf)])
         if best is None or _winner_key(cand) < _winner_key(best):
             best = cand
     if best is None:
@@ -117,7 +129,7 @@ def winner_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     rows = [_change_row(RETRACT, key[0], old)] if old is not None else []
     rows.append(_change_row(UPSERT, key[0], best))
     state.update(best)
-    yield pd.DataFrame(rows, columns=CHANGE_COLUMNS)
+    yield pd.DataFrame([[r[c] for c in CHANGE_COLUMNS] for r in rows], columns=CHANGE_COLUMNS, dtype=object)
 
 
 def change_stream(feed: DataFrame) -> DataFrame:
