@@ -519,3 +519,10 @@ def customer_accounts_job(spark: SparkSession, root: str, ids=None) -> DataFrame
 
 def currency_exposure_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.currency_exposure(curated(spark, root, "accounts"), curated(spark, root, "transactions"))
+
+
+def defect_accounting_job(spark: SparkSession, root: str, as_of=BUSINESS_DATE) -> DataFrame:
+    """Plant every raw defect kind in the landed tables and count the planted rows each check finds."""
+    from ledgerflow.plans import defects
+
+    return defects.defect_accounting(_raw_tables(spark, root), as_of)

@@ -175,3 +175,58 @@ def inject_loan_defects(loans: DataFrame, modulus: int = LOAN_DEFECT_MODULUS) ->
         "end_date": F.when(rem == 2, F.date_sub("start_date", 100)).otherwise(F.col("end_date")),
         "outstanding_amount": F.when(rem == 3, F.lit(None).cast("decimal(15,2)")).otherwise(F.col("outstanding_amount")),
     })
+
+
+# Planted defects of the raw tables, selected by id modulo a per-table constant so
+# defects grow with the data. Each entry: remainder, defect name, column, new
+# value, and an optional condition a row must meet to carry the defect.
+Defect = tuple[int, str, str, Column, "Column | None"]
+
+
+def raw_defects(as_of: dt.date) -> dict[str, tuple[int, list[Defect]]]:
+    """Defect kinds per raw table: (modulus, [(remainder, name, column, corrupted value, condition)])."""
+    future = (as_of + dt.timedelta(days=365)).strftime("%d/%m/%Y")
+    future_ts = F.lit(dt.datetime.combine(as_of + dt.timedelta(days=30), dt.time(12))).cast("timestamp_ntz")
+    return {
+        "customers": (100, [
+            (1, "null_email", "email", F.lit(None).cast("string"), None),
+            (2, "unknown_status", "status_code", F.lit(99), None),
+            (3, "future_birth", "date_of_birth", F.lit(future), None),
+            (4, "shared_email", "email", F.lit("shared.customer@example.com"), None),
+            (5, "email_without_at", "email", F.lit("no-at-sign.example.com"), None),
+            (6, "punctuated_phone", "phone", F.lit("+1 (555) 010-9999"), None),
+            (7, "impossible_birth", "date_of_birth", F.lit("31/02/1980"), None),
+        ]),
+        "accounts": (300, [
+            (1, "negative_savings", "balance", -F.abs(F.col("balance")) - F.lit(1),
+             F.trim(F.col("account_type")) == "savings"),
+            (2, "unknown_type", "account_type", F.lit("checking"), None),
+            (3, "shared_number", "account_number", F.lit("ACC-SHARED"), None),
+        ]),
+        "account_txns": (997, [
+            (1, "negative_amount", "amount", -F.abs(F.coalesce(F.col("amount"), F.lit(1))) - F.lit(1), None),
+            (2, "future_date", "transaction_date", future_ts, None),
+            (3, "unknown_account", "account_id", F.lit(-1).cast("bigint"), None),
+            (4, "shared_reference", "reference_id", F.lit("TXN-SHARED"), None),
+            (5, "zero_amount", "amount", F.lit(0), None),
+            (6, "null_currency", "currency", F.lit(None).cast("string"), None),
+        ]),
+    }
+
+
+def inject_defects(df: DataFrame, modulus: int, defects: list[Defect]) -> DataFrame:
+    """Corrupt rows whose id modulo ``modulus`` selects a defect; other rows and columns unchanged.
+
+    Adds ``defect``, the planted defect's name (NULL on untouched rows), so checks
+    can be scored against what was planted.
+    """
+    rem = F.pmod(F.col("id"), F.lit(modulus))
+    hit = {name: (rem == r) & (cond if cond is not None else F.lit(True)) for r, name, _c, _v, cond in defects}
+    updates: dict[str, Column] = {}
+    for _r, name, column, value, _cond in defects:
+        base = updates.get(column, F.col(column))
+        updates[column] = F.when(hit[name], value.cast(df.schema[column].dataType)).otherwise(base)
+    label = None
+    for _r, name, _c, _v, _cond in defects:
+        label = F.when(hit[name], F.lit(name)) if label is None else label.when(hit[name], F.lit(name))
+    return df.withColumn("defect", label).withColumns(updates)

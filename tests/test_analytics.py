@@ -190,3 +190,11 @@ def test_customer_documents_match_the_flat_queries(spark, scale):
         assert doc.customer.id == cid
         assert [tuple(a) for a in doc.accounts] == flat_accounts.get(cid, [])
         assert [tuple(t) for t in doc.recent_transactions] == recent.get(cid, [])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_every_planted_defect_is_found(spark, scale):
+    rows = jobs.defect_accounting_job(spark, data_root(scale)).collect()
+    assert len(rows) == 16
+    for r in rows:
+        assert r.planted_rows > 0 and r.found_rows == r.planted_rows, r
