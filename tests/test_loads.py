@@ -164,3 +164,25 @@ def test_landing_files_are_read_with_their_names_and_rejects(spark):
     assert got[2].description == 'He said "hi"\nthen left' and got[2].currency is None
     assert got[4].source_file == "landing/txn_20260101_06.csv" and got[4].description is None
     assert [r.source_file for r in rejects.collect()] == ["landing/txn_20260101_00.csv"]
+
+
+def test_dashboard_refresh_writes_the_four_reports(spark):
+    root = data_root("sf0.01")
+    out = tempfile.mkdtemp(prefix="dash-")
+    day = dt.date(2026, 5, 11)
+    counts = {r.table: r.rows_written for r in jobs.dashboard_refresh_job(spark, root, out, day).collect()}
+    tables = jobs.curated_tables(spark, root)
+    from ledgerflow.plans import reports
+    expected = {
+        "dashboard_summary": reports.dashboard_summary(tables["customers"], tables["accounts"],
+                                                       tables["transactions"], tables["loans"], day),
+        "transactions_by_day": reports.transactions_by_day(tables["transactions"], day),
+        "loan_status_share": reports.loan_status_share(tables["loans"]),
+        "customer_summary": reports.customer_summary(tables["customers"], tables["accounts"], tables["loans"]),
+    }
+    for name, df in expected.items():
+        written = spark.read.parquet(f"{out}/{name}")
+        assert _rows(written) == _rows(df)
+        assert counts[name] == written.count()
+    again = {r.table: r.rows_written for r in jobs.dashboard_refresh_job(spark, root, out, day).collect()}
+    assert again == counts
