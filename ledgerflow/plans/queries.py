@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.contracts import CURATED_COLUMNS
+from ledgerflow.contracts import CURATED_COLUMNS, TRANSACTION_MONTH
 from ledgerflow.functions.finance import repayment_percentage
 from ledgerflow.operators.paging import PageArgs, page_args, page_totals, paginate
 from ledgerflow.operators.selection import (
@@ -109,7 +109,7 @@ def _filtered_transactions(
     from_date=None, to_date=None, min_amount=None, max_amount=None,
 ) -> DataFrame:
     df = filter_equals(transactions, account_id=account_id, transaction_type=transaction_type, status=status)
-    df = date_range(df, "transaction_date", from_date, to_date)
+    df = date_range(df, "transaction_date", from_date, to_date, TRANSACTION_MONTH)
     return amount_range(df, "amount", min_amount, max_amount)
 
 

@@ -28,10 +28,15 @@ def test_load_all_writes_curated_tables_and_counts(spark):
     for table, raw_name in load.CURATED_SOURCES.items():
         assert counts[table].rows_read == jobs.raw(spark, root, raw_name).count()
         assert counts[table].rows_written == written[table].count()
-        assert _rows(written[table]) == _rows(jobs.curated(spark, root, table))
+        curated = jobs.curated(spark, root, table)
+        assert _rows(written[table].select(*curated.columns)) == _rows(curated)
     again = {r.table: r for r in load.load_all(spark, _raw(spark, root), out).collect()}
     assert again == counts
-    assert _rows(load.read_loaded(spark, out)["transactions"]) == _rows(jobs.curated(spark, root, "transactions"))
+    curated = jobs.curated(spark, root, "transactions")
+    assert _rows(load.read_loaded(spark, out)["transactions"].select(*curated.columns)) == _rows(curated)
+    months = load.read_loaded(spark, out)["transactions"].filter(
+        F.col("txn_month") != F.date_format("transaction_date", "yyyy-MM"))
+    assert months.count() == 0
 
 
 def test_rejects_account_for_every_raw_row(spark):
