@@ -277,10 +277,10 @@ def unexpected_rows_job(spark: SparkSession, root: str) -> DataFrame:
     from ledgerflow.plans import quality
 
     tables = curated_snapshot(spark, root)
-    rules = raw(spark, root, "dq_rules")
+    by_suite = quality.load_all_rules(raw(spark, root, "dq_rules"))
     parts = []
     for suite in quality.SUITES:
-        part = quality.unexpected_rows_of_suite(tables[quality.SUITE_TABLES[suite]], quality.load_rules(rules, suite))
+        part = quality.unexpected_rows_of_suite(tables[quality.SUITE_TABLES[suite]], by_suite.get(suite, []))
         if part is not None:
             parts.append(part)
     out = parts[0]

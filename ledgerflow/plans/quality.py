@@ -34,6 +34,11 @@ RESULT_COLUMNS = [
     "element_count", "missing_count", "unexpected_count", "unexpected_percent", "success",
 ]
 
+RESULT_SCHEMA = (
+    "suite STRING, position INT, expectation_type STRING, column_name STRING, category STRING, "
+    "element_count BIGINT, missing_count BIGINT, unexpected_count BIGINT, unexpected_percent DOUBLE, success BOOLEAN"
+)
+
 # Which curated table each suite applies to.
 SUITE_TABLES = {"customers": "customers", "accounts": "accounts", "transactions": "transactions", "loans": "loans"}
 SUITES = ["customers", "accounts", "transactions", "loans"]
@@ -53,17 +58,25 @@ class Rule:
     category: str
 
 
+def _rule(r) -> Rule:
+    return Rule(
+        r["suite"], int(r["position"]), r["expectation_type"], r["column_name"], r["column_b"],
+        r["min_value"], r["max_value"], tuple(r["value_set"]) if r["value_set"] is not None else None,
+        r["regex"], r["category"],
+    )
+
+
 def load_rules(rules: DataFrame, suite: str) -> list[Rule]:
     """The rules of one suite, in position order."""
-    rows = rules.filter(F.col("suite") == suite).orderBy("position").collect()
-    return [
-        Rule(
-            r["suite"], int(r["position"]), r["expectation_type"], r["column_name"], r["column_b"],
-            r["min_value"], r["max_value"], tuple(r["value_set"]) if r["value_set"] is not None else None,
-            r["regex"], r["category"],
-        )
-        for r in rows
-    ]
+    return [_rule(r) for r in rules.filter(F.col("suite") == suite).orderBy("position").collect()]
+
+
+def load_all_rules(rules: DataFrame) -> dict[str, list[Rule]]:
+    """Every suite's rules, in position order, read in one pass over the rule table."""
+    out: dict[str, list[Rule]] = {}
+    for r in rules.orderBy("suite", "position").collect():
+        out.setdefault(r["suite"], []).append(_rule(r))
+    return out
 
 
 def whole_value_pattern(pattern: str) -> str:
@@ -142,6 +155,8 @@ def evaluate_suite(df: DataFrame, rules: list[Rule]) -> DataFrame:
     aggregation keeps a hot value cheap), and a tiny second aggregation sums
     the groups; so the table is read and shuffled once for the whole suite.
     """
+    if not rules:
+        return df.sparkSession.createDataFrame([], RESULT_SCHEMA)
     row_aggs = []
     for i, rule in enumerate(rules):
         m, v = missing(rule), violation(df, rule)
@@ -261,9 +276,10 @@ def unexpected_rows_of_suite(df: DataFrame, rules: list[Rule], key: str = "id")
 
 def run_suites(tables: dict[str, DataFrame], rules: DataFrame) -> DataFrame:
     """Results of the four suites over their curated tables."""
+    by_suite = load_all_rules(rules)
     out = None
     for suite in SUITES:
-        res = evaluate_suite(tables[SUITE_TABLES[suite]], load_rules(rules, suite))
+        res = evaluate_suite(tables[SUITE_TABLES[suite]], by_suite.get(suite, []))
         out = res if out is None else out.unionByName(res)
     return out
 

@@ -86,3 +86,9 @@ def test_unexpected_rows_match_counts(spark):
             assert listed.get(pos, 0) == n
     values = {(r.position, r.id): r.value for r in quality.unexpected_rows_of_suite(df, rules()).collect()}
     assert values[(4, 2)] == "-1.00" and values[(7, 2)] == "2019-01-01" and values[(2, 3)] is None
+
+
+def test_a_suite_without_rules_has_no_results(spark):
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    out = quality.evaluate_suite(df, [])
+    assert out.count() == 0 and out.columns == quality.RESULT_COLUMNS
