@@ -73,12 +73,13 @@ def test_rule_monitor_counts_every_line_per_file(spark, feed):
 
 def test_incremental_load_in_runs_equals_one_curation(spark, feed):
     state = tempfile.mkdtemp(prefix="inc-")
-    assert incremental.run_once(spark, feed, state, max_files=400) == 400
-    # A run that stopped after writing its table but before recording its files is redone.
+    assert incremental.run_once(spark, feed, state, max_files=400, compact_every=3) == 400
+    # A run that stopped after writing its layer but before recording its files is redone.
     files = incremental.pending_files(spark, feed, state, 300)
-    incremental.merge_run(feed, files, incremental.current_table(spark, state)).write.parquet(
-        f"{state}/table/run_id=2")
-    table = incremental.incremental_load(spark, feed, state, files_per_run=500)
+    incremental.run_rows(feed, files).write.parquet(f"{state}/layers/run_id=2")
+    table = incremental.incremental_load(spark, feed, state, files_per_run=250, compact_every=3)
     assert _rows(table) == _rows(jobs.curate.curate_transactions(feed))
     log = spark.read.parquet(f"{state}/processed")
     assert log.count() == log.select("source_file").distinct().count() == feed.select("source_file").distinct().count()
+    runs, base = incremental.committed_runs(spark, state)
+    assert runs > 3 and base >= 3
