@@ -101,7 +101,45 @@ def stream_transactions_by_day(
     return latest.select("date", "transaction_count", "total_amount")
 
 
-def _apply_accounts(spark: SparkSession, out: str, changelog: str, batch_id: int) -> None:
+ACTIVITY_SCHEMA = (
+    f"account_id BIGINT, transaction_count BIGINT, total_credits {MONEY_SUM}, total_debits {MONEY_SUM}, "
+    "last_transaction_date TIMESTAMP_NTZ"
+)
+ACTIVITY_COLUMNS = ["account_id", "transaction_count", "total_credits", "total_debits", "last_transaction_date"]
+SNAPSHOT_EVERY = 16
+
+
+def _last_snapshot(spark: SparkSession, out: str, before: int) -> int | None:
+    try:
+        log = spark.read.parquet(_path(out, "activity_snapshots"))
+    except AnalysisException:
+        return None
+    return log.filter(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
+
+
+def _activity_as_of(spark: SparkSession, out: str, before: int) -> DataFrame | None:
+    """Per account, its newest activity row from batches before ``before``.
+
+    Each batch writes rows only for the accounts it touched; every
+    ``SNAPSHOT_EVERY`` batches a full snapshot is written, so a read covers
+    the newest snapshot and the batches after it.
+    """
+    try:
+        rows = spark.read.parquet(_path(out, "activity"))
+    except AnalysisException:
+        return None
+    rows = rows.filter(F.col("batch_id") < before)
+    snap = _last_snapshot(spark, out, before)
+    if snap is not None:
+        rows = rows.filter(F.col("batch_id") >= snap)
+    newest = rows.groupBy("account_id").agg(
+        F.max_by(F.struct(*ACTIVITY_COLUMNS[1:]), F.col("batch_id")).alias("_v")
+    )
+    return newest.select("account_id", *[F.col(f"_v.{c}").alias(c) for c in ACTIVITY_COLUMNS[1:]])
+
+
+def _apply_accounts(spark: SparkSession, out: str, changelog: str, batch_id: int,
+                    snapshot_every: int = SNAPSHOT_EVERY) -> None:
     changes = signed(read_changes(spark, changelog).filter(F.col("batch_id") == batch_id))
     amount, kind = F.col("amount"), F.col("transaction_type")
     deltas = changes.groupBy("account_id").agg(
@@ -111,14 +149,14 @@ def _apply_accounts(spark: SparkSession, out: str, changelog: str, batch_id: int
         F.max(F.when(F.col("change") == UPSERT, F.col("transaction_date"))).alias("_up_max"),
         F.max(F.when(F.col("change") != UPSERT, F.col("transaction_date"))).alias("_down_max"),
     )
-    prev = _latest_version(spark, _path(out, "activity"), batch_id)
-    if prev is None:
-        prev = spark.createDataFrame(
-            [], f"account_id BIGINT, transaction_count BIGINT, total_credits {MONEY_SUM}, total_debits {MONEY_SUM}, "
-                "last_transaction_date TIMESTAMP_NTZ",
-        )
-    merged = prev.join(deltas, prev["account_id"].eqNullSafe(deltas["account_id"]), "full_outer").select(
-        F.coalesce(prev["account_id"], deltas["account_id"]).alias("account_id"),
+    known = _activity_as_of(spark, out, batch_id)
+    if known is None:
+        known = spark.createDataFrame([], ACTIVITY_SCHEMA)
+    touched = deltas.select(F.col("account_id").alias("_t"))
+    prev = known.join(touched, known["account_id"].eqNullSafe(touched["_t"]), "left_semi").alias("p")
+    d = deltas.alias("d")
+    merged = prev.join(d, F.col("p.account_id").eqNullSafe(F.col("d.account_id")), "full_outer").select(
+        F.coalesce(F.col("p.account_id"), F.col("d.account_id")).alias("account_id"),
         (F.coalesce("transaction_count", F.lit(0)) + F.coalesce("_dn", F.lit(0))).cast("bigint").alias("transaction_count"),
         (F.coalesce("total_credits", F.lit(0)) + F.coalesce("_dc", F.lit(0))).cast(MONEY_SUM).alias("total_credits"),
         (F.coalesce("total_debits", F.lit(0)) + F.coalesce("_dd", F.lit(0))).cast(MONEY_SUM).alias("total_debits"),
@@ -135,31 +173,39 @@ def _apply_accounts(spark: SparkSession, out: str, changelog: str, batch_id: int
             "last_transaction_date",
             F.when(F.col("_stale"), F.col("_fixed_max")).otherwise(F.col("last_transaction_date")),
         ).drop("_fixed_max")
-    current = merged.filter(F.col("transaction_count") > 0).drop("_stale")
-    write_batch(current, _path(out, "activity"), batch_id)
+    changed = merged.drop("_stale").select(*ACTIVITY_COLUMNS)
+    snap = _last_snapshot(spark, out, batch_id)
+    if batch_id - (snap if snap is not None else 0) >= snapshot_every:
+        untouched = known.join(touched, known["account_id"].eqNullSafe(touched["_t"]), "left_anti")
+        write_batch(untouched.select(*ACTIVITY_COLUMNS).unionByName(changed), _path(out, "activity"), batch_id)
+        spark.createDataFrame([(batch_id,)], "batch_id BIGINT").write.mode("append").parquet(
+            _path(out, "activity_snapshots"))
+    else:
+        write_batch(changed, _path(out, "activity"), batch_id)
 
 
 def stream_account_summary(
-    spark: SparkSession, landing: str, out: str, accounts: DataFrame, max_files_per_trigger: int | None = None
+    spark: SparkSession, landing: str, out: str, accounts: DataFrame, max_files_per_trigger: int | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> DataFrame:
     """Per-account counts, credit and debit totals and last time, kept current as the feed arrives.
 
-    Counts and totals move by signed deltas of the change log. The latest
-    time only grows, except when a retracted row held it; only such accounts
-    are recomputed from the folded log.
+    Counts and totals move by signed deltas of the change log, and each batch
+    writes new rows only for the accounts it touched. The latest time only
+    grows, except when a retracted row held it; only such accounts are
+    recomputed from the folded log.
     """
     changelog = _path(out, "changes")
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         write_batch(df, changelog, batch_id)
-        _apply_accounts(spark, out, changelog, batch_id)
+        _apply_accounts(spark, out, changelog, batch_id, snapshot_every)
 
     run_until_caught_up(change_stream(read_feed(spark, landing, max_files_per_trigger)), _path(out, "checkpoint"), on_batch)
-    activity = _latest_version(spark, _path(out, "activity"), 1 << 62)
+    activity = _activity_as_of(spark, out, 1 << 62)
     if activity is None:
-        activity = spark.createDataFrame([], "account_id BIGINT, transaction_count BIGINT, total_credits DECIMAL(25,2), "
-                                             "total_debits DECIMAL(25,2), last_transaction_date TIMESTAMP_NTZ")
-    return reports.with_account_activity(accounts, activity)
+        activity = spark.createDataFrame([], ACTIVITY_SCHEMA)
+    return reports.with_account_activity(accounts, activity.filter(F.col("transaction_count") > 0))
 
 
 # Result column of each row-level rule of the transactions suite.

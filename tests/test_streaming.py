@@ -83,3 +83,15 @@ def test_incremental_load_in_runs_equals_one_curation(spark, feed):
     assert log.count() == log.select("source_file").distinct().count() == feed.select("source_file").distinct().count()
     runs, base = incremental.committed_runs(spark, state)
     assert runs > 3 and base >= 3
+
+
+def test_account_summary_with_frequent_snapshots_and_a_restart(spark, feed, halves):
+    landing, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
+    accounts = jobs.curated(spark, data_root("sf0.001"), "accounts")
+    _land(halves[0], landing, 3)
+    feeds.stream_account_summary(spark, landing, out, accounts, 1, snapshot_every=2)
+    _land(halves[1], landing, 3)
+    summary = feeds.stream_account_summary(spark, landing, out, accounts, 1, snapshot_every=2)
+    want = reports.account_transaction_summary(accounts, jobs.curate.curate_transactions(feed))
+    assert _rows(summary) == _rows(want)
+    assert spark.read.parquet(f"{out}/activity_snapshots").count() >= 2
