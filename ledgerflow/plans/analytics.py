@@ -185,16 +185,18 @@ MIN_HISTORY = 20
 def transaction_anomaly_flags(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Flag transactions far from their account's usual amounts, hours or daily volume.
 
-    Per account: median and median absolute deviation of amounts (mergeable
-    quantile sketches), the share of transactions per hour of day and the
-    mean transactions per active day. All are grouped aggregates joined back
+    Per account: the median and median absolute deviation of log amounts,
+    from mergeable quantile sketches (money amounts are long-tailed, so the
+    log scale keeps ordinary large payments inside the account's pattern;
+    ``amount_z`` is the robust z-score on that scale), the share of
+    transactions per hour of day and the mean transactions per active day. All are grouped aggregates joined back
     by key, so a busy clearing account is reduced on the map side rather
     than scanned in one task. Flags need at least ``MIN_HISTORY``
     transactions of history on the account.
     """
     t = transactions.join(accounts.select(F.col("id").alias("account_id")), "account_id", "left_semi").select(
         "id", "reference_id", "account_id", "amount", "transaction_date",
-        F.col("amount").cast("double").alias("_amt"),
+        F.log(F.greatest(F.col("amount").cast("double"), F.lit(0.01))).alias("_amt"),
         F.hour("transaction_date").alias("_hour"),
         F.to_date("transaction_date").alias("_day"),
     )
@@ -215,7 +217,7 @@ def transaction_anomaly_flags(transactions: DataFrame, accounts: DataFrame) -> D
         .join(days, ["account_id", "_day"], "left")
         .join(day_mean, "account_id", "left")
     )
-    z = F.abs(F.col("_amt") - F.col("_median")) / F.greatest(F.col("_mad") * 1.4826, F.lit(0.01))
+    z = F.abs(F.col("_amt") - F.col("_median")) / F.greatest(F.col("_mad") * 1.4826, F.lit(0.05))
     hour_share = F.col("_hour_n") / F.col("_n")
     enough = F.col("_n") >= MIN_HISTORY
     flags = F.array_compact(F.array(
