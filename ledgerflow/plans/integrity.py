@@ -350,12 +350,6 @@ SELECT "table", id, "column", length FROM (
 ) WHERE length > width
 """
 
-APPLY_DEFAULTS_SQL = """
-SELECT id, name, email, phone, address, date_of_birth, status,
-       TIMESTAMP '2026-05-12 00:00:00' AS created_date, false AS kyc_verified
-FROM curated_customers
-"""
-
 CASCADE_DELETE_SQL = """
 , doomed AS (SELECT id FROM curated_customers WHERE status = 'blocked'),
      doomed_accounts AS (SELECT id FROM curated_accounts WHERE customer_id IN (SELECT id FROM doomed))

@@ -337,26 +337,6 @@ def integrity_report_job(spark: SparkSession, root: str, as_of=RUN_TIME) -> Data
     return integrity.integrity_report(curated_snapshot(spark, root), as_of)
 
 
-def apply_defaults_job(spark: SparkSession, root: str, as_of=RUN_TIME) -> DataFrame:
-    """Curated customers that arrive without created_date and kyc_verified get the declared defaults."""
-    from ledgerflow.plans import integrity
-
-    lacking = curated(spark, root, "customers").drop("created_date", "kyc_verified")
-    return integrity.apply_defaults(lacking, "customers", as_of)
-
-
-def assign_ids_job(spark: SparkSession, root: str, start: int = 1) -> DataFrame:
-    """Landed transaction lines numbered in arrival order, as if they came without ids."""
-    from ledgerflow.operators.ids import assign_ids
-
-    lines = raw(spark, root, "account_txns").drop("id")
-    order = [F.col(c).asc_nulls_first() for c in (
-        "received_at", "source_file", "account_id", "transaction_type", "amount", "currency",
-        "transaction_date", "description", "status", "reference_id",
-    )]
-    return assign_ids(lines, order, start)
-
-
 def enforce_contract_job(
     spark: SparkSession, root: str, out: str | None = None, as_of=RUN_TIME, stop_on_reject: bool = False
 ) -> DataFrame:
@@ -456,13 +436,6 @@ def transaction_anomaly_flags_job(spark: SparkSession, root: str) -> DataFrame:
     return analytics.transaction_anomaly_flags(curated(spark, root, "transactions"), curated(spark, root, "accounts"))
 
 
-def inject_loan_defects_job(spark: SparkSession, root: str) -> DataFrame:
-    from ledgerflow.plans import synth
-
-    loans = curated(spark, root, "loans").drop("loan_duration_days", "emi_amount")
-    return synth.inject_loan_defects(loans)
-
-
 def synthesize_tables_job(spark: SparkSession, root: str, out: str | None = None, seed: int = 42) -> DataFrame:
     """Synthesize raw tables as large as the landed ones, write them, and report their key consistency.
 
