@@ -20,7 +20,7 @@ def identity_keys(customers: DataFrame) -> DataFrame:
     Emails are compared without surrounding white space and in lower case;
     phones by their digits, when there are at least seven. Empty values never link.
     """
-    email = F.lower(F.regexp_replace(F.col("email"), r"^\s+|\s+$", ""))
+    email = F.lower(F.regexp_replace(F.col("email"), r"(?U)^\s+|\s+$", ""))
     phone = F.regexp_replace(F.col("phone"), r"[^0-9]", "")
     keys = customers.select(
         "id",
