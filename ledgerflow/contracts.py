@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.clock import ntz
+
 # Raw landing schemas, as the load job receives the tables (Spark DDL strings).
 RAW_SCHEMAS: dict[str, str] = {
     "customers": (
@@ -146,7 +148,7 @@ class Check:
 
 
 def _as_of_lit(as_of: dt.datetime) -> Column:
-    return F.lit(as_of).cast("timestamp_ntz")
+    return ntz(as_of)
 
 
 # The 15 declared CHECK constraints, each a function of the clock.
@@ -199,7 +201,7 @@ def column_defaults(table: str, as_of: dt.datetime) -> dict[str, Column]:
     """Declared defaults of a table's columns, for columns an input lacks."""
     defaults = {
         "customers": {
-            "created_date": F.lit(as_of).cast("timestamp_ntz"),
+            "created_date": ntz(as_of),
             "kyc_verified": F.lit(False),
         },
         "accounts": {"currency": F.lit("USD")},

@@ -12,8 +12,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+
 from pyspark.sql.types import StringType
 
+from ledgerflow.functions.clock import ntz
+
 # Address pattern of the load job's email check.
 STRICT_EMAIL_PATTERN = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}$"
 # Looser pattern of the request check: something@something.something.
@@ -82,7 +85,7 @@ def audit_stamp(df: DataFrame, as_of: dt.datetime | None = None, column: str = "
     With ``as_of`` given, the value is a literal; otherwise Spark's
     ``current_timestamp`` is fixed once per query, so all partitions agree.
     """
-    stamp = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else F.localtimestamp()
+    stamp = ntz(as_of) if as_of is not None else F.localtimestamp()
     return df.withColumn(column, stamp)
 
 

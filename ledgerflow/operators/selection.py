@@ -15,6 +15,8 @@ from decimal import Decimal, InvalidOperation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.clock import ntz
+
 
 def is_given(value) -> bool:
     """True unless the argument is absent (None or the empty string)."""
@@ -90,11 +92,11 @@ def date_range(df: DataFrame, column: str, from_date=None, to_date=None, month_c
     months = month_column if month_column and month_column in df.columns else None
     out = df
     if lo is not None:
-        out = out.filter(F.col(column) >= F.lit(dt.datetime.combine(lo, dt.time())).cast("timestamp_ntz"))
+        out = out.filter(F.col(column) >= ntz(dt.datetime.combine(lo, dt.time())))
         if months:
             out = out.filter(F.col(months) >= F.lit(lo.strftime("%Y-%m")))
     if hi is not None:
-        out = out.filter(F.col(column) <= F.lit(dt.datetime.combine(hi, dt.time())).cast("timestamp_ntz"))
+        out = out.filter(F.col(column) <= ntz(dt.datetime.combine(hi, dt.time())))
         if months:
             out = out.filter(F.col(months) <= F.lit(hi.strftime("%Y-%m")))
     return out

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.contracts import ACCOUNT_TYPES, CUSTOMER_STATUSES
 from ledgerflow.functions.cleanse import flag_email, trim_strings
+from ledgerflow.functions.clock import ntz
 from ledgerflow.plans import curate
 from ledgerflow.plans.synth import inject_defects, raw_defects
 
@@ -30,7 +31,7 @@ def _repeated(df: DataFrame, column: str) -> Column:
 def defect_accounting(raw: dict[str, DataFrame], as_of: dt.date) -> DataFrame:
     """Per table and defect kind: rows planted and planted rows the matching check finds."""
     plan = raw_defects(as_of)
-    day_end = F.lit(dt.datetime.combine(as_of, dt.time(23, 59, 59))).cast("timestamp_ntz")
+    day_end = ntz(dt.datetime.combine(as_of, dt.time(23, 59, 59)))
 
     m, kinds = plan["customers"]
     cust = inject_defects(raw["customers"], m, kinds)

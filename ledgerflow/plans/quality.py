@@ -19,8 +19,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+
 from pyspark.sql.types import DateType, DecimalType, TimestampNTZType, TimestampType
 
+from ledgerflow.functions.clock import ntz
+
 ROW_COUNT = "expect_table_row_count_to_be_between"
 NOT_NULL = "expect_column_values_to_not_be_null"
 IN_SET = "expect_column_values_to_be_in_set"
@@ -307,7 +310,7 @@ def tag_run(results: DataFrame, run_name: str, run_at: dt.datetime) -> DataFrame
     """Suite results tagged with a run name and time, in history column order."""
     return results.select(
         F.lit(run_name).alias("run_name"),
-        F.lit(run_at).cast("timestamp_ntz").alias("run_at"),
+        ntz(run_at).alias("run_at"),
         *RESULT_COLUMNS,
     )
 

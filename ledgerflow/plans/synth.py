@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.contracts import RAW_SCHEMAS, columns_of, types_of
+from ledgerflow.functions.clock import ntz
 
 _SCALE = float(1 << 53)
 
@@ -58,7 +59,7 @@ def synth_customers(spark: SparkSession, n: int, seed: int, as_of: dt.date, part
         F.concat(F.lit("Unit "), F.col("id"), F.lit(", Main Street")).alias("address"),
         F.date_format(F.date_sub(F.lit(as_of), age_days), "dd/MM/yyyy").alias("date_of_birth"),
         pick(u("status"), [(1, 80), (2, 15), (3, 5)]).alias("status_code"),
-        (F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp_ntz")
+        (ntz(dt.datetime.combine(as_of, dt.time()))
          - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (u("created") * F.lit(5 * 365 * 86400)).cast("int"))
          ).alias("created_date"),
         (u("kyc") < 0.5).alias("kyc_verified"),
@@ -94,7 +95,7 @@ def synth_transactions(spark: SparkSession, n: int, accounts: int, seed: int, as
                        partitions: int | None = None) -> DataFrame:
     base = spark.range(1, n + 1, numPartitions=partitions)
     u = lambda name: uniform(seed, f"txns.{name}")
-    end = F.lit(dt.datetime.combine(as_of, dt.time(23, 59, 59))).cast("timestamp_ntz")
+    end = ntz(dt.datetime.combine(as_of, dt.time(23, 59, 59)))
     when = end - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (u("date") * F.lit(730 * 86400)).cast("int"))
     received = when + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (u("lag") * F.lit(6 * 3600)).cast("int"))
     window_start = F.date_trunc("hour", received) - F.make_dt_interval(
@@ -186,7 +187,7 @@ Defect = tuple[int, str, str, Column, "Column | None"]
 def raw_defects(as_of: dt.date) -> dict[str, tuple[int, list[Defect]]]:
     """Defect kinds per raw table: (modulus, [(remainder, name, column, corrupted value, condition)])."""
     future = (as_of + dt.timedelta(days=365)).strftime("%d/%m/%Y")
-    future_ts = F.lit(dt.datetime.combine(as_of + dt.timedelta(days=30), dt.time(12))).cast("timestamp_ntz")
+    future_ts = ntz(dt.datetime.combine(as_of + dt.timedelta(days=30), dt.time(12)))
     return {
         "customers": (100, [
             (1, "null_email", "email", F.lit(None).cast("string"), None),
