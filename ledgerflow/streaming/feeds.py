@@ -16,7 +16,8 @@ from pyspark.sql.utils import AnalysisException
 from ledgerflow.plans import quality, reports
 from ledgerflow.streaming.upserts import (
     change_stream,
-    fold_curated,
+    curated_as_of,
+    snapshot_curated,
     read_changes,
     read_feed,
     run_until_caught_up,
@@ -44,17 +45,27 @@ def _latest_version(spark: SparkSession, root: str, before: int) -> DataFrame |
     return versions.filter(F.col("batch_id") == top).drop("batch_id")
 
 
+SNAPSHOT_CHANGES_EVERY = 16
+
+
 def stream_transaction_ingest(
-    spark: SparkSession, landing: str, out: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, landing: str, out: str, max_files_per_trigger: int | None = None,
+    snapshot_every: int = SNAPSHOT_CHANGES_EVERY,
 ) -> DataFrame:
-    """Curate the feed continuously into an upsert log; return the curated table it folds to."""
+    """Curate the feed continuously into an upsert log; return the curated table it folds to.
+
+    Every ``snapshot_every`` batches the folded table is written as a snapshot,
+    so reads cover the newest snapshot and the changes after it.
+    """
     changelog = _path(out, "changes")
-    run_until_caught_up(
-        change_stream(read_feed(spark, landing, max_files_per_trigger)),
-        _path(out, "checkpoint"),
-        lambda df, batch_id: write_batch(df, changelog, batch_id),
-    )
-    return fold_curated(read_changes(spark, changelog))
+
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        write_batch(df, changelog, batch_id)
+        if batch_id > 0 and batch_id % snapshot_every == 0:
+            snapshot_curated(spark, changelog, batch_id)
+
+    run_until_caught_up(change_stream(read_feed(spark, landing, max_files_per_trigger)), _path(out, "checkpoint"), on_batch)
+    return curated_as_of(spark, changelog)
 
 
 def _daily_deltas(changes: DataFrame) -> DataFrame:
@@ -165,7 +176,7 @@ def _apply_accounts(spark: SparkSession, out: str, changelog: str, batch_id: int
     )
     stale = merged.filter("_stale").select("account_id")
     if not stale.isEmpty():
-        winners = fold_curated(read_changes(spark, changelog).filter(F.col("batch_id") <= batch_id))
+        winners = curated_as_of(spark, changelog, batch_id)
         fixed = winners.join(stale, "account_id", "left_semi").groupBy("account_id").agg(
             F.max("transaction_date").alias("_fixed_max")
         )

@@ -178,6 +178,54 @@ def fold_curated(changes: DataFrame) -> DataFrame:
     return best.select(*CURATED_COLUMNS["transactions"])
 
 
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    from pyspark.sql.utils import AnalysisException
+
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def curated_as_of(spark: SparkSession, changelog: str, upto: int | None = None) -> DataFrame:
+    """The curated table after batch ``upto`` (all batches when None).
+
+    Reads the newest snapshot at or before ``upto`` and only the changes
+    after it, so the read does not grow with the stream's whole history.
+    """
+    changes = read_changes(spark, changelog)
+    snaps = _read_or_none(spark, f"{changelog.rstrip('/')}_snapshots")
+    if upto is not None:
+        changes = changes.filter(F.col("batch_id") <= upto)
+    base = None
+    if snaps is not None:
+        eligible = snaps if upto is None else snaps.filter(F.col("batch_id") <= upto)
+        top = eligible.agg(F.max("batch_id")).first()[0]
+        if top is not None:
+            base = eligible.filter(F.col("batch_id") == top).drop("batch_id")
+            changes = changes.filter(F.col("batch_id") > top)
+    upserts = changes.filter(F.col("change") == UPSERT).select(*ROW_COLUMNS)
+    if base is not None:
+        upserts = base.select(*ROW_COLUMNS).unionByName(upserts)
+    best = keep_first_per_key(upserts, "reference_id", TRANSACTION_SURVIVOR_ORDER)
+    return best.select(*CURATED_COLUMNS["transactions"])
+
+
+def snapshot_curated(spark: SparkSession, changelog: str, batch_id: int) -> None:
+    """Write the folded winners after a batch, with arrival columns, as a snapshot of the log."""
+    changes = read_changes(spark, changelog).filter(F.col("batch_id") <= batch_id)
+    snaps = _read_or_none(spark, f"{changelog.rstrip('/')}_snapshots")
+    upserts = changes.filter(F.col("change") == UPSERT).select(*ROW_COLUMNS)
+    if snaps is not None:
+        top = snaps.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+        if top is not None:
+            base = snaps.filter(F.col("batch_id") == top).select(*ROW_COLUMNS)
+            upserts = base.unionByName(
+                changes.filter((F.col("batch_id") > top) & (F.col("change") == UPSERT)).select(*ROW_COLUMNS))
+    folded = keep_first_per_key(upserts, "reference_id", TRANSACTION_SURVIVOR_ORDER)
+    write_batch(folded, f"{changelog.rstrip('/')}_snapshots", batch_id)
+
+
 def signed(changes: DataFrame) -> DataFrame:
     """Changes with sign +1 for upserts and -1 for retractions."""
     return changes.withColumn("_sign", F.when(F.col("change") == UPSERT, F.lit(1)).otherwise(F.lit(-1)))

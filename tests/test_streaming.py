@@ -95,3 +95,13 @@ def test_account_summary_with_frequent_snapshots_and_a_restart(spark, feed, halv
     want = reports.account_transaction_summary(accounts, jobs.curate.curate_transactions(feed))
     assert _rows(summary) == _rows(want)
     assert spark.read.parquet(f"{out}/activity_snapshots").count() >= 2
+
+
+def test_ingest_with_snapshots_equals_batch_curation(spark, feed, halves):
+    landing, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
+    _land(halves[0], landing, 3)
+    feeds.stream_transaction_ingest(spark, landing, out, max_files_per_trigger=1, snapshot_every=2)
+    _land(halves[1], landing, 3)
+    final = feeds.stream_transaction_ingest(spark, landing, out, max_files_per_trigger=1, snapshot_every=2)
+    assert _rows(final) == _rows(jobs.curate.curate_transactions(feed))
+    assert spark.read.parquet(f"{out}/changes_snapshots").select("batch_id").distinct().count() >= 2
