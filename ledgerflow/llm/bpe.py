@@ -46,106 +46,100 @@ def byte_symbols() -> list[str]:
 class Codec:
     """Encodes white-space separated text and decodes token ids.
 
-    ``ids`` and ``shown`` cache the encoded form of each distinct chunk; they are
-    emptied when ``cache_size`` chunks are held, so memory stays bounded.
+    ``chunks`` and ``pieces`` keep encoded words with and without their
+    punctuation; each is emptied at ``cache_size`` entries, so memory stays bounded.
     """
 
     def __init__(self, description: str, cache_size: int = 400_000):
         parsed = json.loads(description)
         self.vocab: dict[str, int] = parsed["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
-        self.token = {i: t for t, i in [*self.vocab.items(), *self.special.items()]}
-        self.merges = {}
-        for rank, (left, right) in enumerate(parsed["model"]["merges"]):
-            self.merges[self.vocab[left], self.vocab[right]] = (rank, self.vocab[left + right])
-        self.symbols = byte_symbols()
+        self.token = {str(i): t for t, i in [*self.vocab.items(), *self.special.items()]}
+        merges = parsed["model"]["merges"]
+        self.ranks = {(self.vocab[left], self.vocab[right]): rank for rank, (left, right) in enumerate(merges)}
+        self.merged = [self.vocab[left + right] for left, right in merges]
+        self.inner = [self.vocab[s] for s in byte_symbols()]
+        self.final = [self.vocab[s + WORD_END] for s in byte_symbols()]
         self.splitter = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.cache_size = cache_size
-        self.cache: dict[str, str] = {}
+        self.chunks: dict[str, str] = {}
+        self.pieces: dict[str, str] = {}
 
     def encode_piece(self, piece: str) -> list[int]:
-        symbols = [self.symbols[b] for b in piece.encode()]
-        symbols[-1] += WORD_END
-        parts = [self.vocab[s] for s in symbols]
+        data = piece.encode()
+        parts = [self.inner[b] for b in data]
+        parts[-1] = self.final[data[-1]]
         return self._merge_scanning(parts) if len(parts) <= LONG_PIECE else self._merge_with_heap(parts)
 
-    def _rank(self, left: int, right: int) -> int:
-        return self.merges.get((left, right), (NO_MERGE,))[0]
-
     def _merge_scanning(self, parts: list[int]) -> list[int]:
-        ranks = [self._rank(a, b) for a, b in zip(parts, parts[1:])]
+        rank_of = self.ranks.get
+        ranks = [rank_of(pair, NO_MERGE) for pair in zip(parts, parts[1:])]
         while ranks and (least := min(ranks)) < NO_MERGE:
             at = ranks.index(least)
-            parts[at : at + 2] = [self.merges[parts[at], parts[at + 1]][1]]
-            del ranks[at]
+            parts[at] = self.merged[least]
+            del parts[at + 1], ranks[at]
             if at:
-                ranks[at - 1] = self._rank(parts[at - 1], parts[at])
+                ranks[at - 1] = rank_of((parts[at - 1], parts[at]), NO_MERGE)
             if at < len(ranks):
-                ranks[at] = self._rank(parts[at], parts[at + 1])
+                ranks[at] = rank_of((parts[at], parts[at + 1]), NO_MERGE)
         return parts
 
     def _merge_with_heap(self, parts: list[int]) -> list[int]:
         after = [*range(1, len(parts)), -1]
         before = [*range(-1, len(parts) - 1)]
-        heap = [(self._rank(a, b), i, a, b) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
+        rank_of = self.ranks.get
+        heap = [(rank_of(pair, NO_MERGE), i, *pair) for i, pair in enumerate(zip(parts, parts[1:]))]
         heap = [x for x in heap if x[0] < NO_MERGE]
         heapq.heapify(heap)
         while heap:
-            _, at, left, right = heapq.heappop(heap)
+            least, at, left, right = heapq.heappop(heap)
             nxt = after[at]
             if parts[at] != left or nxt < 0 or parts[nxt] != right:
                 continue
-            parts[at] = self.merges[left, right][1]
+            parts[at] = self.merged[least]
             parts[nxt] = -1
             after[at] = after[nxt]
             if after[at] >= 0:
                 before[after[at]] = at
             for i, j in ((before[at], at), (at, after[at])):
-                if i >= 0 and j >= 0 and (rank := self._rank(parts[i], parts[j])) < NO_MERGE:
+                if i >= 0 and j >= 0 and (rank := rank_of((parts[i], parts[j]), NO_MERGE)) < NO_MERGE:
                     heapq.heappush(heap, (rank, i, parts[i], parts[j]))
         return [p for p in parts if p >= 0]
 
-    def _encode_chunk(self, chunk: str) -> list[int]:
-        out: list[int] = []
+    def _encode_chunk(self, chunk: str) -> str:
+        out = []
         for part in self.splitter.split(chunk) if self.splitter else [chunk]:
             if part in self.special:
-                out.append(self.special[part])
+                out.append(str(self.special[part]))
                 continue
             # one character at a time, so a capital sigma never takes its word-final form
             plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
             for piece in PIECES.findall(plain):
-                out += self.encode_piece(piece)
-        return out
+                if (known := self.pieces.get(piece)) is None:
+                    known = " ".join(map(str, self.encode_piece(piece)))
+                    self._keep(self.pieces, piece, known)
+                out.append(known)
+        return " ".join(out)
+
+    def _keep(self, cache: dict[str, str], key: str, value: str) -> None:
+        if len(key) <= LONG_PIECE:
+            if len(cache) >= self.cache_size:
+                cache.clear()
+            cache[key] = value
 
     def encode(self, text: str | None) -> str:
         """Token ids of a text in decimal, separated by one space."""
-        cache, out = self.cache, []
-        chunks = (text or "").split() if not SEPARATORS.search(text or "") else regex.split(r"\p{White_Space}+", text)
-        try:
-            return " ".join([cache[c] for c in chunks])
-        except KeyError:
-            pass
-        for chunk in chunks:
-            if (known := cache.get(chunk)) is None:
-                known = " ".join(map(str, self._encode_chunk(chunk)))
-                if chunk and len(chunk) <= LONG_PIECE:
-                    if len(cache) >= self.cache_size:
-                        cache.clear()
-                    cache[chunk] = known
-            if known:
-                out.append(known)
-        return " ".join(out)
+        text, known, out = text or "", self.chunks.get, []
+        for chunk in regex.split(r"\p{White_Space}+", text) if SEPARATORS.search(text) else text.split():
+            if (ids := known(chunk)) is None:
+                ids = self._encode_chunk(chunk)
+                self._keep(self.chunks, chunk, ids)
+            out.append(ids)
+        return " ".join(filter(None, out))
 
     def decode(self, token_ids: str) -> str:
         """The tokens of encoded text, special ones included, separated by one space."""
-        token = self.shown
-        return " ".join([token[i] for i in token_ids.split()])
-
-    @property
-    def shown(self) -> dict[str, str]:
-        if "_shown" not in self.__dict__:
-            self._shown = {str(i): t for i, t in self.token.items()}
-        return self._shown
+        return " ".join(map(self.token.__getitem__, token_ids.split()))
 
 
 _codecs: dict[int, Codec] = {}
