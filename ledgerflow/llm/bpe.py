@@ -50,7 +50,7 @@ class Codec:
     punctuation; each is emptied at ``cache_size`` entries, so memory stays bounded.
     """
 
-    def __init__(self, description: str, cache_size: int = 400_000):
+    def __init__(self, description: str, cache_size: int = 300_000):
         parsed = json.loads(description)
         self.vocab: dict[str, int] = parsed["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.joins import settled
 from ledgerflow.llm.text import WORD_CHARACTER, let, spaced, words
 from ledgerflow.session import cut_lineage
 from ledgerflow.sources.tables import read_table
@@ -109,27 +110,41 @@ def fences(measured: DataFrame) -> DataFrame:
     return own.join(wide, own["lang"].eqNullSafe(wide["wide_lang"])).drop("wide_lang")
 
 
-def judge(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Every row of ``docs`` without its text, with its measures and verdict ``kept``.
-
-    ``docs`` needs columns lang and source, which may be null: nulls form groups
-    of their own. Columns named like a measure are replaced. The measures are
-    written once to the shared checkpoint folder, so texts are read only once.
-    """
-    measured = cut_lineage(measure(docs, text).drop(text))
-    limits = fences(measured).select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), F.expr("* except (lang, source)"))
+def _verdicts(measured: DataFrame, limits: DataFrame) -> DataFrame:
+    """Add ``kept`` to measured rows by the fences of their language and source."""
+    limits = settled(limits.withColumnsRenamed({"lang": "of_lang", "source": "of_source"}))
     joined = measured.join(
         limits, measured["lang"].eqNullSafe(limits["of_lang"]) & measured["source"].eqNullSafe(limits["of_source"]), "left"
     )
     outside = F.lit(False)
     for name in MEASURES:
-        beyond = [(F.col(name) < F.col(f"{level}_{name}.low")) | (F.col(name) > F.col(f"{level}_{name}.high")) for level in ("own", "wide")]
-        outside = outside | (beyond[0] & beyond[1])
+        own, wide = (
+            (F.col(name) < F.col(f"{level}_{name}.low")) | (F.col(name) > F.col(f"{level}_{name}.high")) for level in ("own", "wide")
+        )
+        outside = outside | (own & wide)
     return joined.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(outside, F.lit(False))).drop(
         "of_lang", "of_source", *[f"{level}_{name}" for level in ("own", "wide") for name in MEASURES]
     )
 
 
+def judge(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Every row of ``docs`` without its text, with its measures and verdict ``kept``.
+
+    ``docs`` needs columns lang and source, which may be null: nulls form groups
+    of their own. Columns named like a measure are replaced. The measures are
+    written once to the shared checkpoint folder, so texts are read only once.
+    """
+    measured = cut_lineage(measure(docs, text).drop(text))
+    return _verdicts(measured, fences(measured))
+
+
+def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that the rules keep, columns unchanged. Texts are read twice and not shuffled."""
+    own = docs.select(F.struct(*docs.columns).alias("row"), "lang", "source", F.col(text).alias("text"))
+    limits = fences(measure(docs.select("lang", "source", F.col(text).alias("text"))).drop("text"))
+    return _verdicts(measure(own), limits).filter("kept").select("row.*")
+
+
 def judge_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """Word, symbol, line and repetition counts of every document, with the verdict on its quality."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", "lang", "source")

@@ -140,6 +140,15 @@ def masked(text: Column, findings: Column) -> Column:
     return F.when(F.size(findings) == 0, text).otherwise(F.aggregate(findings, start, cut, rest))
 
 
+def mask_secrets(docs: DataFrame, ledger: str, text: str = "text") -> DataFrame:
+    """Every row of ``docs`` with its secrets replaced by ``MASK``, columns unchanged; n_chars follows the new text."""
+    found = scan(docs.withColumn("_row", F.struct(*docs.columns)).select("_row", F.col(text).alias("text")), ledger)
+    rows = found.select("_row.*", masked(F.col("text"), F.col("findings")).alias("_masked"), (F.size("findings") > 0).alias("_changed"))
+    if "n_chars" in docs.columns:
+        rows = rows.withColumn("n_chars", F.when(F.col("_changed"), F.length("_masked").cast("bigint")).otherwise(F.col("n_chars")))
+    return rows.withColumn(text, F.col("_masked")).select(*docs.columns)
+
+
 def written(findings: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     """Findings as text: ``kind:start:end``, comma-joined."""
     kinds = F.array(*[F.lit(r.kind) for r in rules])
