@@ -8,7 +8,6 @@ are the deep internal nodes: the repeated passages, each with all its places.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
