@@ -140,9 +140,12 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that the rules keep, columns unchanged. Texts are read twice and not shuffled."""
-    own = docs.select(F.struct(*docs.columns).alias("row"), "lang", "source", F.col(text).alias("text"))
-    limits = fences(measure(docs.select("lang", "source", F.col(text).alias("text"))).drop("text"))
-    return _verdicts(measure(own), limits).filter("kept").select("row.*")
+    read = docs.select("lang", "source", F.col(text).alias("text"))
+    limits = fences(cut_lineage(measure(read).drop("text")))
+    # a column that differs by row keeps the filter above the measures; moved below, it would compute them once per use
+    own = measure(docs.select(F.struct(*docs.columns).alias("row"), "lang", "source", F.col(text).alias("text")))
+    own = own.withColumn("place", F.monotonically_increasing_id())
+    return _verdicts(own, limits).filter(F.col("kept") & (F.col("place") >= 0)).select("row.*")
 
 
 def judge_documents_job(spark: SparkSession, root: str) -> DataFrame:
