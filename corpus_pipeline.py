@@ -38,7 +38,7 @@ def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every text of the mix."""
     ids = F.col("encoded.token_ids")
     listed = F.when(ids != "", F.split(ids, " ").cast("array<int>")).otherwise(F.array().cast("array<int>"))
-    encoded = bpe.encode_texts(docs.select("doc_id", "source", "text"), bpe.default_vocabulary())
+    encoded = bpe.encode_texts(docs.select("doc_id", "source", "text"), bpe.default_vocabulary(), decode=False)
     return encoded.select("doc_id", "source", "encoded.n_tokens", listed.alias("token_ids"))
 
 

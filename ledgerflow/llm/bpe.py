@@ -18,11 +18,14 @@ import heapq
 import json
 import os
 import unicodedata
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerflow.session import ship_package
 from ledgerflow.sources.tables import read_table
@@ -33,7 +36,8 @@ LONG_PIECE = 128
 NO_MERGE = 1 << 60
 #: Characters that str.split() takes for white space although Unicode does not.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
-ENCODED = "n_tokens bigint, token_ids string, decoded string"
+PORTION_BYTES = 1 << 21
+ENCODED = StructType().add("n_tokens", LongType()).add("token_ids", StringType()).add("decoded", StringType())
 
 
 def byte_symbols() -> list[str]:
@@ -154,32 +158,50 @@ def _codec(description) -> Codec:
     return _codecs[key]
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", into: str = "encoded") -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", into: str = "encoded", decode: bool = True) -> DataFrame:
     """Add struct column ``into`` (n_tokens, token_ids, decoded) to every row.
 
     ``token_ids`` holds decimal ids separated by one space, the form in which
-    shards of encoded text are written; ``decoded`` is decoded from those ids.
-    Null, empty and blank texts have no tokens and decode to the empty string.
-    Other columns are kept unless one is already named ``into``, which is replaced.
-    ``vocabulary`` is the description's path on the machine that plans the job;
-    its content, about 2 MB, is broadcast.
+    shards of encoded text are written; ``decoded`` is decoded from those ids, or
+    null without ``decode``. Null, empty and blank texts have no tokens and decode
+    to the empty string. Other columns are kept unless one is already named
+    ``into``, which is replaced. ``vocabulary`` is the description's path on the
+    machine that plans the job; its content, about 2 MB, is broadcast.
     """
     spark = docs.sparkSession
     ship_package(spark)
     with open(vocabulary, encoding="utf-8") as f:
         shared = spark.sparkContext.broadcast(f.read())
+    rest = docs.drop(into)
+    place = rest.columns.index(text)
 
-    @F.pandas_udf(ENCODED)
-    def encoded(texts: pd.Series) -> pd.DataFrame:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared)
-        ids = [codec.encode(t) for t in texts]
-        return pd.DataFrame({
-            "n_tokens": [i.count(" ") + 1 if i else 0 for i in ids],
-            "token_ids": ids,
-            "decoded": [codec.decode(i) for i in ids],
-        })
-
-    return docs.withColumn(into, encoded(F.col(text)))
+        for batch in batches:
+            for first, count in _portions(batch.column(place)):
+                part = batch.slice(first, count)
+                ids = [codec.encode(t) for t in part.column(place).to_pylist()]
+                columns = [
+                    pa.array([i.count(" ") + 1 if i else 0 for i in ids], pa.int64()),
+                    pa.array(ids, pa.string()),
+                    pa.array([codec.decode(i) if decode else None for i in ids], pa.string()),
+                ]
+                made = pa.StructArray.from_arrays(columns, ["n_tokens", "token_ids", "decoded"])
+                yield pa.RecordBatch.from_arrays([*part.columns, made], [*batch.schema.names, into])
+
+    return rest.mapInArrow(encoded, StructType([*rest.schema.fields, StructField(into, ENCODED)]))
+
+
+def _portions(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Successive rows with up to ``PORTION_BYTES`` of text, or one row, so that results in memory stay small."""
+    first = held = 0
+    for i, size in enumerate(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
+        if i > first and held + size > PORTION_BYTES:
+            yield first, i - first
+            first, held = i, 0
+        held += size
+    if len(texts) > first:
+        yield first, len(texts) - first
 
 
 def default_vocabulary() -> str:
