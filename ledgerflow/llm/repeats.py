@@ -20,13 +20,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.hashing import BYTE_VALUES, joined, run_hashes, slices, word_bounds
+from ledgerflow.llm.hashing import BYTE_VALUES, joined, mix, run_hashes, slices, word_bounds
 from ledgerflow.session import ship_package
 
 #: Bits of a position in the combined key of hash and position; a text has fewer units than that.
 PLACE = np.int64((1 << 26) - 1)
 #: Input bytes per comparison group on average; groups hold only the repeated part of them.
-GROUP_BYTES = 32 << 20
+GROUP_BYTES = 4 << 20
 RUNS = "key bigint, segment bigint, from int, to int, first_node bigint, first_at int"
 
 
@@ -90,6 +90,11 @@ def _anchors(units: Units) -> Callable:
     return find
 
 
+def _tagged(key: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """One value for each pair of anchor and text."""
+    return mix(key.view(np.uint64) + mix(text.astype(np.uint64) + np.uint64(1)))
+
+
 def _segments(units: Units) -> Callable:
     """Segments whose anchor is among the repeated anchors of their text."""
 
@@ -97,20 +102,21 @@ def _segments(units: Units) -> Callable:
         for frame in frames:
             for first, texts in slices(frame["text"].tolist()):
                 key, text, low, high, start, end = units.segments(texts)
-                repeated = frame["keys"].iloc[first : first + len(texts)].tolist()
-                bounds = np.searchsorted(text, np.arange(len(texts) + 1))
+                keys_of = frame["keys"].iloc[first : first + len(texts)]
+                sizes = keys_of.map(len).to_numpy()
+                wanted = np.concatenate([np.asarray(k, np.int64) for k in keys_of])
+                # a chance hit would only bring in a segment that the comparison then finds unrepeated
+                at = np.flatnonzero(np.isin(_tagged(key, text), _tagged(wanted, np.repeat(np.arange(len(texts)), sizes))))
                 data = joined(texts)[0]
-                whole = data.tobytes()
-                for t, keys in enumerate(repeated):
-                    at = np.arange(bounds[t], bounds[t + 1])
-                    at = at[np.isin(key[at], np.asarray(keys, np.int64))]
-                    if len(at):
-                        content = [whole[s:e] for s, e in zip(start[at], end[at])]
-                        own = run_hashes(BYTE_VALUES[data], start[at], end[at]).view(np.int64)
-                        yield pd.DataFrame({
-                            "key": key[at], "segment": own, "node": frame["node"].iloc[first + t], "doc": frame["doc"].iloc[first + t],
-                            "at": low[at], "content": content,
-                        })
+                whole, row = data.tobytes(), first + text[at]
+                yield pd.DataFrame({
+                    "key": key[at],
+                    "segment": run_hashes(BYTE_VALUES[data], start[at], end[at]).view(np.int64),
+                    "node": frame["node"].to_numpy()[row],
+                    "doc": frame["doc"].to_numpy()[row],
+                    "at": low[at],
+                    "content": [whole[s:e] for s, e in zip(start[at].tolist(), end[at].tolist())],
+                })
 
     return cut
 
@@ -126,9 +132,8 @@ def repeated_spans(bodies: DataFrame, units: Units, decide: Callable, total_byte
     """
     ship_package(bodies.sparkSession)
     anchors = bodies.select("node", "text").mapInPandas(_anchors(units), "key bigint, node bigint")
-    counted = anchors.groupBy("key", "node").agg(F.count("*").alias("n"))
-    twice = counted.groupBy("key").agg(F.sum("n").alias("n")).filter("n > 1").select("key")
-    followed = counted.join(twice, "key").groupBy("node").agg(F.collect_list("key").alias("keys"))
+    twice = anchors.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    followed = anchors.join(twice, "key").groupBy("node").agg(F.collect_set("key").alias("keys"))
     segments = bodies.join(followed, "node").select("node", "doc", "text", "keys").mapInPandas(
         _segments(units), "key bigint, segment bigint, node bigint, doc bigint, at int, content binary"
     )
