@@ -29,9 +29,9 @@ def main(argv: list[str]) -> int:
             return 1
         return 0
     summary = jobs.run_checkpoint_job(spark, argv[1])
-    summary.show(truncate=False)
-    overall = summary.filter("suite = 'all'").first()
-    return 0 if overall is not None and overall["success"] else 1
+    rows = summary.collect()
+    spark.createDataFrame(rows, summary.schema).show(truncate=False)
+    return 0 if any(r["suite"] == "all" and r["success"] for r in rows) else 1
 
 
 if __name__ == "__main__":

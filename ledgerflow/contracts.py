@@ -211,8 +211,5 @@ def column_defaults(table: str, as_of: dt.datetime) -> dict[str, Column]:
     return defaults[table]
 
 
-# Month partition column of the loaded transactions table ('yyyy-MM' of transaction_date).
-TRANSACTION_MONTH = "txn_month"
-
 # Parent-first order in which the curated tables are written and enforced.
 LOAD_ORDER = ["customers", "accounts", "transactions", "loans"]

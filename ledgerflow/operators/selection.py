@@ -46,7 +46,7 @@ def like_pattern(term: str) -> str:
     A backslash escapes only %, _ or another backslash; before any other
     character, or at the end, it is dropped.
     """
-    cleaned = re.sub(r"\\(?![%_\\])", "", term)
+    cleaned = re.sub(r"\\([%_\\]?)", lambda escape: escape[0] if escape[1] else "", term)
     return f"%{cleaned}%"
 
 
@@ -79,26 +79,17 @@ def parse_day(value, name: str) -> dt.date:
         raise ValueError(f"{name} is not a valid date: {value!r}") from exc
 
 
-def date_range(df: DataFrame, column: str, from_date=None, to_date=None, month_column: str | None = None) -> DataFrame:
-    """Inclusive bounds at midnight: ``to_date`` excludes the rest of its day.
-
-    When the table is partitioned by a 'yyyy-MM' month column, the same bounds
-    are also applied to that column, so whole month partitions are skipped.
-    """
+def date_range(df: DataFrame, column: str, from_date=None, to_date=None) -> DataFrame:
+    """Inclusive bounds at midnight: ``to_date`` excludes the rest of its day."""
     lo = parse_day(from_date, "from_date") if is_given(from_date) else None
     hi = parse_day(to_date, "to_date") if is_given(to_date) else None
     if lo is not None and hi is not None and lo > hi:
         raise ValueError("from_date is after to_date")
-    months = month_column if month_column and month_column in df.columns else None
     out = df
     if lo is not None:
         out = out.filter(F.col(column) >= ntz(dt.datetime.combine(lo, dt.time())))
-        if months:
-            out = out.filter(F.col(months) >= F.lit(lo.strftime("%Y-%m")))
     if hi is not None:
         out = out.filter(F.col(column) <= ntz(dt.datetime.combine(hi, dt.time())))
-        if months:
-            out = out.filter(F.col(months) <= F.lit(hi.strftime("%Y-%m")))
     return out
 
 

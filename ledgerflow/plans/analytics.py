@@ -164,7 +164,7 @@ def loan_default_model(loans: DataFrame, seed: int = 7) -> DataFrame:
         OneHotEncoder(inputCols=["type_idx"], outputCols=["type_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=["type_vec", *FEATURES], outputCol="features", handleInvalid="keep"),
         GBTClassifier(labelCol="label", featuresCol="features", maxIter=60, maxDepth=3, stepSize=0.1,
-                      subsamplingRate=0.8, seed=seed),
+                      seed=seed),
     ])
     model = pipeline.fit(feats.filter(F.col("split") == "train"))
     scored = model.transform(feats)
@@ -179,20 +179,21 @@ def loan_default_model(loans: DataFrame, seed: int = 7) -> DataFrame:
 ROBUST_Z = 3.5
 RARE_HOUR_SHARE = 0.02
 BURST_FACTOR = 5.0
-MIN_HISTORY = 20
+#: Transactions' worth of the population's pattern that each account's own history is blended with.
+PRIOR_WEIGHT = 10
+QUARTILES = [0.25, 0.5, 0.75]
 
 
 def transaction_anomaly_flags(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Flag transactions far from their account's usual amounts, hours or daily volume.
 
-    Per account: the median and median absolute deviation of log amounts,
-    from mergeable quantile sketches (money amounts are long-tailed, so the
-    log scale keeps ordinary large payments inside the account's pattern;
-    ``amount_z`` is the robust z-score on that scale), the share of
-    transactions per hour of day and the mean transactions per active day. All are grouped aggregates joined back
-    by key, so a busy clearing account is reduced on the map side rather
-    than scanned in one task. Flags need at least ``MIN_HISTORY``
-    transactions of history on the account.
+    One profile row per account holds quartiles of log amounts (money amounts
+    are long-tailed), counts per hour of day and active days. Each profile is
+    drawn towards the pattern of all accounts by ``PRIOR_WEIGHT`` transactions,
+    so every transaction is assessed, an account's first one included, and a long
+    history speaks for itself. ``amount_z`` is the robust z-score of the log
+    amount. Profiles are grouped aggregates joined once by account, so a busy
+    clearing account is reduced on the map side.
     """
     t = transactions.join(accounts.select(F.col("id").alias("account_id")), "account_id", "left_semi").select(
         "id", "reference_id", "account_id", "amount", "transaction_date",
@@ -200,35 +201,38 @@ def transaction_anomaly_flags(transactions: DataFrame, accounts: DataFrame) -> D
         F.hour("transaction_date").alias("_hour"),
         F.to_date("transaction_date").alias("_day"),
     )
-    centre = t.groupBy("account_id").agg(
+    pattern = [
         F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_amt", 0.5, QUANTILE_ACCURACY).alias("_median"),
-    )
-    with_centre = t.join(centre, "account_id")
-    spread = with_centre.groupBy("account_id").agg(
-        F.percentile_approx(F.abs(F.col("_amt") - F.col("_median")), 0.5, QUANTILE_ACCURACY).alias("_mad")
-    )
-    hours = t.groupBy("account_id", "_hour").agg(F.count(F.lit(1)).alias("_hour_n"))
+        F.percentile_approx("_amt", QUARTILES, QUANTILE_ACCURACY).alias("_quartiles"),
+        F.array(*[F.count_if(F.col("_hour") == h) for h in range(24)]).alias("_hours"),
+    ]
     days = t.groupBy("account_id", "_day").agg(F.count(F.lit(1)).alias("_day_n"))
-    day_mean = days.groupBy("account_id").agg(F.avg("_day_n").alias("_day_mean"))
-    scored = (
-        with_centre.join(spread, "account_id")
-        .join(hours, ["account_id", "_hour"], "left")
-        .join(days, ["account_id", "_day"], "left")
-        .join(day_mean, "account_id", "left")
-    )
-    z = F.abs(F.col("_amt") - F.col("_median")) / F.greatest(F.col("_mad") * 1.4826, F.lit(0.05))
-    hour_share = F.col("_hour_n") / F.col("_n")
-    enough = F.col("_n") >= MIN_HISTORY
+    usual = t.agg(*pattern).first()
+    usual_day = days.agg(F.avg("_day_n")).first()[0] or 1.0
+    low, middle, high = usual["_quartiles"] or (0.0, 0.0, 0.0)
+    active = days.groupBy("account_id").agg(F.count(F.lit(1)).alias("_days"))
+    profile = t.groupBy("account_id").agg(*pattern).join(active, "account_id")
+    scored = t.join(profile, "account_id").join(days, ["account_id", "_day"], "left")
+
+    def blended(own, population, weight="_n"):
+        return (own * F.col(weight) + F.lit(float(population)) * PRIOR_WEIGHT) / (F.col(weight) + PRIOR_WEIGHT)
+
+    quartile = lambda i: F.get("_quartiles", F.lit(i))
+    spread = blended(quartile(2) - quartile(0), high - low) / 1.349
+    z = F.abs(F.col("_amt") - blended(quartile(1), middle)) / F.greatest(spread, F.lit(0.05))
+    own_share = F.get("_hours", F.col("_hour")) / F.col("_n")
+    usual_share = F.get(F.array(*[F.lit(n / max(1, usual["_n"])) for n in usual["_hours"]]), F.col("_hour"))
+    hour_share = (own_share * F.col("_n") + usual_share * PRIOR_WEIGHT) / (F.col("_n") + PRIOR_WEIGHT)
+    day_mean = blended(F.col("_n") / F.col("_days"), usual_day, "_days")
     flags = F.array_compact(F.array(
-        F.when(enough & (z > ROBUST_Z), F.lit("amount")),
-        F.when(enough & (hour_share < RARE_HOUR_SHARE), F.lit("hour")),
-        F.when(enough & (F.col("_day_n") >= F.greatest(F.col("_day_mean") * BURST_FACTOR, F.lit(5.0))), F.lit("burst")),
+        F.when(z > ROBUST_Z, F.lit("amount")),
+        F.when(hour_share < RARE_HOUR_SHARE, F.lit("hour")),
+        F.when(F.col("_day_n") >= day_mean * BURST_FACTOR, F.lit("burst")),
     ))
     return scored.select(
         "id", "reference_id", "account_id", "transaction_date", "amount",
         z.cast("double").alias("amount_z"),
-        hour_share.cast("double").alias("hour_share"),
+        own_share.cast("double").alias("hour_share"),
         F.col("_day_n").cast("bigint").alias("day_count"),
         flags.alias("flags"),
         (F.size(flags) > 0).alias("is_anomaly"),

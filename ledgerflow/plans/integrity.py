@@ -242,7 +242,8 @@ def cascade_remaining(tables: dict[str, DataFrame], status: str = "blocked") ->
     loans = tables["loans"].join(doomed, "customer_id", "left_anti")
     doomed_acct = tables["accounts"].join(doomed, "customer_id", "left_semi").select(F.col("id").alias("account_id"))
     txns = tables["transactions"].join(doomed_acct, "account_id", "left_anti")
-    return {"customers": cust, "accounts": accounts, "transactions": txns, "loans": loans}
+    remaining = {"customers": cust, "accounts": accounts, "transactions": txns, "loans": loans}
+    return {t: df.select(*tables[t].columns) for t, df in remaining.items()}
 
 
 def deleted_rows(targets: dict[str, DataFrame]) -> DataFrame:

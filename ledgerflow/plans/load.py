@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.contracts import LOAD_ORDER, TRANSACTION_MONTH
+from ledgerflow.contracts import LOAD_ORDER
 from ledgerflow.plans import curate, integrity, quality, reports
 from ledgerflow.sources.tables import write_table
 
@@ -24,14 +24,11 @@ CURATORS = {
     "transactions": curate.curate_transactions,
     "loans": curate.curate_loans,
 }
-# Partitions of the written tables: transactions by month of their date, so date
-# ranges skip whole months; the month column stays in the loaded table.
-PARTITIONS = {"transactions": [TRANSACTION_MONTH]}
 # Sort order inside written files, so row-group statistics prune key lookups and date ranges.
 FILE_ORDER = {
     "customers": ["id"],
     "accounts": ["customer_id", "id"],
-    "transactions": [TRANSACTION_MONTH, "account_id", "transaction_date"],
+    "transactions": ["account_id", "transaction_date"],
     "loans": ["customer_id", "id"],
 }
 
@@ -44,16 +41,10 @@ def _path(out: str, name: str) -> str:
     return f"{out.rstrip('/')}/{name}"
 
 
-def with_partitions(df: DataFrame, table: str) -> DataFrame:
-    """A curated table with its partition columns added.
-
-    Transactions are range-partitioned by (month, account) first, so each
-    write task holds a contiguous slice and writes one or two month files
-    instead of one small file per month.
-    """
+def clustered(df: DataFrame, table: str) -> DataFrame:
+    """Transactions range-partitioned by (month, account), so each file covers a narrow span of both."""
     if table == "transactions":
-        monthly = df.withColumn(TRANSACTION_MONTH, F.date_format("transaction_date", "yyyy-MM"))
-        return monthly.repartitionByRange(TRANSACTION_MONTH, "account_id")
+        return df.repartitionByRange(F.trunc("transaction_date", "month"), "account_id")
     return df
 
 
@@ -62,17 +53,17 @@ def load_all(spark: SparkSession, raw: dict[str, DataFrame], out: str) -> DataFr
 
     Returns one row per table with rows read (raw rows, repeats included) and
     rows written, both observed during the single write job of that table.
-    Transactions are partitioned by month (``txn_month``) and sorted by account
-    and time inside each file.
+    Transactions are clustered by month and account, and sorted by account and
+    time inside each file.
     """
     counts = []
     for table in LOAD_ORDER:
         seen, kept = Observation(f"read_{table}"), Observation(f"written_{table}")
         source = raw[CURATED_SOURCES[table]].observe(seen, F.count(F.lit(1)).alias("rows"))
         # Observed after any range partitioning, whose sampling pass re-runs the plan below it.
-        result = with_partitions(CURATORS[table](source), table).observe(kept, F.count(F.lit(1)).alias("rows"))
+        result = clustered(CURATORS[table](source), table).observe(kept, F.count(F.lit(1)).alias("rows"))
         try:
-            write_table(result, _path(out, table), partition_by=PARTITIONS.get(table), sort_within=FILE_ORDER[table])
+            write_table(result, _path(out, table), sort_within=FILE_ORDER[table])
         except Exception as exc:
             raise LoadError(f"loading {table} failed") from exc
         counts.append((table, int(seen.get["rows"]), int(kept.get["rows"])))
@@ -194,5 +185,5 @@ def validation_history(
         .partitionBy("run_name")
         .parquet(history)
     )
-    stored = spark.read.parquet(history).filter(F.col("run_name") == run_name)
+    stored = spark.read.schema(results.schema).parquet(history).filter(F.col("run_name") == run_name)
     return stored.select("run_name", "run_at", *quality.RESULT_COLUMNS)

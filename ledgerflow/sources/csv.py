@@ -94,7 +94,7 @@ def read_landing_files(spark: SparkSession, folder: str, schema: str) -> tuple[D
     base = folder.rstrip("/") + "/"
     base = base.split("://", 1)[-1] if "://" in base else base.removeprefix("file:")
     full = F.col("_metadata.file_path")
-    relative = F.substring(full, F.locate(base, full) + F.lit(len(base)), 1 << 20)
+    relative = F.substring(full, F.locate(base, full) + F.lit(len(base)), F.length(full))
     tagged = cut_lineage(df.withColumn("source_file", relative))
     rows = tagged.filter(F.col(CORRUPT).isNull()).drop(CORRUPT)
     rejects = tagged.filter(F.col(CORRUPT).isNotNull()).select("source_file", F.col(CORRUPT).alias("line"))

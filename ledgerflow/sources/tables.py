@@ -41,7 +41,8 @@ def write_table(
     statistics so later range filters skip more of the file.
     """
     out = df.sortWithinPartitions(*sort_within) if sort_within else df
-    writer = out.write.mode(mode)
+    # static: an overwrite replaces the whole table, whatever the session's partition overwrite mode
+    writer = out.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -27,6 +27,7 @@ from ledgerflow.streaming.upserts import (
 )
 
 MONEY_SUM = "decimal(25,2)"
+DAILY_SCHEMA = f"date DATE, transaction_count BIGINT, total_amount {MONEY_SUM}"
 
 
 def _path(out: str, name: str) -> str:
@@ -79,7 +80,7 @@ def _apply_daily(spark: SparkSession, out: str, changes: DataFrame, batch_id: in
     deltas = _daily_deltas(changes)
     prev = _latest_version(spark, _path(out, "daily"), batch_id)
     if prev is None:
-        prev = spark.createDataFrame([], f"date DATE, transaction_count BIGINT, total_amount {MONEY_SUM}")
+        prev = spark.createDataFrame([], DAILY_SCHEMA)
     merged = prev.join(deltas, "date", "full_outer").select(
         "date",
         (F.coalesce("transaction_count", F.lit(0)) + F.coalesce("_dn", F.lit(0))).cast("bigint").alias("transaction_count"),
@@ -109,6 +110,8 @@ def stream_transactions_by_day(
 
     run_until_caught_up(change_stream(read_feed(spark, landing, max_files_per_trigger)), _path(out, "checkpoint"), on_batch)
     latest = _latest_version(spark, _path(out, "daily"), 1 << 62)
+    if latest is None:
+        latest = spark.createDataFrame([], DAILY_SCHEMA)
     return latest.select("date", "transaction_count", "total_amount")
 
 

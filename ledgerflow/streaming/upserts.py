@@ -168,7 +168,8 @@ def run_until_caught_up(
 
 
 def read_changes(spark: SparkSession, changelog: str) -> DataFrame:
-    return spark.read.parquet(changelog)
+    """The change log; the declared schema holds even while no batch has written a row."""
+    return spark.read.schema(f"{CHANGE_SCHEMA}, batch_id BIGINT").parquet(changelog)
 
 
 def fold_curated(changes: DataFrame) -> DataFrame:

@@ -140,6 +140,16 @@ def test_anomaly_flags_find_a_planted_outlier(spark):
     assert sum(1 for r in flags.values() if "amount" in r.flags) == 1
 
 
+def test_anomaly_flags_assess_accounts_with_short_histories(spark):
+    # Made-up history: many accounts with small payments; account 0 has two of them and a huge one.
+    rows = [(i, f"R{i}", i % 100, Decimal(20 + i % 7), f"2026-01-{1 + i % 28:02d} 10:00:00") for i in range(200)]
+    rows.append((999, "R999", 0, Decimal("9000.00"), "2026-01-15 10:00:00"))
+    txns = spark.createDataFrame(rows, "id long, reference_id string, account_id long, amount decimal(15,2), ts string") \
+        .withColumn("transaction_date", F.to_timestamp_ntz("ts")).drop("ts")
+    flags = {r.id: r for r in analytics.transaction_anomaly_flags(txns, spark.range(100)).collect()}
+    assert [i for i, r in flags.items() if r.is_anomaly] == [999]
+
+
 def test_synthesized_tables_are_key_consistent(spark):
     tables = synth.synthesize_tables(spark, {"customers": 50, "accounts": 120, "account_txns": 900, "loans": 40}, seed=3)
     assert tables["accounts"].join(tables["customers"].select(F.col("id").alias("customer_id")), "customer_id",

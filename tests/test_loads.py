@@ -34,9 +34,29 @@ def test_load_all_writes_curated_tables_and_counts(spark):
     assert again == counts
     curated = jobs.curated(spark, root, "transactions")
     assert _rows(load.read_loaded(spark, out)["transactions"].select(*curated.columns)) == _rows(curated)
-    months = load.read_loaded(spark, out)["transactions"].filter(
-        F.col("txn_month") != F.date_format("transaction_date", "yyyy-MM"))
-    assert months.count() == 0
+
+
+def test_reloading_a_smaller_feed_replaces_the_tables(spark):
+    out = tempfile.mkdtemp(prefix="reload-")
+    load.load_all(spark, _raw(spark, data_root("sf0.001")), out)
+    raw = _raw(spark, data_root("sf0.001"))
+    raw["account_txns"] = raw["account_txns"].filter("id % 7 = 0")
+    load.load_all(spark, raw, out)
+    for table, name in load.CURATED_SOURCES.items():
+        written, curated = load.read_loaded(spark, out)[table], load.CURATORS[table](raw[name])
+        assert written.columns == curated.columns and _rows(written) == _rows(curated)
+
+
+def test_run_names_stay_text_and_cascades_keep_column_order(spark):
+    root = data_root("sf0.001")
+    tables = {t: jobs.curated(spark, root, t) for t in load.CURATED_SOURCES}
+    rules = jobs.raw(spark, root, "dq_rules")
+    for name in ("0012", "2026-05-12"):
+        history = load.validation_history(spark, tables, rules, f"{tempfile.mkdtemp(prefix='history-')}/h", name)
+        assert {r.run_name for r in history.collect()} == {name}
+    out = tempfile.mkdtemp(prefix="cascade-")
+    load.cascade_delete(spark, tables, out)
+    assert all(spark.read.parquet(f"{out}/{t}").columns == tables[t].columns for t in tables)
 
 
 def test_rejects_account_for_every_raw_row(spark):

@@ -59,6 +59,7 @@ def test_like_pattern_keeps_wildcards_and_drops_stray_backslashes():
     assert selection.like_pattern("a%b_c") == "%a%b_c%"
     assert selection.like_pattern(r"a\qb") == "%aqb%"
     assert selection.like_pattern("a\\") == "%a%"
+    assert selection.like_pattern(r"a\\b") == r"%a\\b%" and selection.like_pattern(r"a\\\\") == r"%a\\\\%"
     assert selection.like_pattern(r"a\%") == r"%a\%%"
 
 
