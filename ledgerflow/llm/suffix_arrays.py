@@ -9,6 +9,7 @@ order are compared over the length of a window.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,9 +23,20 @@ from ledgerflow.sources.tables import read_table
 WINDOW = Units(words=False, length=200, gram=40)
 
 
+def _sorted(columns: list[np.ndarray]) -> np.ndarray:
+    """Order of rows by their columns of non-negative integers, packed into one number where they fit."""
+    spans = [int(c.max(initial=0)) + 1 for c in columns]
+    if math.prod(spans) >= 1 << 62:
+        return np.lexsort(columns[::-1])
+    key = columns[0].astype(np.int64)
+    for column, span in zip(columns[1:], spans[1:]):
+        key = key * span + column
+    return np.argsort(key)
+
+
 def _names(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """Order of rows by their columns, each row's rank from 1 with ties equal, and the number of ranks."""
-    order = np.lexsort(columns[::-1])
+    order = _sorted(list(columns))
     new = np.zeros(len(order), bool)
     for column in columns:
         new[1:] |= column[order[1:]] != column[order[:-1]]
@@ -51,7 +63,7 @@ def suffix_array(x: np.ndarray) -> np.ndarray:
     sampled = sampled[sampled < n]
 
     rest = np.arange(0, n, 3)
-    rest = rest[np.lexsort((rank[rest + 1], padded[rest]))]
+    rest = rest[_sorted([padded[rest], rank[rest + 1]])]
     by_one, by_two = sampled[sampled % 3 == 1], sampled[sampled % 3 == 2]
     pairs = _before([padded[by_one], rank[by_one + 1]], [padded[rest], rank[rest + 1]])
     triples = _before(
@@ -69,7 +81,7 @@ def _before(sample: list[np.ndarray], rest: list[np.ndarray]) -> np.ndarray:
     """How many sorted ``sample`` rows come before each sorted ``rest`` row; no row is in both."""
     size = len(sample[0])
     both = [np.concatenate(columns) for columns in zip(sample, rest)]
-    order = np.lexsort(both[::-1])
+    order = _sorted(both)
     return np.cumsum(order < size)[order >= size]
 
 
