@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.joins import settled
 from ledgerflow.llm.text import WORD_CHARACTER, let, spaced, words
-from ledgerflow.session import cut_lineage
+from ledgerflow.session import cut_lineage, shared_scratch
 from ledgerflow.sources.tables import read_table
 
 MIN_WORDS = 50
@@ -139,13 +139,16 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that the rules keep, columns unchanged. Texts are read twice and not shuffled."""
-    read = docs.select("lang", "source", F.col(text).alias("text"))
-    limits = fences(cut_lineage(measure(read).drop("text")))
-    # a column that differs by row keeps the filter above the measures; moved below, it would compute them once per use
-    own = measure(docs.select(F.struct(*docs.columns).alias("row"), "lang", "source", F.col(text).alias("text")))
-    own = own.withColumn("place", F.monotonically_increasing_id())
-    return _verdicts(own, limits).filter(F.col("kept") & (F.col("place") >= 0)).select("row.*")
+    """The rows of ``docs`` that the rules keep, columns unchanged.
+
+    Texts are measured once: rows go to the shared checkpoint folder with their
+    measures, and the fences are learned from the measures' columns alone.
+    """
+    spark, path = docs.sparkSession, f"{shared_scratch(docs.sparkSession, 'measured')}/rows"
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "lang", "source", F.col(text).alias("text"))
+    measure(rows).drop("text").write.parquet(path)
+    measured = spark.read.parquet(path)
+    return _verdicts(measured, fences(measured)).filter("kept").select("row.*")
 
 
 def judge_documents_job(spark: SparkSession, root: str) -> DataFrame:
