@@ -6,7 +6,8 @@ smallest hash, so equal windows have equal anchors at the same place, and
 neighbouring windows mostly share one. Only anchors that occur twice are followed
 up: the segments around them meet in groups by anchor, where ``decide`` compares
 their windows, and the verdicts go back to every text that holds the segment.
-Texts are shuffled once; equal segments are combined before they are compared.
+Texts are shuffled once, since every step takes all columns of the distinct texts
+and so reads the same exchange; equal segments are combined before they are compared.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.hashing import BYTE_VALUES, joined, mix, run_hashes, slices, word_bounds
-from ledgerflow.session import ship_package
+from ledgerflow.session import cut_lineage, ship_package
 
 #: Bits of a position in the combined key of hash and position; a text has fewer units than that.
 PLACE = np.int64((1 << 26) - 1)
@@ -124,17 +125,17 @@ def _segments(units: Units) -> Callable:
 def repeated_spans(bodies: DataFrame, units: Units, decide: Callable, total_bytes: int) -> DataFrame:
     """Per text the array ``spans`` of units to remove, as (from, to) with exclusive ends, overlaps included.
 
-    ``bodies`` has distinct texts: node, doc (place in the order of documents) and
-    text. ``decide(group, units)`` gets the distinct segments of whole anchor
+    ``bodies`` are the distinct texts of ``bodies_of``. ``decide(group, units)`` gets the distinct segments of whole anchor
     groups (key, segment, content, copies, doc, node, at, the last three being the
     first occurrence) and returns runs of repeated windows in the form of
     ``RUNS``. A run with ``first_node`` spares the occurrence that starts there.
     """
     ship_package(bodies.sparkSession)
-    anchors = bodies.select("node", "text").mapInPandas(_anchors(units), "key bigint, node bigint")
-    twice = anchors.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    anchors = bodies.mapInPandas(_anchors(units), "key bigint, node bigint")
+    # read from a table, the repeated anchors join by a plain shuffle, of which Spark splits the very frequent ones
+    twice = cut_lineage(anchors.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key"))
     followed = anchors.join(twice, "key").groupBy("node").agg(F.collect_set("key").alias("keys"))
-    segments = bodies.join(followed, "node").select("node", "doc", "text", "keys").mapInPandas(
+    segments = bodies.join(followed, "node").mapInPandas(
         _segments(units), "key bigint, segment bigint, node bigint, doc bigint, at int, content binary"
     )
     groups = max(1, math.ceil(total_bytes / GROUP_BYTES))

@@ -10,11 +10,11 @@ order are compared over the length of a window.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.repeats import Units, bodies_of, covered, repeated_spans, runs_of, text_bytes
@@ -125,23 +125,24 @@ def _keep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat([frame[["node"]].reset_index(drop=True), made], axis=1)
 
 
-def drop_repeated_bytes(docs: DataFrame, text: str = "text") -> DataFrame:
+def drop_repeated_bytes(docs: DataFrame, text: str = "text", shape: Callable[[Column], Column] = lambda kept: kept) -> DataFrame:
     """Per row: doc_id, n_bytes, n_removed, n_spans (runs removed) and ``kept``, the bytes that stay.
 
     A byte goes if a string of 200 bytes around it also starts anywhere else, in
     any row or further along in the same text. Repeated rows are copies of each
-    other. Null texts have no bytes.
+    other. Null texts have no bytes. ``shape`` turns ``kept`` into what is wanted
+    of it, say a digest, before it is sent to the rows.
     """
     bodies = bodies_of(docs, text)
     spans = repeated_spans(bodies, WINDOW, repeated_windows, text_bytes(docs, text))
-    kept = bodies.join(spans, "node", "left").select("node", "copies", "text", "spans").mapInPandas(
+    kept = bodies.join(spans, "node", "left").mapInPandas(
         _keep, "node bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
-    )
+    ).withColumn("kept", shape(F.col("kept")))
     rows = docs.select("doc_id", F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("node"))
     return rows.join(kept, "node").drop("node")
 
 
 def drop_repeated_bytes_job(spark: SparkSession, root: str) -> DataFrame:
     """Bytes removed from every document, and a digest of those that stay."""
-    found = drop_repeated_bytes(read_table(spark, root, "documents").select("doc_id", "text"))
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return drop_repeated_bytes(docs, shape=lambda kept: F.sha2(kept, 256)).withColumnRenamed("kept", "kept_sha256")

@@ -8,11 +8,11 @@ are the deep internal nodes: the repeated passages, each with all its places.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.hashing import word_bounds
@@ -81,30 +81,31 @@ def _keep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat([frame[["node", "doc"]].reset_index(drop=True), made], axis=1)
 
 
-def drop_repeated_passages(docs: DataFrame, text: str = "text") -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, text: str = "text", shape: Callable[[Column], Column] = lambda kept: kept) -> DataFrame:
     """Per row: doc_id, n_words, n_removed and ``kept``, the UTF-8 bytes of the words that stay, joined by spaces.
 
     A word goes if a window of 20 words around it also starts earlier: in a
     document of smaller id, or further up in the same one. Rows with the same id
     and text are one document; null ids come last; texts that share an id are
-    ordered by their hash. Null texts have no words.
+    ordered by their hash. Null texts have no words. ``shape`` turns ``kept`` into
+    what is wanted of it, say a digest, before it is sent to the rows.
     """
     bodies = bodies_of(docs, text)
     spans = repeated_spans(bodies, WINDOW, first_places, text_bytes(docs, text))
-    kept = bodies.join(spans, "node", "left").select("node", "doc", "text", "spans").mapInPandas(
+    kept = bodies.join(spans, "node", "left").mapInPandas(
         _keep, "node bigint, doc bigint, n_words bigint, n_removed bigint, kept binary"
-    )
+    ).withColumn("kept", shape(F.col("kept")))
     rows = docs.select("doc_id", F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("node"))
     place = F.coalesce(F.col("doc_id").cast("bigint"), F.lit((1 << 63) - 1))
     later = (place != F.col("doc")) & (F.col("n_words") >= WINDOW.length)
     return rows.join(kept, "node").select(
         "doc_id", "n_words",
         F.when(later, F.col("n_words")).otherwise(F.col("n_removed")).alias("n_removed"),
-        F.when(later, F.lit(b"")).otherwise(F.col("kept")).alias("kept"),
+        F.when(later, shape(F.lit(b""))).otherwise(F.col("kept")).alias("kept"),
     )
 
 
 def drop_repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
     """Words removed from every document, and a digest of those that stay."""
-    found = drop_repeated_passages(read_table(spark, root, "documents").select("doc_id", "text"))
-    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return drop_repeated_passages(docs, shape=lambda kept: F.sha2(kept, 256)).withColumnRenamed("kept", "kept_sha256")
