@@ -13,16 +13,20 @@ def keep_first_per_key(
     key: str | Column,
     order_by: Sequence[str],
     key_name: str = "_key",
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per key: the row that is smallest by ``order_by``, then by the rest.
 
+    ``columns`` names the columns to return (all by default). Only those, the key
+    and the order columns are shuffled and read, and only they settle ties.
+
     All NULL keys form one group. The survivor is chosen with a ``min`` over a
     struct whose leading fields are the order columns, which Spark aggregates
     partially on the map side: a key held by a third of all rows reaches the
     final aggregation as at most one row per input partition, so a hot key
     never lands whole in one task.
     """
-    columns = df.columns
+    columns = list(columns or df.columns)
     rest = [c for c in columns if c not in order_by]
     keyed = df.withColumn(key_name, F.col(key) if isinstance(key, str) else key)
     packed = F.struct(*[F.col(c) for c in list(order_by) + rest]).alias("_row")

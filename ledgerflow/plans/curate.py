@@ -7,6 +7,8 @@ whose lowest-id row is filtered out survives through its next row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,9 +46,12 @@ def cleanse_customers(raw: DataFrame) -> DataFrame:
     return conform(df, "customers", {"status_code": "status"})
 
 
-def curate_customers(raw: DataFrame) -> DataFrame:
-    """Cleansed customers, one row per trimmed email (lowest id wins; NULLs form one group)."""
-    return keep_first_per_key(cleanse_customers(raw), "email", ["id"])
+def curate_customers(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Cleansed customers, one row per trimmed email (lowest id wins; NULLs form one group).
+
+    Like the other curated tables, it can be asked for some ``columns`` alone.
+    """
+    return keep_first_per_key(cleanse_customers(raw), "email", ["id"], columns=columns)
 
 
 def cleanse_accounts(raw: DataFrame) -> DataFrame:
@@ -54,9 +59,9 @@ def cleanse_accounts(raw: DataFrame) -> DataFrame:
     return conform(fill_default(trim_strings(raw), "currency", "USD"), "accounts")
 
 
-def curate_accounts(raw: DataFrame) -> DataFrame:
+def curate_accounts(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Cleansed accounts, one row per trimmed account number (lowest id wins)."""
-    return keep_first_per_key(cleanse_accounts(raw), "account_number", ["id"])
+    return keep_first_per_key(cleanse_accounts(raw), "account_number", ["id"], columns=columns)
 
 
 def cleanse_transactions(raw: DataFrame) -> DataFrame:
@@ -64,14 +69,14 @@ def cleanse_transactions(raw: DataFrame) -> DataFrame:
     return fill_default(keep_positive(trim_strings(raw), "amount"), "currency", "USD")
 
 
-def curate_transactions(raw: DataFrame) -> DataFrame:
+def curate_transactions(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Cleansed transactions, one row per trimmed reference.
 
     The survivor has the lowest id, then the earliest arrival, then the
     smallest landing file name. Arrival columns are dropped afterwards.
     """
-    kept = keep_first_per_key(cleanse_transactions(raw), "reference_id", TRANSACTION_SURVIVOR_ORDER)
-    return kept.select(*CURATED_COLUMNS["transactions"])
+    columns = columns or CURATED_COLUMNS["transactions"]
+    return keep_first_per_key(cleanse_transactions(raw), "reference_id", TRANSACTION_SURVIVOR_ORDER, columns=columns)
 
 
 def with_loan_measures(df: DataFrame) -> DataFrame:

@@ -28,21 +28,27 @@ def raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def curated(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One curated table computed from the raw tables under ``root``."""
+def curated(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
+    """One curated table computed from the raw tables under ``root``.
+
+    With ``columns``, only those are returned and carried through the
+    de-duplication, so the scan leaves the others out.
+    """
     if name == "customers":
-        return curate.curate_customers(raw(spark, root, "customers"))
+        return curate.curate_customers(raw(spark, root, "customers"), columns)
     if name == "accounts":
-        return curate.curate_accounts(raw(spark, root, "accounts"))
+        return curate.curate_accounts(raw(spark, root, "accounts"), columns)
     if name == "transactions":
-        return curate.curate_transactions(raw(spark, root, "account_txns"))
+        return curate.curate_transactions(raw(spark, root, "account_txns"), columns)
     if name == "loans":
-        return curate.curate_loans(raw(spark, root, "loans"))
+        loans = curate.curate_loans(raw(spark, root, "loans"))
+        return loans.select(*columns) if columns else loans
     raise KeyError(name)
 
 
-def curated_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {n: curated(spark, root, n) for n in ("customers", "accounts", "transactions", "loans")}
+def curated_tables(spark: SparkSession, root: str, **columns: list[str]) -> dict[str, DataFrame]:
+    """The four curated tables; a keyword named for a table limits its columns."""
+    return {n: curated(spark, root, n, *columns.get(n, ())) for n in ("customers", "accounts", "transactions", "loans")}
 
 
 def curated_snapshot(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -84,26 +90,31 @@ def dedup_rows_job(spark: SparkSession, root: str) -> DataFrame:
 # --- reports ------------------------------------------------------------------
 
 def account_transaction_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.account_transaction_summary(curated(spark, root, "accounts"), curated(spark, root, "transactions"))
+    accounts = curated(spark, root, "accounts", "id", "account_number", "customer_id")
+    activity = curated(spark, root, "transactions", "account_id", "amount", "transaction_type", "transaction_date")
+    return reports.account_transaction_summary(accounts, activity)
+
+
+SUMMARY_COLUMNS = {"customers": ["id", "name", "email", "status"], "accounts": ["id", "customer_id", "balance"]}
 
 
 def customer_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    t = curated_tables(spark, root)
+    t = curated_tables(spark, root, **SUMMARY_COLUMNS)
     return reports.customer_summary(t["customers"], t["accounts"], t["loans"])
 
 
 def customer_summary_fanout_job(spark: SparkSession, root: str) -> DataFrame:
-    t = curated_tables(spark, root)
+    t = curated_tables(spark, root, **SUMMARY_COLUMNS)
     return reports.customer_summary(t["customers"], t["accounts"], t["loans"], fanout=True)
 
 
 def dashboard_summary_job(spark: SparkSession, root: str, as_of=BUSINESS_DATE) -> DataFrame:
-    t = curated_tables(spark, root)
+    t = curated_tables(spark, root, customers=["id"], accounts=["status"], transactions=["transaction_date"])
     return reports.dashboard_summary(t["customers"], t["accounts"], t["transactions"], t["loans"], as_of)
 
 
 def transactions_by_day_job(spark: SparkSession, root: str, as_of=BUSINESS_DATE) -> DataFrame:
-    return reports.transactions_by_day(curated(spark, root, "transactions"), as_of)
+    return reports.transactions_by_day(curated(spark, root, "transactions", "transaction_date"), as_of)
 
 
 def loan_status_distribution_job(spark: SparkSession, root: str) -> DataFrame:
@@ -203,20 +214,20 @@ def customer_detail_job(spark: SparkSession, root: str, ids=None) -> DataFrame:
 def signed_amounts_job(spark: SparkSession, root: str) -> DataFrame:
     from ledgerflow.functions.finance import signed_amount
 
-    t = curated(spark, root, "transactions")
+    t = curated(spark, root, "transactions", "id", "reference_id", "amount", "transaction_type")
     return t.select("id", "reference_id", signed_amount().alias("signed_amount"))
 
 
 def kyc_labels_job(spark: SparkSession, root: str) -> DataFrame:
     from ledgerflow.functions.labels import kyc_label
 
-    return curated(spark, root, "customers").select("id", kyc_label().alias("kyc_label"))
+    return curated(spark, root, "customers", "id", "kyc_verified").select("id", kyc_label().alias("kyc_label"))
 
 
 def account_type_labels_job(spark: SparkSession, root: str) -> DataFrame:
     from ledgerflow.functions.labels import account_type_label
 
-    return curated(spark, root, "accounts").select(
+    return curated(spark, root, "accounts", "id", "account_type").select(
         "id", "account_type", account_type_label().alias("account_type_label")
     )
 
@@ -224,7 +235,7 @@ def account_type_labels_job(spark: SparkSession, root: str) -> DataFrame:
 def flag_email_job(spark: SparkSession, root: str, pattern: str | None = None) -> DataFrame:
     from ledgerflow.functions.cleanse import STRICT_EMAIL_PATTERN, flag_email
 
-    c = curated(spark, root, "customers")
+    c = curated(spark, root, "customers", "id", "email")
     return c.select("id", "email", flag_email("email", pattern or STRICT_EMAIL_PATTERN).alias("email_valid"))
 
 
@@ -310,7 +321,7 @@ def key_violations_job(spark: SparkSession, root: str) -> DataFrame:
 def required_violations_job(spark: SparkSession, root: str) -> DataFrame:
     from ledgerflow.plans import integrity
 
-    return integrity.required_violations(curated_tables(spark, root))
+    return integrity.required_violations(curated_tables(spark, root, **integrity.REQUIRED_COLUMNS))
 
 
 def check_violations_job(spark: SparkSession, root: str, as_of=RUN_TIME) -> DataFrame:
@@ -322,13 +333,15 @@ def check_violations_job(spark: SparkSession, root: str, as_of=RUN_TIME) -> Data
 def orphan_rows_job(spark: SparkSession, root: str) -> DataFrame:
     from ledgerflow.plans import integrity
 
-    return integrity.orphan_rows(curated_tables(spark, root))
+    owned = ["id", "customer_id"]
+    tables = curated_tables(spark, root, customers=["id"], accounts=owned, transactions=["id", "account_id"], loans=owned)
+    return integrity.orphan_rows(tables)
 
 
 def width_violations_job(spark: SparkSession, root: str) -> DataFrame:
     from ledgerflow.plans import integrity
 
-    return integrity.width_violations(curated_tables(spark, root))
+    return integrity.width_violations(curated_tables(spark, root, **{t: ["id", *w] for t, w in integrity.TEXT_WIDTHS.items()}))
 
 
 def integrity_report_job(spark: SparkSession, root: str, as_of=RUN_TIME) -> DataFrame:
@@ -415,13 +428,13 @@ def loan_amortization_schedule_job(spark: SparkSession, root: str) -> DataFrame:
 def approx_amount_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     from ledgerflow.plans import analytics
 
-    return analytics.approx_amount_quantiles(curated(spark, root, "transactions"))
+    return analytics.approx_amount_quantiles(curated(spark, root, "transactions", "amount", "transaction_type"))
 
 
 def approx_active_accounts_by_day_job(spark: SparkSession, root: str) -> DataFrame:
     from ledgerflow.plans import analytics
 
-    return analytics.approx_active_accounts_by_day(curated(spark, root, "transactions"))
+    return analytics.approx_active_accounts_by_day(curated(spark, root, "transactions", "account_id", "transaction_date"))
 
 
 def loan_default_model_job(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
@@ -491,7 +504,8 @@ def customer_accounts_job(spark: SparkSession, root: str, ids=None) -> DataFrame
 
 
 def currency_exposure_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.currency_exposure(curated(spark, root, "accounts"), curated(spark, root, "transactions"))
+    accounts = curated(spark, root, "accounts", "currency", "balance")
+    return reports.currency_exposure(accounts, curated(spark, root, "transactions", "currency", "amount"))
 
 
 def defect_accounting_job(spark: SparkSession, root: str, as_of=BUSINESS_DATE) -> DataFrame:

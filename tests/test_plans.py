@@ -43,6 +43,16 @@ def test_scans_read_only_needed_columns(loaded):
     assert "ReadSchema: struct<status:string>" in plan
 
 
+@pytest.mark.parametrize("job", [
+    jobs.account_transaction_summary_job, jobs.transactions_by_day_job, jobs.signed_amounts_job,
+    jobs.dashboard_summary_job, jobs.currency_exposure_job, jobs.orphan_rows_job,
+])
+def test_curation_reads_only_needed_columns(spark, job):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    scans = [line for line in plan_of(job(spark, data_root("sf0.01"))).split("\n") if "ReadSchema" in line]
+    assert scans and not any("description" in s or "address" in s for s in scans)
+
+
 def test_latest_transactions_are_limited_before_the_shuffle(loaded):
     plan = plan_of(queries.recent_transactions(loaded["transactions"], loaded["accounts"]))
     assert "WindowGroupLimit" in plan and "Partial" in plan
