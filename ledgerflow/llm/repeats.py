@@ -6,8 +6,9 @@ smallest hash, so equal windows have equal anchors at the same place, and
 neighbouring windows mostly share one. Only anchors that occur twice are followed
 up: the segments around them meet in groups by anchor, where ``decide`` compares
 their windows, and the verdicts go back to every text that holds the segment.
-Texts are shuffled once, since every step takes all columns of the distinct texts
-and so reads the same exchange; equal segments are combined before they are compared.
+Anchors are written once to the shared checkpoint folder. Later steps take all
+columns of the distinct texts and so share one shuffle of them; equal segments are
+combined before they are compared.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.hashing import BYTE_VALUES, joined, mix, run_hashes, slices, word_bounds
-from ledgerflow.session import cut_lineage, ship_package
+from ledgerflow.session import cut_lineage, shared_scratch, ship_package
 
 #: Bits of a position in the combined key of hash and position; a text has fewer units than that.
 PLACE = np.int64((1 << 26) - 1)
@@ -131,7 +132,9 @@ def repeated_spans(bodies: DataFrame, units: Units, decide: Callable, total_byte
     ``RUNS``. A run with ``first_node`` spares the occurrence that starts there.
     """
     ship_package(bodies.sparkSession)
-    anchors = bodies.mapInPandas(_anchors(units), "key bigint, node bigint")
+    spark, path = bodies.sparkSession, f"{shared_scratch(bodies.sparkSession, 'anchors')}/rows"
+    bodies.mapInPandas(_anchors(units), "key bigint, node bigint").write.parquet(path)
+    anchors = spark.read.parquet(path)
     # read from a table, the repeated anchors join by a plain shuffle, of which Spark splits the very frequent ones
     twice = cut_lineage(anchors.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key"))
     followed = anchors.join(twice, "key").groupBy("node").agg(F.collect_set("key").alias("keys"))
