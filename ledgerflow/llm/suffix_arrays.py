@@ -23,23 +23,31 @@ from ledgerflow.sources.tables import read_table
 WINDOW = Units(words=False, length=200, gram=40)
 
 
-def _sorted(columns: list[np.ndarray]) -> np.ndarray:
-    """Order of rows by their columns of non-negative integers, packed into one number where they fit."""
+def _packed(columns: list[np.ndarray]) -> np.ndarray | None:
+    """Columns of non-negative integers as one number a row in the same order, or None if they don't fit."""
     spans = [int(c.max(initial=0)) + 1 for c in columns]
     if math.prod(spans) >= 1 << 62:
-        return np.lexsort(columns[::-1])
+        return None
     key = columns[0].astype(np.int64)
     for column, span in zip(columns[1:], spans[1:]):
         key = key * span + column
-    return np.argsort(key)
+    return key
+
+
+def _sorted(columns: list[np.ndarray], kind: str | None = None) -> np.ndarray:
+    """Order of rows by their columns."""
+    key = _packed(columns)
+    return np.lexsort(columns[::-1]) if key is None else np.argsort(key, kind=kind)
 
 
 def _names(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """Order of rows by their columns, each row's rank from 1 with ties equal, and the number of ranks."""
-    order = _sorted(list(columns))
+    key = _packed(list(columns))
+    order = np.lexsort(columns[::-1]) if key is None else np.argsort(key)
     new = np.zeros(len(order), bool)
-    for column in columns:
-        new[1:] |= column[order[1:]] != column[order[:-1]]
+    for column in columns if key is None else (key,):
+        in_order = column[order]
+        new[1:] |= in_order[1:] != in_order[:-1]
     rank = np.empty(len(order), np.int64)
     rank[order] = np.cumsum(new) + 1
     return order, rank, int(new.sum()) + 1
@@ -81,35 +89,62 @@ def _before(sample: list[np.ndarray], rest: list[np.ndarray]) -> np.ndarray:
     """How many sorted ``sample`` rows come before each sorted ``rest`` row; no row is in both."""
     size = len(sample[0])
     both = [np.concatenate(columns) for columns in zip(sample, rest)]
-    order = _sorted(both)
+    order = _sorted(both, "stable")  # merges the two sorted runs
     return np.cumsum(order < size)[order >= size]
 
 
+def equal_neighbours(data: bytes, order: np.ndarray, length: int) -> np.ndarray:
+    """Whether each start in ``order`` begins the same ``length`` bytes as the next one, eight bytes at a time."""
+    width = next(w for w in (8, 4, 2, 1) if w <= length)
+    blocks = np.ndarray(len(data) - width + 1, f"<u{width}", data, strides=(1,))
+    at = np.arange(len(order) - 1)
+    for step in (*range(0, length - width, width), length - width):
+        at = at[blocks[order[at] + step] == blocks[order[at + 1] + step]]
+    same = np.zeros(max(0, len(order) - 1), bool)
+    same[at] = True
+    return same
+
+
 def repeated_windows(group: pd.DataFrame, units: Units) -> pd.DataFrame:
-    """Runs of windows in each distinct segment that occur elsewhere too."""
+    """Runs of windows in each distinct segment that occur elsewhere too.
+
+    Equal windows have equal anchors. So where all segments of an anchor have
+    copies, every window repeats, and only the other anchors' segments are sorted.
+    """
+    unsettled = (group["copies"].groupby(group["key"]).transform("min") == 1).to_numpy()
+    settled, group = group[~unsettled], group[unsettled]
+    whole = settled["content"].map(len).to_numpy(np.int64) - units.length + 1
+    found = [_runs(settled, np.arange(len(settled)), np.zeros(len(settled), np.int64), whole)]
+    if len(group):
+        found.append(_compared(group, units))
+    return pd.concat(found)
+
+
+def _runs(group: pd.DataFrame, of: np.ndarray, start: np.ndarray, end: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame({
+        "key": group["key"].to_numpy()[of], "segment": group["segment"].to_numpy()[of], "from": start, "to": end,
+        "first_node": pd.array([None] * len(of), "Int64"), "first_at": pd.array([None] * len(of), "Int32"),
+    })
+
+
+def _compared(group: pd.DataFrame, units: Units) -> pd.DataFrame:
     texts = group["content"].tolist()
     sizes = np.array([len(t) for t in texts])
     begins = np.cumsum(sizes + 1) - sizes - 1
+    data = b"\0".join(texts) + b"\0"
     # bytes count from 2, so the 1 between segments is in no window
-    x = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int64) + 2
+    x = np.frombuffer(data, np.uint8).astype(np.int64) + 2
     x[begins + sizes] = 1
     segment = np.repeat(np.arange(len(texts)), sizes + 1)
     offset = np.arange(len(x)) - begins[segment]
+    fits = offset + units.length <= sizes[segment]
     order = suffix_array(x)
-    order = order[offset[order] + units.length <= sizes[segment[order]]]
-    same = np.ones(max(0, len(order) - 1), bool)
-    for step in range(units.length):
-        at = np.flatnonzero(same)
-        same[at] = x[order[at] + step] == x[order[at + 1] + step]
-    flags = np.zeros(len(x), bool)
+    order = order[fits[order]]
+    same = equal_neighbours(data, order, units.length)
+    flags = (group["copies"].to_numpy() > 1)[segment] & fits
     flags[order[1:][same]] = flags[order[:-1][same]] = True
-    flags |= (group["copies"].to_numpy() > 1)[segment] & (offset + units.length <= sizes[segment])
     starts, ends = runs_of(flags, offset == 0)
-    of = segment[starts]
-    return pd.DataFrame({
-        "key": group["key"].to_numpy()[of], "segment": group["segment"].to_numpy()[of], "from": offset[starts],
-        "to": offset[starts] + ends - starts, "first_node": pd.array([None] * len(starts), "Int64"), "first_at": pd.array([None] * len(starts), "Int32"),
-    })
+    return _runs(group, segment[starts], offset[starts], offset[starts] + ends - starts)
 
 
 def _keep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
