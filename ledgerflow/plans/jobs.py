@@ -52,14 +52,18 @@ def curated_tables(spark: SparkSession, root: str, **columns: list[str]) -> dict
 
 
 def curated_snapshot(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The curated tables materialized once in the checkpoint folder.
+    """The curated tables written once, as Parquet, to the shared checkpoint folder.
 
     Jobs that read each table several times (one pass per constraint kind,
-    parents for several children) then curate once and read a fixed snapshot.
+    parents for several children) then curate once and read a fixed snapshot,
+    each pass taking only the columns it uses.
     """
-    from ledgerflow.session import cut_lineage
+    from ledgerflow.session import shared_scratch
 
-    return {n: cut_lineage(df) for n, df in curated_tables(spark, root).items()}
+    path, tables = shared_scratch(spark, "snapshot"), curated_tables(spark, root)
+    for name, table in tables.items():
+        table.write.parquet(f"{path}/{name}")
+    return {name: spark.read.schema(table.schema).parquet(f"{path}/{name}") for name, table in tables.items()}
 
 
 # --- curation -----------------------------------------------------------------
