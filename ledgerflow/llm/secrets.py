@@ -46,7 +46,17 @@ BASE_RULES = (
     Rule("access", 1, "AKIA[A-Z0-9]{14,}"),
     Rule("hex", 1, "[0-9a-f]{16,}"),
 )
-RULES = (*BASE_RULES, Rule("private_key", 1, "-----BEGIN [A-Z ]*PRIVATE KEY-----"))
+#: What stands between the lines of a key, as in quoted mail, comments and string literals.
+_BREAK = r"""(?:[\s>#*"',]|\\[nrt])"""
+#: A key from its header through the matching END line. Without one, through its attributes and base64 lines, of which
+#: the last and a checksum after it may be short. Possessive repeats keep long texts off the matcher's stack.
+PRIVATE_KEY = (
+    r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?)-----"
+    r"(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END \1-----"
+    rf"|(?:{_BREAK}*+(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset):[^\r\n\\]*+)*+"
+    rf"(?:(?:{_BREAK}*+[A-Za-z0-9+/]{{16,}}+=*+)++(?:{_BREAK}++(?:[A-Za-z0-9+/]++=++|=?[A-Za-z0-9+/]++(?=[ \t]*+(?:[\r\n\\\"']|\z)))){{0,2}}+)?+)"
+)
+RULES = (*BASE_RULES, Rule("private_key", 2, PRIVATE_KEY))
 
 
 def _matches(text: Column, rule: Rule) -> Column:
