@@ -1,11 +1,10 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and verification.
 
-A document is a set of five-word shingles weighted by how often they occur. Each
-shingle sends arrivals of a Poisson process whose rate is its weight to random
-registers; a register keeps the shingle that arrives first, and a shingle stops
-once its next arrival is later than every register's. Two documents agree in a
-register with their probability Jaccard similarity. Documents that agree in a
-whole band of registers are compared by their full shingle sets, each with the
+A document is a set of five-word shingles of equal weight. Each shingle sends
+arrivals of a Poisson process to random registers; a register keeps the shingle
+that arrives first, and a shingle stops once its next arrival is later than every
+register's. Two documents agree in a register with the Jaccard similarity of their
+sets, the measure that links are verified by. Documents that agree in a whole band of registers are compared by their full shingle sets, each with the
 first and the last member of its band group, never all pairs, and the verified
 links are closed into classes.
 """
@@ -26,7 +25,7 @@ from ledgerflow.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: 24 bands of 4 registers miss a pair of similarity 0.8 with probability 5e-10 and compare few below 0.3.
+#: 24 bands of 4 registers miss a pair of similarity 0.8 with probability 3e-6 and compare few below 0.3.
 BANDS, BAND_REGISTERS = 24, 4
 
 
@@ -47,7 +46,7 @@ def signatures(texts: list[bytes], registers: int) -> np.ndarray:
     """The shingle that arrives first in each register, one row per text; zeros for a text without words."""
     hashes, text = shingles(texts)
     key = mix(hashes + mix(text.astype(np.uint64) + np.uint64(1)))
-    _, at, weight = np.unique(key, return_index=True, return_counts=True)
+    _, at = np.unique(key, return_index=True)
     hashes, text = hashes[at], text[at]
     earliest = np.full(len(texts) * registers, np.inf)
     winner = np.zeros(len(texts) * registers, np.uint64)
@@ -55,13 +54,13 @@ def signatures(texts: list[bytes], registers: int) -> np.ndarray:
     while len(hashes):
         turn += 1
         seed = mix(hashes + np.uint64(turn * 0x2545F4914F6CDD1D % (1 << 64)))
-        clock = clock - np.log(((seed >> np.uint64(11)).astype(float) + 0.5) / (1 << 53)) / weight
+        clock = clock - np.log(((seed >> np.uint64(11)).astype(float) + 0.5) / (1 << 53))
         slot = text * registers + (mix(seed) % np.uint64(registers)).astype(np.int64)
         sooner = np.flatnonzero(clock < earliest[slot])
         sooner = sooner[np.argsort(-clock[sooner], kind="stable")]
         earliest[slot[sooner]], winner[slot[sooner]] = clock[sooner], hashes[sooner]
         going = clock < earliest.reshape(-1, registers).max(axis=1)[text]
-        hashes, text, weight, clock = hashes[going], text[going], weight[going], clock[going]
+        hashes, text, clock = hashes[going], text[going], clock[going]
     return winner.reshape(-1, registers)
 
 

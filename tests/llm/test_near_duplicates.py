@@ -12,7 +12,7 @@ def shingle_set(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_registers_agree_with_the_weighted_similarity():
+def test_registers_agree_with_the_similarity():
     a = [f"w{i}" for i in range(304)]
     b = a[:280] + [f"x{i}" for i in range(24)]
     p, q = signatures([" ".join(a).encode(), " ".join(b).encode()], 4096)
@@ -46,5 +46,11 @@ def test_classes_join_all_similar_texts_and_no_others(spark):
     assert classes(docs.limit(0)).count() == 0
 
 
+def test_registers_ignore_repetition():
+    a = [f"w{i}" for i in range(304)]
+    p, q = signatures([" ".join(a).encode(), " ".join(a + a[:50] * 20).encode()], 4096)
+    assert np.mean(p == q) > 0.95
+
+
 def test_job_keeps_every_row(spark, odd):
     assert near_duplicates_job(spark, odd).count() == spark.read.parquet(f"{odd}/documents.parquet").count()
