@@ -4,9 +4,10 @@ A document is a set of five-word shingles of equal weight. Each shingle sends
 arrivals of a Poisson process to random registers; a register keeps the shingle
 that arrives first, and a shingle stops once its next arrival is later than every
 register's. Two documents agree in a register with the Jaccard similarity of their
-sets, the measure that links are verified by. Documents that agree in a whole band of registers are compared by their full shingle sets, each with the
-first and the last member of its band group, never all pairs, and the verified
-links are closed into classes.
+sets, the measure that links are verified by. Documents that agree in a whole band
+of registers are candidates. Their groups are compared hub by hub, and verified
+links are closed into classes, until every two candidates are in one class or were
+compared.
 """
 
 from __future__ import annotations
@@ -90,6 +91,56 @@ def _node(text: str) -> Column:
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
+def _verified(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
+    """The pairs (u, v) whose texts are similar."""
+    compared = pairs.join(bodies.toDF("u", "text_u"), "u").join(bodies.toDF("v", "text_v"), "v")
+    similarity = F.pandas_udf(jaccard, "double")
+    return compared.filter(similarity("text_u", "text_v") >= SIMILARITY).select("u", "v")
+
+
+def _components(signed: DataFrame, rows: DataFrame) -> DataFrame:
+    """Every node with its component under all verified links between members of a band group.
+
+    In each round some members of every group become hubs, those with most links
+    first, and are compared with all members of other components. Hubs then leave
+    the group, and a group whose members are in one component is done. So a text
+    that many others resemble soon joins them all, and no candidate link is left
+    undecided. The number of hubs grows fourfold a round; a group is compared pair
+    by pair only as far as its members don't join.
+    """
+    members = signed.select("node", F.posexplode("bands").alias("band", "key"))
+    shared = members.groupBy("band", "key").agg(F.count("*").alias("n")).filter("n > 1").select("band", "key")
+    left = cut_lineage(members.join(shared, ["band", "key"]))
+    placed = left.withColumns({"component": F.col("node"), "links": F.lit(0).cast("bigint")})
+    found, links, compared, spread = signed.select("node", F.col("node").alias("component")), None, None, 1
+    while not left.isEmpty():
+        part = F.struct(F.pmod(F.xxhash64("component", F.lit(spread)), F.lit(spread)), F.pmod(F.xxhash64("node"), F.lit(spread)))
+        hubs = cut_lineage(
+            placed.groupBy("band", "key", part.alias("part"))
+            .agg(F.max(F.struct("links", "node", "component")).alias("hub")).select("band", "key", "hub")
+        )
+        pairs = (
+            placed.join(hubs, ["band", "key"]).filter("component != hub.component")
+            .select(F.least("node", "hub.node").alias("u"), F.greatest("node", "hub.node").alias("v")).distinct()
+        )
+        pairs = cut_lineage(pairs if compared is None else pairs.join(compared, ["u", "v"], "left_anti"))
+        compared = pairs if compared is None else compared.union(pairs)
+        wanted = pairs.select(F.col("u").alias("node")).union(pairs.select("v")).distinct()
+        bodies = rows.select("node", "text").join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
+        new = cut_lineage(_verified(pairs, bodies))
+        links = new if links is None else links.union(new)
+        found = cut_lineage(connected_components(signed.select("node"), links, "node"))
+        degree = links.select(F.explode(F.array("u", "v")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+        placed = (
+            left.join(hubs.select("band", "key", F.col("hub.node").alias("node")), ["band", "key", "node"], "left_anti")
+            .join(found, "node").join(degree, "node", "left").withColumn("links", F.coalesce("links", F.lit(0)))
+        )
+        undecided = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+        placed = cut_lineage(placed.join(undecided.select("band", "key"), ["band", "key"], "left_semi"))
+        left, spread = placed.select("band", "key", "node"), spread * 2
+    return found
+
+
 def classes(docs: DataFrame, text: str = "text") -> DataFrame:
     """One row per distinct text: node, class_id and keeper.
 
@@ -105,21 +156,7 @@ def classes(docs: DataFrame, text: str = "text") -> DataFrame:
         rows.mapInPandas(_bands, "node bigint, doc_id bigint, bands array<bigint>")
         .groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
     )
-    members = signed.select("node", F.posexplode("bands").alias("band", "key"))
-    hubs = members.groupBy("band", "key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
-    pairs = cut_lineage(
-        members.join(hubs, ["band", "key"])
-        .select("node", F.explode(F.array("low", "high")).alias("hub"))
-        .filter("node != hub")
-        .select(F.least("node", "hub").alias("u"), F.greatest("node", "hub").alias("v"))
-        .distinct()
-    )
-    wanted = pairs.select(F.col("u").alias("node")).union(pairs.select("v")).distinct()
-    bodies = rows.select("node", "text").join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
-    compared = pairs.join(bodies.toDF("u", "text_u"), "u").join(bodies.toDF("v", "text_v"), "v")
-    similarity = F.pandas_udf(jaccard, "double")
-    links = compared.filter(similarity("text_u", "text_v") >= SIMILARITY).select("u", "v")
-    found = connected_components(signed.select("node"), links, "node").join(signed.select("node", "doc_id"), "node")
+    found = _components(signed, rows).join(signed.select("node", "doc_id"), "node")
     firsts = found.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("first"))
     return found.join(firsts, "component").select(
         "node", F.col("first.doc_id").alias("class_id"), (F.col("node") == F.col("first.node")).alias("keeper")

@@ -46,6 +46,22 @@ def test_classes_join_all_similar_texts_and_no_others(spark):
     assert classes(docs.limit(0)).count() == 0
 
 
+def test_copies_that_only_resemble_their_original_join_it(spark):
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(600)]
+    texts = [" ".join(base)]
+    for c in range(400):
+        copy = list(base)
+        for at in rng.sample(range(0, 600, 5), 11):
+            copy[at + 2] = f"x{c}-{at}"
+        texts.append(" ".join(copy))
+    sets = [shingle_set(t) for t in texts]
+    similar = lambda a, b: len(a & b) / len(a | b)
+    assert min(similar(sets[0], s) for s in sets[1:]) >= 0.8 > max(similar(sets[1], s) for s in sets[2:])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.doc_id for r in keep_one_of_each(docs).collect()] == [0]
+
+
 def test_registers_ignore_repetition():
     a = [f"w{i}" for i in range(304)]
     p, q = signatures([" ".join(a).encode(), " ".join(a + a[:50] * 20).encode()], 4096)
