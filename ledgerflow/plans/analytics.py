@@ -184,6 +184,18 @@ PRIOR_WEIGHT = 10
 QUARTILES = [0.25, 0.5, 0.75]
 
 
+def _hour_prior_weight(profile: DataFrame, usual) -> float:
+    """Transactions' worth of the population's hours in an account's own, at least ``PRIOR_WEIGHT``.
+
+    Follows from how much more often two transactions of one account share their
+    hour than any two do, as in a Dirichlet model of the accounts' hours.
+    """
+    pairs = F.aggregate("_hours", F.lit(0.0), lambda total, n: total + n.cast("double") * (n - 1))
+    within = profile.filter("_n > 1").agg(F.sum(pairs / (F.col("_n") - 1)) / F.sum("_n")).first()[0] or 0.0
+    anyhow = sum((n / max(1, usual["_n"])) ** 2 for n in usual["_hours"])
+    return max(float(PRIOR_WEIGHT), (1 - anyhow) / max(within - anyhow, 1e-6) - 1)
+
+
 def transaction_anomaly_flags(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Flag transactions far from their account's usual amounts, hours or daily volume.
 
@@ -191,7 +203,9 @@ def transaction_anomaly_flags(transactions: DataFrame, accounts: DataFrame) -> D
     are long-tailed), counts per hour of day and active days. Each profile is
     drawn towards the pattern of all accounts by ``PRIOR_WEIGHT`` transactions,
     so every transaction is assessed, an account's first one included, and a long
-    history speaks for itself. ``amount_z`` is the robust z-score of the log
+    history speaks for itself. Hours are judged by the account's other transactions,
+    and drawn harder to the common pattern the less accounts have hours of their own,
+    so that a gap left by chance is no habit. ``amount_z`` is the robust z-score of the log
     amount. Profiles are grouped aggregates joined once by account, so a busy
     clearing account is reduced on the map side.
     """
@@ -220,9 +234,11 @@ def transaction_anomaly_flags(transactions: DataFrame, accounts: DataFrame) -> D
     quartile = lambda i: F.get("_quartiles", F.lit(i))
     spread = blended(quartile(2) - quartile(0), high - low) / 1.349
     z = F.abs(F.col("_amt") - blended(quartile(1), middle)) / F.greatest(spread, F.lit(0.05))
-    own_share = F.get("_hours", F.col("_hour")) / F.col("_n")
+    in_hour = F.get("_hours", F.col("_hour"))
+    own_share = in_hour / F.col("_n")
     usual_share = F.get(F.array(*[F.lit(n / max(1, usual["_n"])) for n in usual["_hours"]]), F.col("_hour"))
-    hour_share = (own_share * F.col("_n") + usual_share * PRIOR_WEIGHT) / (F.col("_n") + PRIOR_WEIGHT)
+    weight = _hour_prior_weight(profile, usual)
+    hour_share = (in_hour - 1 + usual_share * weight) / (F.col("_n") - 1 + weight)
     day_mean = blended(F.col("_n") / F.col("_days"), usual_day, "_days")
     flags = F.array_compact(F.array(
         F.when(z > ROBUST_Z, F.lit("amount")),

@@ -150,6 +150,18 @@ def test_anomaly_flags_assess_accounts_with_short_histories(spark):
     assert [i for i, r in flags.items() if r.is_anomaly] == [999]
 
 
+def test_anomaly_flags_find_odd_hours_in_short_histories_but_not_by_chance(spark):
+    # Made-up histories: daytime payments at evenly spread hours; account 0 has three, one of them at night.
+    rows = [(i, i % 100, f"2026-01-{1 + i // 100:02d} {8 + (i * 7 + i // 100 * 5) % 12:02d}:00:00") for i in range(2000) if i % 100 or i < 200]
+    rows.append((9999, 0, "2026-01-15 03:00:00"))
+    txns = spark.createDataFrame(rows, "id long, account_id long, ts string").select(
+        "id", F.col("id").cast("string").alias("reference_id"), "account_id", F.lit(20).cast("decimal(15,2)").alias("amount"),
+        F.to_timestamp_ntz("ts").alias("transaction_date"),
+    )
+    flags = analytics.transaction_anomaly_flags(txns, spark.range(100)).collect()
+    assert [r.id for r in flags if "hour" in r.flags] == [9999]
+
+
 def test_synthesized_tables_are_key_consistent(spark):
     tables = synth.synthesize_tables(spark, {"customers": 50, "accounts": 120, "account_txns": 900, "loans": 40}, seed=3)
     assert tables["accounts"].join(tables["customers"].select(F.col("id").alias("customer_id")), "customer_id",
