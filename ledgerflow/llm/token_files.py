@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.bpe import default_vocabulary
+from ledgerflow.llm.bpe import SEPARATORS, byte_symbols, default_vocabulary
 from ledgerflow.session import shared_scratch, ship_package
 from ledgerflow.sources.tables import read_table
 
@@ -37,9 +37,11 @@ SEGMENT_IDS = 1 << 20
 LEAST_USES = 4
 #: Replacement ends once a pass over the sequence shortens it by less than this share.
 LEAST_GAIN = 0.01
-NEVER = np.iinfo(np.int64).max
+NEVER = np.int32(np.iinfo(np.int32).max)
 SPACE = regex.compile(r"\p{White_Space}+")
 PART_CHARACTERS = 1 << 20
+#: Unaccented and Latin-1 letters, then ASCII punctuation: two pieces that no rule of the tokenizer cuts or changes further.
+PLAIN = regex.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
 
 SEGMENT = "n_ids bigint, first_rule bigint, symbols binary, rules binary, lengths binary"
 BLOCK = (
@@ -51,16 +53,27 @@ BLOCK = (
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of words that it has met.
 
-    The tokenizer must split at white space and ignore it, as word-end
-    vocabularies do. What is remembered is dropped at ``most`` words.
+    The tokenizer must lower-case, split at white space and ignore it, and then
+    split letters from punctuation, as word-end vocabularies over bytes do. What is
+    remembered is dropped at ``most`` words.
     """
 
-    def __init__(self, description: str, most: int = 300_000):
+    def __init__(self, description: str, most: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known, self.most = Tokenizer.from_str(description), {}, most
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model, self.symbols = self.tokenizer.model, dict(enumerate(byte_symbols()))
+
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of one word. Plain words skip the costly general splitting, which would leave them whole."""
+        if plain := PLAIN.fullmatch(word):
+            pieces = [p.lower().encode().decode("latin-1").translate(self.symbols) for p in plain.groups() if p]
+            ids = [t.id for p in pieces for t in self.model.tokenize(p)]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a whole text; none for a null or blank one."""
@@ -68,30 +81,45 @@ class WordEncoder:
         while start < len(text):
             gap = SPACE.search(text, start + PART_CHARACTERS)
             stop = gap.start() if gap else len(text)
-            words = [w for w in SPACE.split(text[start:stop]) if w]
-            unseen = [w for w in dict.fromkeys(words) if w not in self.known]
-            if unseen:
-                if len(self.known) + len(unseen) > self.most:
+            part = text[start:stop]
+            words = [w for w in SPACE.split(part) if w] if SEPARATORS.search(part) else part.split()
+            ids = [*map(self.known.get, words)]
+            if None in ids:
+                if len(self.known) > self.most:
                     self.known.clear()
-                    unseen = list(dict.fromkeys(words))
-                for word, found in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
-                    self.known[word] = np.array(found.ids, "<u4").tobytes()
-            out.append(b"".join(map(self.known.__getitem__, words)))
+                for i, word in enumerate(words):
+                    if ids[i] is None:
+                        if (found := self.known.get(word)) is None:
+                            found = self.known[word] = self._encode_word(word)
+                        ids[i] = found
+            out += ids
             start = stop + 1
         return np.frombuffer(b"".join(out), "<u4")
 
 
+_encoders: dict[str, WordEncoder] = {}
+
+
+def _encoder(description: str) -> WordEncoder:
+    """One encoder per Python worker, so that later tasks know the words of earlier ones."""
+    if description not in _encoders:
+        _encoders.clear()
+        _encoders[description] = WordEncoder(description)
+    return _encoders[description]
+
+
 def pack(values: np.ndarray) -> bytes:
-    """Non-negative integers in as few bits each as the largest one needs."""
+    """Integers under 2^32 in as few bits each as the largest one needs."""
     width = max(1, int(values.max(initial=0)).bit_length())
-    bits = (values[:, None] >> np.arange(width)) & 1
-    return struct.pack("<BQ", width, len(values)) + np.packbits(bits.astype(np.uint8)).tobytes()
+    bits = np.unpackbits(values.astype(">u4").view(np.uint8)).reshape(-1, 32)[:, 32 - width :]
+    return struct.pack("<BQ", width, len(values)) + np.packbits(bits).tobytes()
 
 
 def unpack(data: bytes) -> np.ndarray:
     width, count = struct.unpack_from("<BQ", data)
-    bits = np.unpackbits(np.frombuffer(data, np.uint8, offset=9), count=count * width).reshape(count, width)
-    return bits @ (1 << np.arange(width))
+    bits = np.zeros((count, 32), np.uint8)
+    bits[:, 32 - width :] = np.unpackbits(np.frombuffer(data, np.uint8, offset=9), count=count * width).reshape(count, width)
+    return np.packbits(bits).view(">u4").astype(np.int64)
 
 
 def _replaced(rank: np.ndarray) -> np.ndarray:
@@ -100,56 +128,91 @@ def _replaced(rank: np.ndarray) -> np.ndarray:
     A pair wins over its neighbours if it is more frequent. Along a run of one
     symbol, whose pairs are all equal, every other pair wins.
     """
-    at = np.arange(len(rank))
+    at = np.arange(len(rank), dtype=np.int32)
     left, right = np.append(NEVER, rank[:-1]), np.append(rank[1:], NEVER)
     run = np.maximum.accumulate(np.where(rank == left, 0, at))
     return (rank < NEVER) & (rank <= left) & (rank <= right) & ((at - run) % 2 == 0)
 
 
+def _frequent_pairs(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that occur ``LEAST_USES`` times or more, most frequent first, and the rank of the pair at each position."""
+    width, places = int(symbols.max()).bit_length(), len(symbols).bit_length()
+    if 2 * width + places > 63:
+        raise ValueError("token ids must stay under two million")
+    placed = (((symbols[:-1] << width) | symbols[1:]) << places) | np.arange(len(symbols) - 1)
+    placed.sort()  # positions ride in the low bits, which is much faster than sorting indirectly
+    pair = placed >> places
+    first = np.flatnonzero(np.diff(pair, prepend=-1))
+    count = np.diff(first, append=len(pair))
+    order = np.argsort(-count, kind="stable")
+    order = order[: np.count_nonzero(count >= LEAST_USES)]
+    rank_of, rank = np.full(len(first), NEVER), np.empty(len(pair), np.int32)
+    rank_of[order] = np.arange(len(order), dtype=np.int32)
+    rank[placed & ((1 << places) - 1)] = np.repeat(rank_of, count)
+    chosen = pair[first[order]]
+    return np.column_stack([chosen >> width, chosen & ((1 << width) - 1)]), rank
+
+
+def _lengths(symbols: np.ndarray, first_rule: int, lengths: np.ndarray) -> np.ndarray:
+    """Number of ids that each symbol expands to."""
+    out = np.ones(symbols.shape, np.int64)
+    made = symbols >= first_rule
+    out[made] = lengths[symbols[made] - first_rule]
+    return out
+
+
 def compress(ids: np.ndarray) -> dict:
     """One segment: the shortened sequence, and the pair and expansion length behind every new symbol."""
     symbols = ids.astype(np.int64)
     first_rule = int(symbols.max(initial=0)) + 1
-    pairs, lengths = np.zeros((0, 2), np.int64), np.zeros(0, np.int64)
+    rules, lengths = np.zeros((0, 2), np.int64), np.zeros(0, np.int64)
     while len(symbols) > 1:
-        keys, which, count = np.unique((symbols[:-1] << 32) | symbols[1:], return_inverse=True, return_counts=True)
-        rank = np.empty(len(keys), np.int64)
-        rank[np.argsort(-count, kind="stable")] = np.arange(len(keys))
-        rank[count < LEAST_USES] = NEVER
-        chosen = _replaced(rank[which])
-        useful = np.bincount(which[chosen], minlength=len(keys)) >= LEAST_USES
-        if not useful.any():
+        pairs, rank = _frequent_pairs(symbols)
+        at = np.flatnonzero(_replaced(rank))
+        useful = np.bincount(rank[at], minlength=len(pairs)) >= LEAST_USES
+        at = at[useful[rank[at]]]
+        if not len(at):
             break
-        at = np.flatnonzero(chosen & useful[which])
-        made = np.column_stack([keys[useful] >> 32, keys[useful] & 0xFFFFFFFF])
-        of = np.where(made < first_rule, 1, np.append(lengths, 1)[np.maximum(made - first_rule, -1)])
-        name = np.cumsum(useful) - 1 + first_rule + len(pairs)
-        pairs, lengths = np.concatenate([pairs, made]), np.append(lengths, of.sum(axis=1))
-        symbols[at] = name[which[at]]
+        name = np.cumsum(useful) - 1 + first_rule + len(rules)
+        lengths = np.append(lengths, _lengths(pairs[useful], first_rule, lengths).sum(axis=1))
+        rules = np.concatenate([rules, pairs[useful]])
+        symbols[at] = name[rank[at]]
         before, symbols = len(symbols), np.delete(symbols, at + 1)
         if len(at) < LEAST_GAIN * before:
             break
-    return {"n_ids": len(ids), "first_rule": first_rule, "symbols": pack(symbols), "rules": pack(pairs.ravel()), "lengths": pack(lengths)}
+    return {"n_ids": len(ids), "first_rule": first_rule, "symbols": pack(symbols), "rules": pack(rules.ravel()), "lengths": pack(lengths)}
+
+
+def _expanded_rules(rules: np.ndarray, first_rule: int) -> np.ndarray:
+    """The ids behind all new symbols, one after the other."""
+    symbols = rules.ravel()
+    while (made := symbols >= first_rule).any():
+        last = np.cumsum(1 + made) - 1
+        wider = np.empty(last[-1] + 1, np.int64)
+        wider[last] = symbols
+        wider[last[made] - 1], wider[last[made]] = rules[symbols[made] - first_rule].T
+        symbols = wider
+    return symbols
 
 
 def expand(segment: dict, start: int = 0, stop: int | None = None) -> np.ndarray:
     """The ids from ``start`` up to ``stop`` of a segment, without expanding the symbols before or after."""
     stop = segment["n_ids"] if stop is None else min(stop, segment["n_ids"])
-    symbols, first_rule = unpack(segment["symbols"]), segment["first_rule"]
     if start >= stop:
         return np.zeros(0, "<u4")
-    pairs, lengths = unpack(segment["rules"]).reshape(-1, 2), unpack(segment["lengths"])
-    ends = np.cumsum(np.append(lengths, 1)[np.where(symbols < first_rule, -1, symbols - first_rule)])
+    symbols, first_rule, lengths = unpack(segment["symbols"]), segment["first_rule"], unpack(segment["lengths"])
+    size = _lengths(symbols, first_rule, lengths)
+    ends = np.cumsum(size)
     low, high = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
-    skipped = int(ends[low - 1]) if low else 0
-    symbols = symbols[low:high]
-    while (made := symbols >= first_rule).any():
-        last = np.cumsum(1 + made) - 1
-        wider = np.empty(last[-1] + 1, np.int64)
-        wider[last] = symbols
-        wider[last[made] - 1], wider[last[made]] = pairs[symbols[made] - first_rule].T
-        symbols = wider
-    return symbols[start - skipped : stop - skipped].astype("<u4")
+    symbols, size, skipped = symbols[low:high], size[low:high], int(ends[low] - size[low])
+    made = symbols >= first_rule
+    behind = _expanded_rules(unpack(segment["rules"]).reshape(-1, 2), first_rule)
+    # each symbol's ids lie in one stretch of a table that holds the plain symbols first, then those behind the rules
+    table = np.concatenate([symbols[~made], behind])
+    begin = np.cumsum(~made) - 1
+    begin[made] = len(table) - len(behind) + (np.cumsum(lengths) - lengths)[symbols[made] - first_rule]
+    ids = table[np.arange(size.sum()) + np.repeat(begin - (np.cumsum(size) - size), size)]
+    return ids[start - skipped : stop - skipped].astype("<u4")
 
 
 def _blocks(description, end_id: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -157,7 +220,7 @@ def _blocks(description, end_id: int) -> Callable[[Iterator[pd.DataFrame]], Iter
 
     def encoded(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use all cores
-        encoder, before, held, documents = WordEncoder(description.value), 0, [], []
+        encoder, before, held, documents = _encoder(description.value), 0, [], []
 
         def block() -> pd.DataFrame:
             ids = np.concatenate(held)

@@ -41,8 +41,15 @@ def test_repetitive_ids_shrink_to_a_few_symbols():
     assert len(unpack(compress(np.tile(np.arange(64, dtype=np.uint32), 4096))["symbols"])) < 5000
 
 
+def test_words_encoded_alone_equal_the_tokenizer():
+    with open(default_vocabulary(), encoding="utf-8") as f:
+        encoder = token_files.WordEncoder(f.read(), most=20)
+    words = ["Straße.", "ÉCOLE!?", "it's", "a'", "''", "<|", "|>x", "<|endoftext|>", "e\u0301.", "ÿ~`", "a_b", "x1", "½", "(Und", "ÆØ)...", "don't.", "\u0301a", "«l»"]
+    assert [encoder.encode(w).tolist() for w in words * 3] == [ids[:-1] for _, ids in expected([(0, w) for w in words * 3])]
+
+
 def test_packed_numbers():
-    for values in ([], [0], [1, 0, 3], [2**40, 5]):
+    for values in ([], [0], [1, 0, 3], [2**31, 5]):
         assert unpack(pack(np.array(values, np.int64))).tolist() == values
 
 
