@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import struct
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -66,14 +67,26 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.model, self.symbols = self.tokenizer.model, dict(enumerate(byte_symbols()))
 
-    def _encode_word(self, word: str) -> bytes:
-        """Ids of one word. Plain words skip the costly general splitting, which would leave them whole."""
+    def _piece(self, piece: str) -> bytes:
+        """Ids of lower-case letters or of punctuation."""
+        if (ids := self.known.get(piece)) is None:
+            symbols = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.symbols)
+            ids = self.known[piece] = array("I", [t.id for t in self.model.tokenize(symbols)]).tobytes()
+        return ids
+
+    def _word(self, word: str) -> bytes:
+        """Ids of a word that isn't known yet.
+
+        Plain words skip the costly general splitting: their letters and their
+        punctuation are looked up apart, so "Word", "word," and "word" are encoded once.
+        """
         if plain := PLAIN.fullmatch(word):
-            pieces = [p.lower().encode().decode("latin-1").translate(self.symbols) for p in plain.groups() if p]
-            ids = [t.id for p in pieces for t in self.model.tokenize(p)]
+            letters, marks = plain.groups()
+            ids = (self._piece(letters.lower()) if letters else b"") + (self._piece(marks) if marks else b"")
         else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self.known[word] = ids
+        return ids
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a whole text; none for a null or blank one."""
@@ -87,14 +100,10 @@ class WordEncoder:
             if None in ids:
                 if len(self.known) > self.most:
                     self.known.clear()
-                for i, word in enumerate(words):
-                    if ids[i] is None:
-                        if (found := self.known.get(word)) is None:
-                            found = self.known[word] = self._encode_word(word)
-                        ids[i] = found
+                ids = [found if found is not None else self._word(word) for found, word in zip(ids, words)]
             out += ids
             start = stop + 1
-        return np.frombuffer(b"".join(out), "<u4")
+        return np.frombuffer(b"".join(out), np.uint32)
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -134,19 +143,22 @@ def _replaced(rank: np.ndarray) -> np.ndarray:
     return (rank < NEVER) & (rank <= left) & (rank <= right) & ((at - run) % 2 == 0)
 
 
-def _frequent_pairs(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs that occur ``LEAST_USES`` times or more, most frequent first, and the rank of the pair at each position."""
+def _frequent_pairs(symbols: np.ndarray, open_at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that occur ``LEAST_USES`` times or more, most frequent first, and the rank of the pair at each position.
+
+    Only the positions ``open_at`` are counted; pairs elsewhere are known to be rare.
+    """
     width, places = int(symbols.max()).bit_length(), len(symbols).bit_length()
     if 2 * width + places > 63:
         raise ValueError("token ids must stay under two million")
-    placed = (((symbols[:-1] << width) | symbols[1:]) << places) | np.arange(len(symbols) - 1)
+    placed = (((symbols[open_at] << width) | symbols[open_at + 1]) << places) | open_at
     placed.sort()  # positions ride in the low bits, which is much faster than sorting indirectly
     pair = placed >> places
     first = np.flatnonzero(np.diff(pair, prepend=-1))
     count = np.diff(first, append=len(pair))
     order = np.argsort(-count, kind="stable")
     order = order[: np.count_nonzero(count >= LEAST_USES)]
-    rank_of, rank = np.full(len(first), NEVER), np.empty(len(pair), np.int32)
+    rank_of, rank = np.full(len(first), NEVER), np.full(len(symbols) - 1, NEVER)
     rank_of[order] = np.arange(len(order), dtype=np.int32)
     rank[placed & ((1 << places) - 1)] = np.repeat(rank_of, count)
     chosen = pair[first[order]]
@@ -166,18 +178,25 @@ def compress(ids: np.ndarray) -> dict:
     symbols = ids.astype(np.int64)
     first_rule = int(symbols.max(initial=0)) + 1
     rules, lengths = np.zeros((0, 2), np.int64), np.zeros(0, np.int64)
-    while len(symbols) > 1:
-        pairs, rank = _frequent_pairs(symbols)
+    open_at = np.arange(len(symbols) - 1)
+    while len(open_at):
+        pairs, rank = _frequent_pairs(symbols, open_at)
         at = np.flatnonzero(_replaced(rank))
         useful = np.bincount(rank[at], minlength=len(pairs)) >= LEAST_USES
         at = at[useful[rank[at]]]
         if not len(at):
             break
-        name = np.cumsum(useful) - 1 + first_rule + len(rules)
+        newest = first_rule + len(rules)
+        name = np.cumsum(useful) - 1 + newest
         lengths = np.append(lengths, _lengths(pairs[useful], first_rule, lengths).sum(axis=1))
         rules = np.concatenate([rules, pairs[useful]])
         symbols[at] = name[rank[at]]
-        before, symbols = len(symbols), np.delete(symbols, at + 1)
+        stays, still_open = np.ones(len(symbols), bool), np.append(rank < NEVER, False)
+        stays[at + 1] = False
+        still_open[at] = True
+        before, symbols, still_open = len(symbols), symbols[stays], still_open[stays]
+        still_open[:-1] |= symbols[1:] >= newest  # a new symbol makes a new pair with the one before it
+        open_at = np.flatnonzero(still_open[:-1])
         if len(at) < LEAST_GAIN * before:
             break
     return {"n_ids": len(ids), "first_rule": first_rule, "symbols": pack(symbols), "rules": pack(rules.ravel()), "lengths": pack(lengths)}
