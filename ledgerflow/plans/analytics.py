@@ -4,7 +4,7 @@ approximate distribution summaries, default scoring and transaction anomalies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.graph import connected_components
@@ -50,12 +50,20 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
 
 # --- loan amortization --------------------------------------------------------------
 
+def balance_after(month: Column, principal: Column, rate: Column, months: Column) -> Column:
+    """Balance left after a month of a schedule of level payments, in double.
+
+    With g = 1 + rate this is P * g^k * (g^(n-k) - 1) / (g^n - 1), computed through
+    ``log1p`` and ``expm1`` so no large terms cancel even at very high rates.
+    """
+    growth = F.log1p(rate)
+    return principal * F.exp(month * growth) * F.expm1((months - month) * growth) / F.expm1(months * growth)
+
+
 def loan_amortization_schedule(loans: DataFrame) -> DataFrame:
     """Monthly interest, principal repaid and closing balance of every loan with a positive installment.
 
-    With g = 1 + r, the balance after month k is P * g^k * (g^(n-k) - 1) / (g^n - 1),
-    computed through ``log1p`` and ``expm1`` so no large terms cancel even at
-    very high rates. Interest is the opening balance times r; principal repaid
+    Interest is the opening balance times the monthly rate; principal repaid
     is the fall in balance, which equals the level payment minus the
     interest, so repayments sum to P and the last balance is exactly 0. Each
     loan expands to its n months inside one task, in Spark's own expressions.
@@ -65,16 +73,10 @@ def loan_amortization_schedule(loans: DataFrame) -> DataFrame:
         F.col("id").alias("loan_id"),
         F.col("principal_amount").cast("double").alias("_p"),
         r.alias("_r"),
-        F.log1p(r).alias("_l"),
         (F.col("loan_duration_days") / F.lit(30)).cast("int").alias("_n"),
     ).filter(F.col("_n") >= 1)
     months = eligible.withColumn("month", F.explode(F.sequence(F.lit(1), F.col("_n"))))
-    n, k, lg = F.col("_n"), F.col("month"), F.col("_l")
-
-    def balance(m):
-        return F.col("_p") * F.exp(m * lg) * F.expm1((n - m) * lg) / F.expm1(n * lg)
-
-    opening, closing = balance(k - 1), balance(k)
+    opening, closing = (balance_after(k, F.col("_p"), F.col("_r"), F.col("_n")) for k in (F.col("month") - 1, F.col("month")))
     return months.select(
         "loan_id",
         F.col("month").cast("int"),

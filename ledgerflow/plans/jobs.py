@@ -5,6 +5,9 @@ Every job takes ``(spark, root)``, where ``root`` holds the raw Parquet tables
 returns a lazy DataFrame. Curation is part of each plan, so Spark prunes the
 columns and rows a query does not need all the way to the scan.
 
+``root`` may also be a ``Loaded`` folder, which holds the tables that a load has
+written. Queries and reports then read those instead of curating the raw ones again.
+
 Scheduled runs report for the business date on which the landed tables close
 and check the clock at the midnight that ends it; both are keyword arguments.
 """
@@ -24,16 +27,25 @@ BUSINESS_DATE = dt.date(2026, 5, 11)
 RUN_TIME = dt.datetime(2026, 5, 12, 0, 0, 0)
 
 
+class Loaded(str):
+    """Path of a folder of curated tables written by a load."""
+
+
 def raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
 def curated(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
-    """One curated table computed from the raw tables under ``root``.
+    """One curated table, computed from the raw tables under ``root`` or read from a ``Loaded`` folder.
 
     With ``columns``, only those are returned and carried through the
     de-duplication, so the scan leaves the others out.
     """
+    if isinstance(root, Loaded):
+        from ledgerflow.plans.load import read_loaded
+
+        table = read_loaded(spark, root)[name]
+        return table.select(*columns) if columns else table
     if name == "customers":
         return curate.curate_customers(raw(spark, root, "customers"), columns)
     if name == "accounts":
@@ -94,7 +106,7 @@ def dedup_rows_job(spark: SparkSession, root: str) -> DataFrame:
 # --- reports ------------------------------------------------------------------
 
 def account_transaction_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    accounts = curated(spark, root, "accounts", "id", "account_number", "customer_id")
+    accounts = curated(spark, root, "accounts", *ACCOUNT_KEYS)
     activity = curated(spark, root, "transactions", "account_id", "amount", "transaction_type", "transaction_date")
     return reports.account_transaction_summary(accounts, activity)
 
@@ -131,25 +143,30 @@ def loan_status_share_job(spark: SparkSession, root: str) -> DataFrame:
 
 # --- joins and named queries ----------------------------------------------------
 
+# What joins take from each parent, so that scans leave the other columns out.
+OWNER_COLUMNS = ("id", "name", "email")
+ACCOUNT_KEYS = ("id", "account_number", "customer_id")
+
+
 def accounts_with_customer_job(spark: SparkSession, root: str) -> DataFrame:
-    return queries.accounts_with_customer(curated(spark, root, "accounts"), curated(spark, root, "customers"))
+    return queries.accounts_with_customer(curated(spark, root, "accounts"), curated(spark, root, "customers", *OWNER_COLUMNS))
 
 
 def loans_with_customer_job(spark: SparkSession, root: str) -> DataFrame:
-    return queries.loans_with_customer(curated(spark, root, "loans"), curated(spark, root, "customers"))
+    return queries.loans_with_customer(curated(spark, root, "loans"), curated(spark, root, "customers", *OWNER_COLUMNS))
 
 
 def transactions_with_account_job(spark: SparkSession, root: str) -> DataFrame:
-    return queries.transactions_with_account(curated(spark, root, "transactions"), curated(spark, root, "accounts"))
+    return queries.transactions_with_account(curated(spark, root, "transactions"), curated(spark, root, "accounts", *ACCOUNT_KEYS))
 
 
 def transactions_with_customer_job(spark: SparkSession, root: str) -> DataFrame:
-    t = curated_tables(spark, root)
+    t = curated_tables(spark, root, accounts=ACCOUNT_KEYS, customers=("id", "name"))
     return queries.transactions_with_customer(t["transactions"], t["accounts"], t["customers"])
 
 
 def recent_transactions_job(spark: SparkSession, root: str) -> DataFrame:
-    return queries.recent_transactions(curated(spark, root, "transactions"), curated(spark, root, "accounts"))
+    return queries.recent_transactions(curated(spark, root, "transactions"), curated(spark, root, "accounts", *ACCOUNT_KEYS))
 
 
 def list_customers_job(spark: SparkSession, root: str, status=None, search=None, page=None, limit=None) -> DataFrame:
@@ -160,12 +177,12 @@ def list_accounts_job(
     spark: SparkSession, root: str, customer_id=None, status=None, account_type=None, page=None, limit=None
 ) -> DataFrame:
     return queries.list_accounts(
-        curated(spark, root, "accounts"), curated(spark, root, "customers"), customer_id, status, account_type, page, limit
+        curated(spark, root, "accounts"), curated(spark, root, "customers", *OWNER_COLUMNS), customer_id, status, account_type, page, limit
     )
 
 
 def list_transactions_job(spark: SparkSession, root: str, **filters) -> DataFrame:
-    return queries.list_transactions(curated(spark, root, "transactions"), curated(spark, root, "accounts"), **filters)
+    return queries.list_transactions(curated(spark, root, "transactions"), curated(spark, root, "accounts", *ACCOUNT_KEYS), **filters)
 
 
 def page_totals_job(spark: SparkSession, root: str, **filters) -> DataFrame:
@@ -176,31 +193,33 @@ def list_loans_job(
     spark: SparkSession, root: str, customer_id=None, status=None, loan_type=None, page=None, limit=None
 ) -> DataFrame:
     return queries.list_loans(
-        curated(spark, root, "loans"), curated(spark, root, "customers"), customer_id, status, loan_type, page, limit
+        curated(spark, root, "loans"), curated(spark, root, "customers", *OWNER_COLUMNS), customer_id, status, loan_type, page, limit
     )
 
 
 def _requested_ids(spark: SparkSession, root: str, raw_table: str, ids) -> DataFrame | list:
-    """Requested keys: the given ones, or by default every id landed in the raw table."""
+    """Requested keys: the given ones, or by default every id landed in the raw table, or loaded."""
     if ids is not None:
         return ids
+    if isinstance(root, Loaded):
+        return curated(spark, root, "transactions" if raw_table == "account_txns" else raw_table, "id")
     return raw(spark, root, raw_table).select("id")
 
 
 def account_detail_job(spark: SparkSession, root: str, ids=None) -> DataFrame:
     return queries.account_detail(
-        curated(spark, root, "accounts"), curated(spark, root, "customers"), _requested_ids(spark, root, "accounts", ids)
+        curated(spark, root, "accounts"), curated(spark, root, "customers", *OWNER_COLUMNS), _requested_ids(spark, root, "accounts", ids)
     )
 
 
 def loan_detail_job(spark: SparkSession, root: str, ids=None) -> DataFrame:
     return queries.loan_detail(
-        curated(spark, root, "loans"), curated(spark, root, "customers"), _requested_ids(spark, root, "loans", ids)
+        curated(spark, root, "loans"), curated(spark, root, "customers", *OWNER_COLUMNS), _requested_ids(spark, root, "loans", ids)
     )
 
 
 def transaction_detail_job(spark: SparkSession, root: str, ids=None) -> DataFrame:
-    t = curated_tables(spark, root)
+    t = curated_tables(spark, root, accounts=ACCOUNT_KEYS, customers=("id", "name"))
     return queries.transaction_detail(
         t["transactions"], t["accounts"], t["customers"], _requested_ids(spark, root, "account_txns", ids)
     )
@@ -450,7 +469,7 @@ def loan_default_model_job(spark: SparkSession, root: str, seed: int = 7) -> Dat
 def transaction_anomaly_flags_job(spark: SparkSession, root: str) -> DataFrame:
     from ledgerflow.plans import analytics
 
-    return analytics.transaction_anomaly_flags(curated(spark, root, "transactions"), curated(spark, root, "accounts"))
+    return analytics.transaction_anomaly_flags(curated(spark, root, "transactions"), curated(spark, root, "accounts", "id"))
 
 
 def synthesize_tables_job(spark: SparkSession, root: str, out: str | None = None, seed: int = 42) -> DataFrame:
@@ -517,3 +536,63 @@ def defect_accounting_job(spark: SparkSession, root: str, as_of=BUSINESS_DATE) -
     from ledgerflow.plans import defects
 
     return defects.defect_accounting(_raw_tables(spark, root), as_of)
+
+
+# --- jobs over loads and their history ------------------------------------------------
+
+def month_end_restatement_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: transactions as known when it closed, and as known now."""
+    from ledgerflow.plans import restatement
+
+    return restatement.month_end_restatement(raw(spark, root, "account_txns"))
+
+
+def merge_duplicate_customers_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge customers that share an email and move their accounts and loans to the record that stays."""
+    from ledgerflow.plans import merging
+    from ledgerflow.session import shared_scratch
+
+    children = {name: curated(spark, root, name) for name in merging.CHILDREN}
+    target = out or shared_scratch(spark, "merged")
+    return merging.merge_duplicate_customers(spark, raw(spark, root, "customers"), children, target)
+
+
+def loan_arrears_job(spark: SparkSession, root: str, as_of=BUSINESS_DATE) -> DataFrame:
+    """Active loans against their repayment schedule on a day."""
+    from ledgerflow.plans import arrears
+
+    return arrears.loan_arrears(curated(spark, root, "loans"), as_of)
+
+
+def account_statements_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Monthly statements of all accounts from loaded tables; a raw ``root`` is loaded first."""
+    from ledgerflow.plans import load
+    from ledgerflow.session import shared_scratch
+
+    if not isinstance(root, Loaded):
+        target = out or shared_scratch(spark, "curated")
+        load.load_all(spark, _raw_tables(spark, root), target)
+        root = Loaded(target)
+    accounts = curated(spark, root, "accounts", *ACCOUNT_KEYS)
+    activity = curated(spark, root, "transactions", "account_id", "amount", "transaction_type", "transaction_date")
+    return reports.account_statements(accounts, activity)
+
+
+def compare_validation_runs_job(spark: SparkSession, root: str, out: str | None = None, as_of=RUN_TIME) -> DataFrame:
+    """Rule results before and after quarantining the rows that the declared schema rejects."""
+    from ledgerflow.plans import load
+    from ledgerflow.session import shared_scratch
+
+    target = out or shared_scratch(spark, "compared")
+    return load.compare_validation_runs(spark, curated_snapshot(spark, root), raw(spark, root, "dq_rules"), target, as_of)
+
+
+def transaction_pages_job(spark: SparkSession, root: str, limit: int = 25, out: str | None = None) -> DataFrame:
+    """The whole transaction list written as numbered pages."""
+    from ledgerflow.plans import pages
+    from ledgerflow.session import shared_scratch
+
+    target = f"{out or shared_scratch(spark, 'pages')}/transactions"
+    accounts = curated(spark, root, "accounts", *ACCOUNT_KEYS)
+    pages.write_transaction_pages(curated(spark, root, "transactions"), accounts, target, limit)
+    return spark.read.parquet(target)

@@ -13,8 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.contracts import LOAD_ORDER
+from ledgerflow.contracts import LOAD_ORDER, RAW_SCHEMAS
 from ledgerflow.plans import curate, integrity, quality, reports
+from ledgerflow.sources.quoted_csv import read_quoted_csv
 from ledgerflow.sources.tables import write_table
 
 CURATED_SOURCES = {"customers": "customers", "accounts": "accounts", "transactions": "account_txns", "loans": "loans"}
@@ -70,6 +71,24 @@ def load_all(spark: SparkSession, raw: dict[str, DataFrame], out: str) -> DataFr
     return spark.createDataFrame(counts, "table STRING, rows_read BIGINT, rows_written BIGINT")
 
 
+def load_csv(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """``load_all`` from CSV: one headered file, or folder of files, per raw table, named for it.
+
+    A table is found at ``<folder>/<table>.csv`` and read with its declared types.
+    """
+    raw = {t: read_quoted_csv(spark, f"{folder.rstrip('/')}/{t}.csv", RAW_SCHEMAS[t]) for t in CURATED_SOURCES.values()}
+    return load_all(spark, raw, out)
+
+
+def read_loaded_rows(spark: SparkSession, out: str) -> DataFrame:
+    """Every row of the four loaded tables in one frame; columns that a table lacks are NULL."""
+    tables = [df.withColumn("table", F.lit(name)) for name, df in read_loaded(spark, out).items()]
+    rows = tables[0]
+    for table in tables[1:]:
+        rows = rows.unionByName(table, allowMissingColumns=True)
+    return rows.select("table", *[c for c in rows.columns if c != "table"])
+
+
 def read_loaded(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     """The curated tables a load wrote under ``out``."""
     return {t: spark.read.parquet(_path(out, t)) for t in LOAD_ORDER}
@@ -187,3 +206,30 @@ def validation_history(
     )
     stored = spark.read.schema(results.schema).parquet(history).filter(F.col("run_name") == run_name)
     return stored.select("run_name", "run_at", *quality.RESULT_COLUMNS)
+
+
+def compare_validation_runs(
+    spark: SparkSession, tables: dict[str, DataFrame], rules: DataFrame, out: str, as_of: dt.datetime,
+    names: tuple[str, str] = ("before-quarantine", "after-quarantine"),
+) -> DataFrame:
+    """Validate, quarantine what the declared schema rejects, validate the rest, and compare rule by rule.
+
+    Writes the accepted tables, the rejected rows with their reasons and both runs'
+    results under ``out``. ``change`` is fixed, broken, passing or failing. A
+    row-count rule can break when the quarantine takes too much.
+    """
+    before = validation_history(spark, tables, rules, _path(out, "history"), names[0], as_of)
+    enforce_contract(spark, tables, out, as_of)
+    after = validation_history(spark, read_loaded(spark, out), rules, _path(out, "history"), names[1], as_of)
+    rule = ["suite", "position"]
+    first = before.select(
+        *rule, "expectation_type", "column_name",
+        F.col("unexpected_count").alias("unexpected_before"), F.col("success").alias("success_before"),
+    )
+    second = after.select(*rule, F.col("unexpected_count").alias("unexpected_after"), F.col("success").alias("success_after"))
+    was, now = F.col("success_before"), F.col("success_after")
+    change = F.when(was & now, "passing").when(was, "broken").when(now, "fixed").otherwise("failing")
+    return first.join(second, rule).select(
+        *rule, "expectation_type", "column_name", "unexpected_before", "unexpected_after",
+        "success_before", "success_after", change.alias("change"),
+    )

@@ -17,6 +17,11 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType,
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
 _COMMON = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+#: How the text of one record is parsed.
+RECORD_OPTIONS = {
+    "quote": '"', "escape": '"', "nullValue": "", "multiLine": "true", "mode": "PERMISSIVE",
+    "timestampNTZFormat": TIMESTAMP_TEXT, "timestampFormat": TIMESTAMP_TEXT,
+}
 
 
 def raw_text(df: DataFrame) -> DataFrame:
@@ -93,7 +98,8 @@ def read_landing_files(spark: SparkSession, folder: str, schema: str) -> tuple[D
     )
     base = folder.rstrip("/") + "/"
     base = base.split("://", 1)[-1] if "://" in base else base.removeprefix("file:")
-    full = F.col("_metadata.file_path")
+    # paths come URL-encoded, but with a plain + for itself
+    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     relative = F.substring(full, F.locate(base, full) + F.lit(len(base)), F.length(full))
     tagged = cut_lineage(df.withColumn("source_file", relative))
     rows = tagged.filter(F.col(CORRUPT).isNull()).drop(CORRUPT)
