@@ -5,9 +5,13 @@ arrivals of a Poisson process to random registers; a register keeps the shingle
 that arrives first, and a shingle stops once its next arrival is later than every
 register's. Two documents agree in a register with the Jaccard similarity of their
 sets, the measure that links are verified by. Documents that agree in a whole band
-of registers are candidates. Their groups are compared hub by hub, and verified
-links are closed into classes, until every two candidates are in one class or were
-compared.
+of registers are candidates.
+
+Most near copies descend from one text, which shares more bands with each of them
+than they do with each other. So every document is first verified against the
+best connected document that it shares a band with. Candidates that are still in
+different classes afterwards are compared by sketches of one byte a register, and
+only those whose sketches could belong to similar texts are verified.
 """
 
 from __future__ import annotations
@@ -26,8 +30,14 @@ from ledgerflow.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: 24 bands of 4 registers miss a pair of similarity 0.8 with probability 3e-6 and compare few below 0.3.
-BANDS, BAND_REGISTERS = 24, 4
+#: 32 bands of 6 registers miss a pair of similarity 0.8 with probability 6e-5 and compare few below 0.4.
+BANDS, BAND_REGISTERS = 32, 6
+#: Share of equal registers from which texts are verified; at similarity 0.8 fewer are equal once in 3,000 pairs.
+LIKELY = 0.7
+#: Members of a band group that are compared in one piece, and rows that a task holds beside them.
+PART_ROWS, TASK_ROWS = 10_000, 20_000
+#: Candidates of a text in each other class that are verified first; later rounds take eight times as many.
+FIRST_CANDIDATES = 8
 
 
 def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -71,6 +81,7 @@ def _bands(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             signature = signatures(texts, BANDS * BAND_REGISTERS)
             ends = np.arange(1, BANDS + 1) * BAND_REGISTERS
             out = frame.iloc[first : first + len(texts)][["node", "doc_id"]].copy()
+            out["sketch"] = [s.astype(np.uint8).tobytes() for s in signature]
             out["bands"] = [list(run_hashes(s, ends - BAND_REGISTERS, ends).view(np.int64)) if s.any() else [] for s in signature]
             yield out
 
@@ -98,47 +109,100 @@ def _verified(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
     return compared.filter(similarity("text_u", "text_v") >= SIMILARITY).select("u", "v")
 
 
+def _central_pairs(members: DataFrame) -> DataFrame:
+    """Each text with the best connected one among those it shares a band with: pairs (u, v).
+
+    ``members`` has a row for every text and band group, with the group's size.
+    """
+    reach = members.groupBy("node").agg(F.sum("size").alias("reach"))
+    ranked = members.join(reach, "node")
+    hubs = ranked.groupBy("band", "key").agg(F.max(F.struct("reach", "node")).alias("hub"))
+    met = ranked.join(hubs, ["band", "key"]).filter("node != hub.node").groupBy("node").agg(F.max("hub")["node"].alias("hub"))
+    return met.select(F.least("node", "hub").alias("u"), F.greatest("node", "hub").alias("v")).distinct()
+
+
+def _undecided(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Members of band groups that reach into several components.
+
+    Those outside a group's largest component ask all others whether they are similar.
+    """
+    placed = members.join(found, "node")
+    counted = placed.groupBy("band", "key", "component").agg(F.count("*").alias("n"))
+    split = counted.groupBy("band", "key").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("n"))
+    return placed.join(split.filter("n > 1").drop("n"), ["band", "key"]).withColumn("asks", F.col("component") != F.col("main"))
+
+
+def _likely_pairs(most: int):
+    """Compares sketches within groups: for each asking text, its ``most`` likeliest partners in every other component."""
+
+    def of_group(group: pd.DataFrame) -> Iterator[tuple[int, int, bool]]:
+        asks = group["asks"].to_numpy(bool)
+        node, component = group["node"].to_numpy(), group["component"].to_numpy()
+        sketches = np.frombuffer(b"".join(group["sketch"]), np.uint8).reshape(len(group), -1)
+        others = np.flatnonzero(~asks)
+        for i in np.flatnonzero(asks):
+            equal = (sketches[others] == sketches[i]).mean(axis=1)
+            fit = np.flatnonzero((equal >= LIKELY) & (component[others] != component[i]))
+            fit = fit[np.lexsort((node[others[fit]], -equal[fit], component[others[fit]]))]
+            place = np.arange(len(fit)) - np.searchsorted(component[others[fit]], component[others[fit]])
+            for j, p in zip(others[fit], place):
+                if p < most:
+                    yield min(node[i], node[j]), max(node[i], node[j]), False
+            if (place >= most).any():
+                yield node[i], node[i], True
+
+    def of_task(rows: pd.DataFrame) -> pd.DataFrame:
+        groups = rows.groupby(["band", "key", "part"], sort=False)
+        found = {pair for _, group in groups for pair in of_group(group)}
+        return pd.DataFrame(list(found), columns=["u", "v", "more"])
+
+    return of_task
+
+
+def _candidates(undecided: DataFrame, sketches: DataFrame, most: int) -> DataFrame:
+    """Likely pairs (u, v) of the undecided groups; a row with ``more`` tells that a text has further ones.
+
+    Groups are cut into parts of bounded size, and asking texts visit every part of their group.
+    """
+    parts = F.ceil(F.col("size") / PART_ROWS).cast("int")
+    rows = undecided.join(sketches, "node").withColumn("parts", parts)
+    held = rows.withColumns({"part": F.pmod(F.xxhash64("node"), "parts").cast("int"), "asks": F.lit(False)})
+    asking = rows.filter("asks").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    both = held.unionByName(asking)
+    tasks = max(2 * undecided.sparkSession.sparkContext.defaultParallelism, undecided.count() // TASK_ROWS)
+    task = F.pmod(F.xxhash64("band", "key", "part"), F.lit(tasks)).alias("task")
+    return both.select(task, "band", "key", "part", "node", "component", "sketch", "asks").groupBy("task").applyInPandas(
+        _likely_pairs(most), "u bigint, v bigint, more boolean"
+    )
+
+
 def _components(signed: DataFrame, rows: DataFrame) -> DataFrame:
-    """Every node with its component under all verified links between members of a band group.
-
-    In each round some members of every group become hubs, those with most links
-    first, and are compared with all members of other components. Hubs then leave
-    the group, and a group whose members are in one component is done. So a text
-    that many others resemble soon joins them all, and no candidate link is left
-    undecided. The number of hubs grows fourfold a round; a group is compared pair
-    by pair only as far as its members don't join.
+    """Every node with its component under all verified links between likely candidates.
+
+    After the first round, most of a large family of copies is one component. The
+    texts left over are compared with all other components of their groups, the
+    likeliest partners first, until no likely pair between components is undecided.
     """
-    members = signed.select("node", F.posexplode("bands").alias("band", "key"))
-    shared = members.groupBy("band", "key").agg(F.count("*").alias("n")).filter("n > 1").select("band", "key")
-    left = cut_lineage(members.join(shared, ["band", "key"]))
-    placed = left.withColumns({"component": F.col("node"), "links": F.lit(0).cast("bigint")})
-    found, links, compared, spread = signed.select("node", F.col("node").alias("component")), None, None, 1
-    while not left.isEmpty():
-        part = F.struct(F.pmod(F.xxhash64("component", F.lit(spread)), F.lit(spread)), F.pmod(F.xxhash64("node"), F.lit(spread)))
-        hubs = cut_lineage(
-            placed.groupBy("band", "key", part.alias("part"))
-            .agg(F.max(F.struct("links", "node", "component")).alias("hub")).select("band", "key", "hub")
-        )
-        pairs = (
-            placed.join(hubs, ["band", "key"]).filter("component != hub.component")
-            .select(F.least("node", "hub.node").alias("u"), F.greatest("node", "hub.node").alias("v")).distinct()
-        )
-        pairs = cut_lineage(pairs if compared is None else pairs.join(compared, ["u", "v"], "left_anti"))
-        compared = pairs if compared is None else compared.union(pairs)
-        wanted = pairs.select(F.col("u").alias("node")).union(pairs.select("v")).distinct()
+    bands = signed.select("node", F.posexplode("bands").alias("band", "key"))
+    sizes = bands.groupBy("band", "key").agg(F.count("*").alias("size")).filter("size > 1")
+    members, sketches = cut_lineage(bands.join(sizes, ["band", "key"])), signed.select("node", "sketch")
+    nodes = members.select("node").distinct()
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
         bodies = rows.select("node", "text").join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
-        new = cut_lineage(_verified(pairs, bodies))
-        links = new if links is None else links.union(new)
-        found = cut_lineage(connected_components(signed.select("node"), links, "node"))
-        degree = links.select(F.explode(F.array("u", "v")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
-        placed = (
-            left.join(hubs.select("band", "key", F.col("hub.node").alias("node")), ["band", "key", "node"], "left_anti")
-            .join(found, "node").join(degree, "node", "left").withColumn("links", F.coalesce("links", F.lit(0)))
-        )
-        undecided = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        placed = cut_lineage(placed.join(undecided.select("band", "key"), ["band", "key"], "left_semi"))
-        left, spread = placed.select("band", "key", "node"), spread * 2
-    return found
+        return cut_lineage(_verified(pairs, bodies))
+
+    compared = cut_lineage(_central_pairs(members))
+    links, most, more = verified(compared), FIRST_CANDIDATES, True
+    found = cut_lineage(connected_components(nodes, links, "node"))
+    while more and not (undecided := cut_lineage(_undecided(members, found))).isEmpty():
+        likely = cut_lineage(_candidates(undecided, sketches, most))
+        more, most = not likely.filter("more").isEmpty(), most * 8
+        pairs = cut_lineage(likely.filter("NOT more").select("u", "v").distinct().join(compared, ["u", "v"], "left_anti"))
+        compared, links = compared.union(pairs), links.union(verified(pairs))
+        found = cut_lineage(connected_components(nodes, links, "node"))
+    return signed.select("node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
 def classes(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -153,8 +217,9 @@ def classes(docs: DataFrame, text: str = "text") -> DataFrame:
     ship_package(spark)
     rows = docs.select(_node(text).alias("node"), F.col("doc_id").cast("bigint"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     signed = cut_lineage(
-        rows.mapInPandas(_bands, "node bigint, doc_id bigint, bands array<bigint>")
-        .groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
+        rows.mapInPandas(_bands, "node bigint, doc_id bigint, sketch binary, bands array<bigint>")
+        .groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first(F.struct("sketch", "bands")).alias("signature"))
+        .select("node", "doc_id", "signature.*")
     )
     found = _components(signed, rows).join(signed.select("node", "doc_id"), "node")
     firsts = found.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("first"))
