@@ -30,10 +30,11 @@ from ledgerflow.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: 32 bands of 6 registers miss a pair of similarity 0.8 with probability 6e-5 and compare few below 0.4.
-BANDS, BAND_REGISTERS = 32, 6
-#: Share of equal registers from which texts are verified; at similarity 0.8 fewer are equal once in 3,000 pairs.
-LIKELY = 0.7
+#: 32 bands of 8 registers miss one pair in 400 at similarity 0.8, and fewer above; they compare few below 0.5.
+BANDS, BAND_REGISTERS = 32, 8
+#: Share of equal registers from which leftover texts are verified. The estimate is off by 0.025 on average, so it
+#: keeps 98 in 100 pairs at similarity 0.8, and more above. First links don't depend on it.
+LIKELY = 0.75
 #: Members of a band group that are compared in one piece, and rows that a task holds beside them.
 PART_ROWS, TASK_ROWS = 10_000, 20_000
 #: Candidates of a text in each other class that are verified first; later rounds take eight times as many.
@@ -81,8 +82,9 @@ def _bands(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             signature = signatures(texts, BANDS * BAND_REGISTERS)
             ends = np.arange(1, BANDS + 1) * BAND_REGISTERS
             out = frame.iloc[first : first + len(texts)][["node", "doc_id"]].copy()
-            out["sketch"] = [s.astype(np.uint8).tobytes() for s in signature]
-            out["bands"] = [list(run_hashes(s, ends - BAND_REGISTERS, ends).view(np.int64)) if s.any() else [] for s in signature]
+            keys = [run_hashes(s, ends - BAND_REGISTERS, ends) for s in signature]
+            out["sketch"] = [s.astype(np.uint8).tobytes() + k.astype(np.uint32).tobytes() for s, k in zip(signature, keys)]
+            out["bands"] = [list(k.view(np.int64)) if s.any() else [] for s, k in zip(signature, keys)]
             yield out
 
 
@@ -102,23 +104,22 @@ def _node(text: str) -> Column:
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
-def _verified(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
-    """The pairs (u, v) whose texts are similar."""
+def _measured(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
+    """The pairs (u, v) with the similarity of their texts."""
     compared = pairs.join(bodies.toDF("u", "text_u"), "u").join(bodies.toDF("v", "text_v"), "v")
-    similarity = F.pandas_udf(jaccard, "double")
-    return compared.filter(similarity("text_u", "text_v") >= SIMILARITY).select("u", "v")
+    return compared.select("u", "v", F.pandas_udf(jaccard, "double")("text_u", "text_v").alias("similarity"))
 
 
 def _central_pairs(members: DataFrame) -> DataFrame:
-    """Each text with the best connected one among those it shares a band with: pairs (u, v).
+    """Each text u with the best connected v of those that it shares a band with, unless that is itself.
 
     ``members`` has a row for every text and band group, with the group's size.
     """
     reach = members.groupBy("node").agg(F.sum("size").alias("reach"))
     ranked = members.join(reach, "node")
     hubs = ranked.groupBy("band", "key").agg(F.max(F.struct("reach", "node")).alias("hub"))
-    met = ranked.join(hubs, ["band", "key"]).filter("node != hub.node").groupBy("node").agg(F.max("hub")["node"].alias("hub"))
-    return met.select(F.least("node", "hub").alias("u"), F.greatest("node", "hub").alias("v")).distinct()
+    met = ranked.join(hubs, ["band", "key"]).filter("node != hub.node")
+    return met.groupBy(F.col("node").alias("u")).agg(F.max("hub")["node"].alias("v"))
 
 
 def _undecided(members: DataFrame, found: DataFrame) -> DataFrame:
@@ -133,45 +134,55 @@ def _undecided(members: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _likely_pairs(most: int):
-    """Compares sketches within groups: for each asking text, its ``most`` likeliest partners in every other component."""
+    """Compares sketches within groups: for each asking text, its ``most`` likeliest partners in every other component.
 
-    def of_group(group: pd.DataFrame) -> Iterator[tuple[int, int, bool]]:
+    A pair is looked at in the first band that it shares. Two texts that were
+    measured against the same third one can't be similar if those similarities
+    lie too far apart, since one minus the Jaccard similarity is a distance.
+    """
+
+    def of_group(band: int, group: pd.DataFrame) -> Iterator[tuple[int, int, bool]]:
         asks = group["asks"].to_numpy(bool)
-        node, component = group["node"].to_numpy(), group["component"].to_numpy()
-        sketches = np.frombuffer(b"".join(group["sketch"]), np.uint8).reshape(len(group), -1)
+        columns = (group[c].to_numpy() for c in ("node", "component", "hub", "similarity"))
+        data = np.frombuffer(b"".join(group["sketch"]), np.uint8).reshape(len(group), -1)
+        sketch, keys = data[:, : BANDS * BAND_REGISTERS], data[:, BANDS * BAND_REGISTERS :].copy().view(np.uint32)
+        node, component, hub, similarity = columns
         others = np.flatnonzero(~asks)
         for i in np.flatnonzero(asks):
-            equal = (sketches[others] == sketches[i]).mean(axis=1)
-            fit = np.flatnonzero((equal >= LIKELY) & (component[others] != component[i]))
-            fit = fit[np.lexsort((node[others[fit]], -equal[fit], component[others[fit]]))]
-            place = np.arange(len(fit)) - np.searchsorted(component[others[fit]], component[others[fit]])
-            for j, p in zip(others[fit], place):
-                if p < most:
-                    yield min(node[i], node[j]), max(node[i], node[j]), False
+            able = others[component[others] != component[i]]
+            able = able[(hub[able] != hub[i]) | (np.abs(similarity[able] - similarity[i]) <= 1.001 - SIMILARITY)]
+            able = able[~(keys[able, :band] == keys[i, :band]).any(axis=1)]
+            equal = (sketch[able] == sketch[i]).mean(axis=1)
+            fit, equal = able[equal >= LIKELY], equal[equal >= LIKELY]
+            order = np.lexsort((node[fit], -equal, component[fit]))
+            fit = fit[order]
+            place = np.arange(len(fit)) - np.searchsorted(component[fit], component[fit])
+            for j in fit[place < most]:
+                yield min(node[i], node[j]), max(node[i], node[j]), False
             if (place >= most).any():
                 yield node[i], node[i], True
 
     def of_task(rows: pd.DataFrame) -> pd.DataFrame:
         groups = rows.groupby(["band", "key", "part"], sort=False)
-        found = {pair for _, group in groups for pair in of_group(group)}
+        found = {pair for (band, _, _), group in groups for pair in of_group(band, group)}
         return pd.DataFrame(list(found), columns=["u", "v", "more"])
 
     return of_task
 
 
-def _candidates(undecided: DataFrame, sketches: DataFrame, most: int) -> DataFrame:
+def _candidates(undecided: DataFrame, known: DataFrame, most: int) -> DataFrame:
     """Likely pairs (u, v) of the undecided groups; a row with ``more`` tells that a text has further ones.
 
     Groups are cut into parts of bounded size, and asking texts visit every part of their group.
     """
     parts = F.ceil(F.col("size") / PART_ROWS).cast("int")
-    rows = undecided.join(sketches, "node").withColumn("parts", parts)
+    rows = undecided.join(known, "node").withColumn("parts", parts)
     held = rows.withColumns({"part": F.pmod(F.xxhash64("node"), "parts").cast("int"), "asks": F.lit(False)})
     asking = rows.filter("asks").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     both = held.unionByName(asking)
     tasks = max(2 * undecided.sparkSession.sparkContext.defaultParallelism, undecided.count() // TASK_ROWS)
     task = F.pmod(F.xxhash64("band", "key", "part"), F.lit(tasks)).alias("task")
-    return both.select(task, "band", "key", "part", "node", "component", "sketch", "asks").groupBy("task").applyInPandas(
+    return both.select(task, "band", "key", "part", "node", "component", "hub", "similarity", "sketch", "asks").groupBy("task").applyInPandas(
         _likely_pairs(most), "u bigint, v bigint, more boolean"
     )
 
@@ -185,22 +196,27 @@ def _components(signed: DataFrame, rows: DataFrame) -> DataFrame:
     """
     bands = signed.select("node", F.posexplode("bands").alias("band", "key"))
     sizes = bands.groupBy("band", "key").agg(F.count("*").alias("size")).filter("size > 1")
-    members, sketches = cut_lineage(bands.join(sizes, ["band", "key"])), signed.select("node", "sketch")
+    members = cut_lineage(bands.join(sizes, ["band", "key"]))
     nodes = members.select("node").distinct()
 
-    def verified(pairs: DataFrame) -> DataFrame:
+    def measured(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
         bodies = rows.select("node", "text").join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
-        return cut_lineage(_verified(pairs, bodies))
-
-    compared = cut_lineage(_central_pairs(members))
-    links, most, more = verified(compared), FIRST_CANDIDATES, True
+        return cut_lineage(_measured(pairs, bodies))
+
+    central = measured(cut_lineage(_central_pairs(members)))
+    hubs = central.select(F.col("u").alias("node"), F.col("v").alias("hub"), "similarity")
+    own = {"hub": F.coalesce("hub", "node"), "similarity": F.coalesce("similarity", F.lit(1.0))}
+    known = signed.select("node", "sketch").join(nodes, "node", "left_semi").join(hubs, "node", "left").withColumns(own)
+    similar = F.col("similarity") >= SIMILARITY
+    compared = central.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
+    links, most, more = central.filter(similar).select("u", "v"), FIRST_CANDIDATES, True
     found = cut_lineage(connected_components(nodes, links, "node"))
     while more and not (undecided := cut_lineage(_undecided(members, found))).isEmpty():
-        likely = cut_lineage(_candidates(undecided, sketches, most))
+        likely = cut_lineage(_candidates(undecided, known, most))
         more, most = not likely.filter("more").isEmpty(), most * 8
         pairs = cut_lineage(likely.filter("NOT more").select("u", "v").distinct().join(compared, ["u", "v"], "left_anti"))
-        compared, links = compared.union(pairs), links.union(verified(pairs))
+        compared, links = compared.union(pairs), links.union(measured(pairs).filter(similar).select("u", "v"))
         found = cut_lineage(connected_components(nodes, links, "node"))
     return signed.select("node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
 

@@ -70,3 +70,18 @@ def test_registers_ignore_repetition():
 
 def test_job_keeps_every_row(spark, odd):
     assert near_duplicates_job(spark, odd).count() == spark.read.parquet(f"{odd}/documents.parquet").count()
+
+
+def test_recall_of_similar_pairs_in_the_documents_table(spark, sf001):
+    """Every class is linked by similar texts, and nearly all similar pairs share a class."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
+    sets, holders = {r.doc_id: shingle_set(r.text) for r in docs}, {}
+    for doc_id, own in sets.items():
+        for shingle in own:
+            holders.setdefault(shingle, []).append(doc_id)
+    near = {(a, b) for ids in holders.values() for a in ids for b in ids if a < b}
+    similar = {(a, b) for a, b in near if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    found = {r.doc_id: r.class_id for r in near_duplicates_job(spark, sf001).collect()}
+    assert similar and sum(found[a] == found[b] for a, b in similar) >= 0.99 * len(similar)
+    linked = {i for pair in similar for i in pair} | {r.doc_id for r in docs if not sets[r.doc_id]}
+    assert all(found[i] == i for i in found if i not in linked)
