@@ -11,10 +11,10 @@ from ledgerflow.session import cut_lineage
 BROADCAST_ROWS = 50_000
 
 
-def settled(df: DataFrame) -> DataFrame:
-    """A narrow table computed once, broadcast in joins if it has at most ``BROADCAST_ROWS`` rows.
+def settled(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """A narrow table computed once, broadcast in joins if it has at most ``most`` rows.
 
     Larger tables join by shuffle, where adaptive execution splits skewed partitions.
     """
     done = cut_lineage(df)
-    return F.broadcast(done) if done.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else done
+    return F.broadcast(done) if done.limit(most + 1).count() <= most else done

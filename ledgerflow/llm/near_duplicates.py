@@ -24,8 +24,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.hashing import joined, mix, run_hashes, slices, word_hashes
+from ledgerflow.llm.joins import settled
 from ledgerflow.operators.graph import connected_components
-from ledgerflow.session import cut_lineage, ship_package
+from ledgerflow.session import cut_lineage, shared_scratch, ship_package
 from ledgerflow.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -37,6 +38,8 @@ BANDS, BAND_REGISTERS = 32, 8
 LIKELY = 0.75
 #: Members of a band group that are compared in one piece, and rows that a task holds beside them.
 PART_ROWS, TASK_ROWS = 10_000, 20_000
+#: Rows of one or two ids, up to 16 MB, that are sent to every executor.
+PAIR_ROWS = 1_000_000
 #: Candidates of a text in each other class that are verified first; later rounds take eight times as many.
 FIRST_CANDIDATES = 8
 
@@ -105,9 +108,13 @@ def _node(text: str) -> Column:
 
 
 def _measured(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
-    """The pairs (u, v) with the similarity of their texts."""
-    compared = pairs.join(bodies.toDF("u", "text_u"), "u").join(bodies.toDF("v", "text_v"), "v")
-    return compared.select("u", "v", F.pandas_udf(jaccard, "double")("text_u", "text_v").alias("similarity"))
+    """The pairs (u, v) with the similarity of their texts.
+
+    Both texts of a pair meet by the pair itself, so one text with very many partners is spread over all tasks.
+    """
+    left = pairs.join(bodies.toDF("u", "text_u"), "u")
+    both = left.join(pairs.join(bodies.toDF("v", "text_v"), "v"), ["u", "v"])
+    return cut_lineage(both.select("u", "v", F.pandas_udf(jaccard, "double")("text_u", "text_v").alias("similarity")))
 
 
 def _central_pairs(members: DataFrame) -> DataFrame:
@@ -199,12 +206,12 @@ def _components(signed: DataFrame, rows: DataFrame) -> DataFrame:
     members = cut_lineage(bands.join(sizes, ["band", "key"]))
     nodes = members.select("node").distinct()
 
-    def measured(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
-        bodies = rows.select("node", "text").join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
-        return cut_lineage(_measured(pairs, bodies))
-
-    central = measured(cut_lineage(_central_pairs(members)))
+    # texts that share a band with another are few; later rounds read only them
+    path = f"{shared_scratch(signed.sparkSession, 'candidate-texts')}/texts"
+    held = rows.select("node", "text").join(settled(nodes, PAIR_ROWS), "node", "left_semi")
+    held.groupBy("node").agg(F.first("text").alias("text")).write.parquet(path)
+    bodies = signed.sparkSession.read.schema("node bigint, text string").parquet(path)
+    central = _measured(settled(_central_pairs(members), PAIR_ROWS), bodies)
     hubs = central.select(F.col("u").alias("node"), F.col("v").alias("hub"), "similarity")
     own = {"hub": F.coalesce("hub", "node"), "similarity": F.coalesce("similarity", F.lit(1.0))}
     known = signed.select("node", "sketch").join(nodes, "node", "left_semi").join(hubs, "node", "left").withColumns(own)
@@ -215,8 +222,8 @@ def _components(signed: DataFrame, rows: DataFrame) -> DataFrame:
     while more and not (undecided := cut_lineage(_undecided(members, found))).isEmpty():
         likely = cut_lineage(_candidates(undecided, known, most))
         more, most = not likely.filter("more").isEmpty(), most * 8
-        pairs = cut_lineage(likely.filter("NOT more").select("u", "v").distinct().join(compared, ["u", "v"], "left_anti"))
-        compared, links = compared.union(pairs), links.union(measured(pairs).filter(similar).select("u", "v"))
+        pairs = settled(likely.filter("NOT more").select("u", "v").distinct().join(compared, ["u", "v"], "left_anti"), PAIR_ROWS)
+        compared, links = compared.union(pairs), links.union(_measured(pairs, bodies).filter(similar).select("u", "v"))
         found = cut_lineage(connected_components(nodes, links, "node"))
     return signed.select("node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
