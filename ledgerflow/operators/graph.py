@@ -41,10 +41,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(hubs).filter(F.col("u") != F.col("v")).distinct()
 
 
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    if a.count() != b.count():
-        return False
-    return a.join(b, ["u", "v"], "left_anti").isEmpty()
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Count and combined hash of distinct edges, which tell whether a round changed any."""
+    hashed = F.xxhash64("u", "v")
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(hashed), F.bit_xor(F.xxhash64(hashed))).first())
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id") -> DataFrame:
@@ -59,11 +59,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id") -
         .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
         .distinct()
     )
-    while True:
-        nxt = cut_lineage(_small_star(_large_star(current)))
-        if _same_edges(nxt, current):
-            break
-        current = nxt
+    before, now = None, _fingerprint(current)
+    while now != before:
+        current = cut_lineage(_small_star(_large_star(current)))
+        before, now = now, _fingerprint(current)
     labels = (
         _undirected(current)
         .groupBy("u")
