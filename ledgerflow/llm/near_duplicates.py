@@ -41,7 +41,7 @@ PART_ROWS, TASK_ROWS = 10_000, 20_000
 #: Rows of one or two ids, up to 16 MB, that are sent to every executor.
 PAIR_ROWS = 1_000_000
 #: Candidates of a text in each other class that are verified first; later rounds take eight times as many.
-FIRST_CANDIDATES = 8
+FIRST_CANDIDATES = 64
 
 
 def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -219,12 +219,16 @@ def _components(signed: DataFrame, rows: DataFrame) -> DataFrame:
     compared = central.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
     links, most, more = central.filter(similar).select("u", "v"), FIRST_CANDIDATES, True
     found = cut_lineage(connected_components(nodes, links, "node"))
-    while more and not (undecided := cut_lineage(_undecided(members, found))).isEmpty():
+    undecided = cut_lineage(_undecided(members, found))
+    while more and not undecided.isEmpty():
         likely = cut_lineage(_candidates(undecided, known, most))
         more, most = not likely.filter("more").isEmpty(), most * 8
         pairs = settled(likely.filter("NOT more").select("u", "v").distinct().join(compared, ["u", "v"], "left_anti"), PAIR_ROWS)
-        compared, links = compared.union(pairs), links.union(_measured(pairs, bodies).filter(similar).select("u", "v"))
-        found = cut_lineage(connected_components(nodes, links, "node"))
+        compared, new = compared.union(pairs), _measured(pairs, bodies).filter(similar).select("u", "v")
+        if not new.isEmpty():
+            links = links.union(new)
+            found = cut_lineage(connected_components(nodes, links, "node"))
+            undecided = cut_lineage(_undecided(members, found))
     return signed.select("node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
