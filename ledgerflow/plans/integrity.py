@@ -140,9 +140,9 @@ def apply_defaults(df: DataFrame, table: str, as_of=None) -> DataFrame:
 def integrity_report(tables: dict[str, DataFrame], as_of=None) -> DataFrame:
     """Every declared constraint with its count of violating rows (64 rows).
 
-    Per table, the NOT NULL, CHECK and width counts and the first unique
-    column's repeats come from one grouped pass; further unique columns and
-    foreign keys add one grouping or anti-join each.
+    Per table, the NOT NULL, CHECK and width counts come from one ungrouped
+    aggregate. Each unique column adds a pass that shuffles only that column and a
+    count, and each foreign key an anti-join.
     """
     when = _as_of(as_of)
     parts = []
@@ -151,24 +151,14 @@ def integrity_report(tables: dict[str, DataFrame], as_of=None) -> DataFrame:
         named = [(f"not_null:{c}", F.col(c).isNull()) for c in REQUIRED_COLUMNS[table]]
         named += [(f"check:{c.name}", ~F.coalesce(c.predicate(when), F.lit(True))) for c in CHECKS if c.table == table]
         named += [(f"width:{c}", F.length(c) > w) for c, w in TEXT_WIDTHS[table].items()]
-        first, *rest = UNIQUE_COLUMNS[table]
-        grouped = df.groupBy(first).agg(
-            F.count(F.lit(1)).alias("_g"), *[F.count_if(p).alias(f"_c{i}") for i, (_, p) in enumerate(named)]
-        )
-        repeated = F.when(F.col(first).isNotNull() & (F.col("_g") > 1), F.col("_g")).otherwise(F.lit(0))
-        counts = grouped.agg(
-            *[F.coalesce(F.sum(f"_c{i}"), F.lit(0)).alias(f"_c{i}") for i in range(len(named))],
-            F.coalesce(F.sum(repeated), F.lit(0)).alias("_first"),
-        )
+        counts = df.agg(*[F.count_if(p).cast("bigint").alias(f"_c{i}") for i, (_, p) in enumerate(named)])
         rows = [
             F.struct(F.lit(table).alias("table"), F.lit(name).alias("constraint"),
-                     F.col(f"_c{i}").cast("bigint").alias("violating_rows"))
+                     F.col(f"_c{i}").alias("violating_rows"))
             for i, (name, _) in enumerate(named)
         ]
-        rows.append(F.struct(F.lit(table).alias("table"), F.lit(f"unique:{first}").alias("constraint"),
-                             F.col("_first").cast("bigint").alias("violating_rows")))
         parts.append(counts.select(F.inline(F.array(*rows))))
-        for c in rest:
+        for c in UNIQUE_COLUMNS[table]:
             n = (
                 df.filter(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
                 .filter(F.col("_n") > 1)

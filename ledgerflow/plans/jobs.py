@@ -63,8 +63,8 @@ def curated_tables(spark: SparkSession, root: str, **columns: list[str]) -> dict
     return {n: curated(spark, root, n, *columns.get(n, ())) for n in ("customers", "accounts", "transactions", "loans")}
 
 
-def curated_snapshot(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The curated tables written once, as Parquet, to the shared checkpoint folder.
+def curated_snapshot(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
+    """The curated tables, or those named, written once, as Parquet, to the shared checkpoint folder.
 
     Jobs that read each table several times (one pass per constraint kind,
     parents for several children) then curate once and read a fixed snapshot,
@@ -72,7 +72,8 @@ def curated_snapshot(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """
     from ledgerflow.session import shared_scratch
 
-    path, tables = shared_scratch(spark, "snapshot"), curated_tables(spark, root)
+    path = shared_scratch(spark, "snapshot")
+    tables = {n: curated(spark, root, n) for n in names or ("customers", "accounts", "transactions", "loans")}
     for name, table in tables.items():
         table.write.parquet(f"{path}/{name}")
     return {name: spark.read.schema(table.schema).parquet(f"{path}/{name}") for name, table in tables.items()}
@@ -273,8 +274,8 @@ def audit_stamp_job(spark: SparkSession, root: str, as_of=RUN_TIME) -> DataFrame
 def _suite_job(spark: SparkSession, root: str, suite: str) -> DataFrame:
     from ledgerflow.plans import quality
 
-    table = curated(spark, root, quality.SUITE_TABLES[suite])
-    return quality.evaluate_suite(table, quality.load_rules(raw(spark, root, "dq_rules"), suite))
+    table = quality.SUITE_TABLES[suite]
+    return quality.evaluate_suite(curated_snapshot(spark, root, table)[table], quality.load_rules(raw(spark, root, "dq_rules"), suite))
 
 
 def suite_customers_job(spark: SparkSession, root: str) -> DataFrame:
@@ -304,7 +305,7 @@ def suite_transactions_raw_job(spark: SparkSession, root: str) -> DataFrame:
 def run_checkpoint_job(spark: SparkSession, root: str) -> DataFrame:
     from ledgerflow.plans import quality
 
-    return quality.checkpoint_summary(quality.run_suites(curated_tables(spark, root), raw(spark, root, "dq_rules")))
+    return quality.checkpoint_summary(quality.run_suites(curated_snapshot(spark, root), raw(spark, root, "dq_rules")))
 
 
 def unexpected_rows_job(spark: SparkSession, root: str) -> DataFrame:
@@ -330,7 +331,7 @@ def validation_history_job(
     from ledgerflow.session import shared_scratch
 
     target = history or shared_scratch(spark, "validation-history")
-    return load.validation_history(spark, curated_tables(spark, root), raw(spark, root, "dq_rules"), target, run_name, run_at)
+    return load.validation_history(spark, curated_snapshot(spark, root), raw(spark, root, "dq_rules"), target, run_name, run_at)
 
 
 # --- integrity ---------------------------------------------------------------------

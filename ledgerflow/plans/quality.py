@@ -153,52 +153,26 @@ def repeated_values(df: DataFrame, column: str) -> DataFrame:
 def evaluate_suite(df: DataFrame, rules: list[Rule]) -> DataFrame:
     """One result row per rule of a suite over one table.
 
-    When the suite has a uniqueness rule, the table is grouped once by that
-    column with every row-level count computed per group (map-side partial
-    aggregation keeps a hot value cheap), and a tiny second aggregation sums
-    the groups; so the table is read and shuffled once for the whole suite.
+    Row rules are counted in one ungrouped aggregate, so a task sends on a
+    single row. Each uniqueness rule adds a pass that shuffles only its column and
+    a count. A table that is costly to compute should be written first.
     """
     if not rules:
         return df.sparkSession.createDataFrame([], RESULT_SCHEMA)
-    row_aggs = []
+    row_counts = []
     for i, rule in enumerate(rules):
         m, v = missing(rule), violation(df, rule)
         if m is not None:
-            row_aggs.append((f"_m{i}", m))
+            row_counts.append(F.count_if(m).alias(f"_m{i}"))
         if v is not None:
-            row_aggs.append((f"_u{i}", v))
-    uniques = [i for i, r in enumerate(rules) if r.expectation_type == UNIQUE and is_usable(r)]
-    if uniques:
-        first = uniques[0]
-        col = rules[first].column_name
-        grouped = df.groupBy(col).agg(
-            F.count(F.lit(1)).alias("_g"), *[F.count_if(pred).alias(name) for name, pred in row_aggs]
-        )
-        repeated = F.when(F.col(col).isNotNull() & (F.col("_g") > 1), F.col("_g")).otherwise(F.lit(0))
-        counts = grouped.agg(
-            F.coalesce(F.sum("_g"), F.lit(0)).alias("_n"),
-            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name, _ in row_aggs],
-            F.coalesce(F.sum(repeated), F.lit(0)).alias(f"_u{first}"),
-        )
-        later = uniques[1:]
-    else:
-        counts = df.agg(F.count(F.lit(1)).alias("_n"), *[F.count_if(pred).alias(name) for name, pred in row_aggs])
-        later = []
-    if later:
-        # Further uniqueness rules each group by their own column; their one-row
-        # sums are stacked with the main counts and folded into one row.
-        names = [c for c in counts.columns]
-        parts = [counts.select(F.lit("main").alias("_part"), *names,
-                               *[F.lit(None).cast("bigint").alias(f"_u{i}") for i in later])]
-        for i in later:
-            dup = repeated_values(df, rules[i].column_name).agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias(f"_u{i}"))
-            parts.append(dup.select(F.lit(f"u{i}").alias("_part"), *[F.lit(None).cast("bigint").alias(n) for n in names],
-                                    *[F.col(f"_u{j}") if j == i else F.lit(None).cast("bigint").alias(f"_u{j}")
-                                      for j in later]))
-        stacked = parts[0]
-        for p in parts[1:]:
-            stacked = stacked.unionByName(p)
-        counts = stacked.agg(*[F.max(n).alias(n) for n in names + [f"_u{i}" for i in later]])
+            row_counts.append(F.count_if(v).alias(f"_u{i}"))
+    counts = df.agg(F.count(F.lit(1)).alias("_n"), *row_counts)
+    for i, rule in enumerate(rules):
+        if rule.expectation_type == UNIQUE and is_usable(rule):
+            repeats = repeated_values(df, rule.column_name).agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias(f"_u{i}"))
+            counts = counts.unionByName(repeats, allowMissingColumns=True)
+    # every count stands in one of the stacked rows and is NULL in the others
+    counts = counts.agg(*[F.max(name).alias(name) for name in counts.columns])
     results = []
     for i, rule in enumerate(rules):
         n = F.col("_n").cast("bigint")

@@ -1,12 +1,13 @@
 """Physical plans have the intended shape: pushed filters, per-group limits, top-k pages, no Python."""
 
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from ledgerflow.plans import jobs, load, queries, reports
+from ledgerflow.plans import jobs, load, quality, queries, reports
 
 
 def plan_of(df) -> str:
@@ -72,3 +73,12 @@ def test_children_are_aggregated_before_joining_parents(loaded):
     agg = plan.index("HashAggregate")
     join = max(plan.find("SortMergeJoin"), plan.find("BroadcastHashJoin"))
     assert agg > join
+
+
+def test_rule_suites_shuffle_only_unique_columns_and_counts(spark, loaded):
+    rules = quality.load_rules(jobs.raw(spark, data_root("sf0.01"), "dq_rules"), "transactions")
+    plan = quality.evaluate_suite(loaded["transactions"], rules)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    keyed = re.findall(r"Exchange\nInput \[(\d+)\][^\n]*\nArguments: hashpartitioning", plan)
+    assert keyed and set(keyed) == {"2"}
