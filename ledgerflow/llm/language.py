@@ -92,10 +92,12 @@ def mixtures(model: Model, texts: list[bytes]) -> np.ndarray:
     everything, _ = fit(np.ones((len(texts), len(model.langs))))
     rank = np.argsort(np.argsort(-everything, axis=1, kind="stable"), axis=1, kind="stable")
     best, value = fit(rank < 1)
+    better = np.ones(len(texts), bool)
     for size in range(2, len(model.langs) + 1):
         share, fitted = fit(rank < size)
         fitted -= PENALTY * (size - 1) * np.log(total)
-        better = fitted > value
+        # each text stops at its own first set that is no better, whatever texts it is read with
+        better &= fitted > value
         best[better], value[better] = share[better], fitted[better]
         if not better.any():
             break

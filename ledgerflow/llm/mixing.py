@@ -2,8 +2,8 @@
 
 Documents of a source are permuted by a hash and cut into blocks. A source draws
 whole passes over its blocks and then blocks of one more pass, in permuted
-order, until its target is met; the block that crosses the target gives only the
-documents that still fit. A splitting tree then deals the drawn blocks to output
+order, until its target is met; the block that crosses the target gives the
+documents that fill the room left best. A splitting tree then deals the drawn blocks to output
 shards: at each node the source quotas are divided between the left and the
 right half of the shards by a multivariate hypergeometric draw, so the quotas
 add up exactly and every shard is a uniform random share of the mix. All draws
@@ -29,6 +29,8 @@ MIX_SHARE, MAX_PASSES = 1.5, 2
 #: Documents per block on average; a block is the most that one task sorts or gathers.
 BLOCK_ROWS = 1024
 SHARD_WORDS = 4_000_000
+#: Random orders tried to fill the last block of a source.
+ORDERS = 32
 
 
 def _draw(docs: DataFrame, seed: int) -> Column:
@@ -144,22 +146,50 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     )
 
 
-def _fitting(crossing: DataFrame) -> DataFrame:
-    """For each block that crosses its target, the draws of the documents that fit when taken in permuted order."""
+def _fitting(crossing: DataFrame, passes: int = MAX_PASSES) -> DataFrame:
+    """For each block that crosses its target, the draws of the documents that fill its room.
 
-    def take(state: Column, doc: Column) -> Column:
+    The documents are visited in several random orders, and the order that ends
+    nearest to the target counts. Each takes the documents that fit. If this isn't
+    the last pass over the source, documents are visited again from the largest down
+    and may be taken twice. At last the smallest document passed over is taken as
+    well if that comes nearer.
+    """
+    document = "struct<size:bigint,draw:bigint>"
+    nothing = F.array().cast("array<bigint>")
+
+    def pair(doc: Column) -> Column:
+        return F.struct(doc["size"].alias("size"), doc["draw"].alias("draw"))
+
+    def take(state: Column, doc: Column, passed: Column) -> Column:
         fits = doc["size"] <= state["room"]
         return F.struct(
             F.when(fits, state["room"] - doc["size"]).otherwise(state["room"]).alias("room"),
             F.when(fits, F.array_append(state["picked"], doc["draw"])).otherwise(state["picked"]).alias("picked"),
+            F.when(fits, state["passed"]).otherwise(passed).cast(document).alias("passed"),
         )
 
-    start = F.struct(F.col("room"), F.array().cast("array<bigint>").alias("picked"))
+    def finish(state: Column) -> Column:
+        over = state["passed"]["size"] - state["room"]
+        return F.when(over < state["room"], F.struct(
+            over.alias("off"), F.array_append(state["picked"], state["passed"]["draw"]).alias("picked")
+        )).otherwise(F.struct(state["room"].alias("off"), state["picked"].alias("picked")))
+
+    def fill(turn: Column) -> Column:
+        order = F.sort_array(F.transform(
+            "docs", lambda d: F.struct(F.xxhash64(turn, d["draw"]).alias("turn"), d["size"].alias("size"), d["draw"].alias("draw"))
+        ))
+        start = F.struct(F.col("room"), nothing.alias("picked"), F.lit(None).cast(document).alias("passed"))
+        once = F.aggregate(order, start, lambda s, d: take(s, d, F.least(s["passed"], pair(d))))
+        return F.aggregate("again", once, lambda s, d: take(s, d, s["passed"]), finish)
+
+    largest_first = F.sort_array(F.filter(F.transform("docs", pair), lambda d: d["size"] > 0), asc=False)
     return (
-        crossing.groupBy("place", "block", "room", "draw").agg(F.sum("size").alias("size"))
-        .groupBy("place", "block", "room")
-        .agg(F.sort_array(F.collect_list(F.struct("draw", "size"))).alias("docs"))
-        .select("place", "block", F.aggregate("docs", start, take, lambda s: s["picked"]).alias("picked"))
+        crossing.groupBy("place", "block", "room", "pass", "draw").agg(F.sum("size").alias("size"))
+        .groupBy("place", "block", "room", "pass")
+        .agg(F.collect_list(F.struct("draw", "size")).alias("docs"))
+        .withColumn("again", F.when(F.col("pass") < passes, largest_first).otherwise(F.array().cast(f"array<{document}>")))
+        .select("place", "block", F.array_min(F.transform(F.sequence(F.lit(1), F.lit(ORDERS)), fill))["picked"].alias("picked"))
     )
 
 
@@ -189,7 +219,7 @@ def plan_mix(docs: DataFrame, text: str = "text", seed: int = 7, shard_words: in
     keyed = sizes.join(sources, sizes["source"].eqNullSafe(sources["source"])).select(
         "place", _draw(sizes, seed).alias("draw"), sizes["size"], _block(_draw(sizes, seed), F.col("blocks")).alias("block")
     )
-    crossing = units.filter(F.col("room").isNotNull()).select("place", "block", "room")
+    crossing = units.filter(F.col("room").isNotNull()).select("place", "block", "room", "pass")
     blocks = settled(
         units.join(numbered, ["place", "unit"])
         .groupBy("place", "block")
@@ -205,7 +235,7 @@ def plan_mix(docs: DataFrame, text: str = "text", seed: int = 7, shard_words: in
     placed = placed.withColumn("block", _block(F.col("draw"), F.col("blocks")))
     joined = placed.join(blocks, (F.col("place") == F.col("of_place")) & (F.col("block") == F.col("of_block")), "left")
     nowhere = F.array().cast("array<int>")
-    partly = F.when(F.array_contains("picked", F.col("draw")), F.array("part")).otherwise(nowhere)
+    partly = F.array_repeat("part", F.size(F.filter("picked", lambda d: d == F.col("draw"))))
     return (
         joined.withColumn("shards", F.concat(F.coalesce("full", nowhere), F.coalesce(partly, nowhere)))
         .withColumn("taken", F.col("size") * F.size("shards"))

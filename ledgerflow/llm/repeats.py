@@ -2,10 +2,11 @@
 
 Units are bytes or words. Equal texts are collapsed first. Each window of
 ``length`` units has an anchor, the run of ``gram`` units inside it with the
-smallest hash, so equal windows have equal anchors at the same place, and
-neighbouring windows mostly share one. Only anchors that occur twice are followed
-up: the segments around them meet in groups by anchor, where ``decide`` compares
-their windows, and the verdicts go back to every text that holds the segment.
+smallest hash, so equal windows have equal anchors, and neighbouring windows
+mostly share one. Long texts are read in overlapping pieces. Only anchors that
+occur twice are followed up: the segments around them meet in groups by anchor,
+where ``decide`` compares their windows, and the verdicts go back to every text
+that holds the segment.
 Anchors are written once to the shared checkpoint folder. Later steps take all
 columns of the distinct texts and so share one shuffle of them; equal segments are
 combined before they are compared.
@@ -14,6 +15,7 @@ combined before they are compared.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -25,8 +27,11 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.hashing import BYTE_VALUES, joined, mix, run_hashes, slices, word_bounds
 from ledgerflow.session import cut_lineage, shared_scratch, ship_package
 
-#: Bits of a position in the combined key of hash and position; a text has fewer units than that.
+#: Bits of a position in the combined key of hash and position; a piece has fewer units than that.
 PLACE = np.int64((1 << 26) - 1)
+#: Longer texts are read in pieces of about this many bytes.
+PIECE_BYTES = 4 << 20
+SPACE = re.compile(rb"[\x20\x09-\x0D]")
 #: Input bytes per comparison group on average; groups hold only the repeated part of them.
 GROUP_BYTES = 4 << 20
 RUNS = "key bigint, segment bigint, from int, to int, first_node bigint, first_at int"
@@ -53,21 +58,58 @@ class Units:
             ends, values = starts + 1, BYTE_VALUES[data[starts]]
         return values, starts, ends, np.searchsorted(begins, starts, "right") - 1
 
+    def pieces(self, data: bytes, size: int = PIECE_BYTES) -> Iterator[tuple[int, bytes]]:
+        """A text in pieces that hold each of its windows once, with the place of each piece's first unit."""
+        begin, place, most = 0, 0, size
+        while len(data) - begin > most:
+            end, starts = begin + most, np.arange(most)
+            if self.words:
+                gap = SPACE.search(data, end)
+                end = gap.start() if gap else len(data)
+                starts, _ = word_bounds(np.frombuffer(data, np.uint8, end - begin, begin))
+            windows = len(starts) - self.length + 1
+            if windows < 1:
+                most *= 2
+                continue
+            yield place, data[begin:end]
+            begin, place, most = begin + int(starts[windows]), place + windows, size
+        yield place, data[begin:]
+
+    def portions(self, texts: list[str]) -> Iterator[tuple[np.ndarray, int, list[bytes]]]:
+        """Some texts at a time, or a piece of a long one: their rows, the place of the first unit, and their bytes."""
+        for first, held in slices(texts):
+            if len(held) == 1:
+                for place, piece in self.pieces(held[0]):
+                    yield np.array([first]), place, [piece]
+            else:
+                yield first + np.arange(len(held)), 0, held
+
     def segments(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
-        """Anchor, text, first and last window start, and byte bounds in ``joined`` of every segment."""
+        """Every segment's anchor, text, first and last window start, byte bounds in ``joined``, and if its anchor recurs in it.
+
+        A segment is a run of windows with equal anchors. In repetitive text such a
+        run can be long; it is cut after as many windows as can hold one same place.
+        """
         values, starts, ends, text = self.read(texts)
         count = len(values) - self.length + 1
         if count <= 0:
-            return tuple(np.zeros(0, np.int64) for _ in range(6))
+            return tuple(np.zeros(0, np.int64) for _ in range(7))
         at = np.arange(len(values) - self.gram + 1)
         grams = run_hashes(values, at, at + self.gram).view(np.int64)
         windows = np.flatnonzero(text[:count] == text[self.length - 1 :])
         anchor = sliding_minimum((grams & ~PLACE) | at, self.length - self.gram + 1)[windows] & PLACE
-        edge = np.flatnonzero(np.diff(anchor)) + 1
-        first, last = np.append(0, edge)[: len(windows)], np.append(edge, len(windows))[: len(windows)] - 1
+        moved = np.append(True, anchor[1:] != anchor[:-1])[: len(windows)]
+        key, of = grams[anchor], text[windows]
+        change = np.append(True, (key[1:] != key[:-1]) | (of[1:] != of[:-1]))[: len(windows)]
+        since = np.arange(len(windows)) - np.maximum.accumulate(np.where(change, np.arange(len(windows)), 0))
+        first = np.flatnonzero(since % (self.length - self.gram + 1) == 0)
+        last = np.append(first[1:], len(windows))[: len(first)] - 1
+        moves = np.cumsum(moved)
         low, high = windows[first], windows[last]
         origin = np.searchsorted(text, np.arange(len(texts)))[text[low]]
-        return grams[anchor[first]], text[low], low - origin, high - origin, starts[low], ends[high + self.length - 1]
+        return (
+            key[first], text[low], low - origin, high - origin, starts[low], ends[high + self.length - 1], moves[last] > moves[first]
+        )
 
 
 def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
@@ -85,9 +127,11 @@ def _anchors(units: Units) -> Callable:
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             nodes = frame["node"].to_numpy()
-            for first, texts in slices(frame["text"].tolist()):
-                key, text, *_ = units.segments(texts)
-                yield pd.DataFrame({"key": key, "node": nodes[first + text]})
+            for rows, _, texts in units.portions(frame["text"].tolist()):
+                key, text, *_, recurs = units.segments(texts)
+                # an anchor that recurs inside its segment counts as repeated
+                twice = np.repeat(np.arange(len(key)), 1 + recurs.astype(int))
+                yield pd.DataFrame({"key": key[twice], "node": nodes[rows[text[twice]]]})
 
     return find
 
@@ -102,21 +146,21 @@ def _segments(units: Units) -> Callable:
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for first, texts in slices(frame["text"].tolist()):
-                key, text, low, high, start, end = units.segments(texts)
-                keys_of = frame["keys"].iloc[first : first + len(texts)]
+            for rows, place, texts in units.portions(frame["text"].tolist()):
+                key, text, low, _, start, end, _ = units.segments(texts)
+                keys_of = frame["keys"].iloc[rows]
                 sizes = keys_of.map(len).to_numpy()
                 wanted = np.concatenate([np.asarray(k, np.int64) for k in keys_of])
                 # a chance hit would only bring in a segment that the comparison then finds unrepeated
                 at = np.flatnonzero(np.isin(_tagged(key, text), _tagged(wanted, np.repeat(np.arange(len(texts)), sizes))))
                 data = joined(texts)[0]
-                whole, row = data.tobytes(), first + text[at]
+                whole, row = data.tobytes(), rows[text[at]]
                 yield pd.DataFrame({
                     "key": key[at],
                     "segment": run_hashes(BYTE_VALUES[data], start[at], end[at]).view(np.int64),
                     "node": frame["node"].to_numpy()[row],
                     "doc": frame["doc"].to_numpy()[row],
-                    "at": low[at],
+                    "at": place + low[at],
                     "content": [whole[s:e] for s, e in zip(start[at].tolist(), end[at].tolist())],
                 })
 

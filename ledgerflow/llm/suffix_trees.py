@@ -37,7 +37,7 @@ def deep_nodes(words: np.ndarray, suffixes: np.ndarray, depth: int) -> tuple[np.
 
 
 def first_places(group: pd.DataFrame, units: Units) -> pd.DataFrame:
-    """Repeated windows of each distinct segment, with the place where each window occurs first."""
+    """Runs of repeated windows in each distinct segment, sparing those that occur first in its first copy."""
     values, _, _, text = units.read(group["content"].tolist())
     origin = np.searchsorted(text, np.arange(len(group)))
     inside = np.flatnonzero(text[: max(0, len(values) - units.length + 1)] == text[units.length - 1 :])
@@ -49,25 +49,19 @@ def first_places(group: pd.DataFrame, units: Units) -> pd.DataFrame:
     segment, offset = text[suffixes], suffixes - origin[text[suffixes]]
     doc, home, at = (group[c].to_numpy()[segment] for c in ("doc", "node", "at"))
     order = np.lexsort((at + offset, home, doc, node))
-    leads = order[np.unique(node[order], return_index=True)[1]]
-    first_home, first_at = home[leads][node_index(node)], (at + offset)[leads][node_index(node)]
-    flags, source, shift = np.zeros(len(values), bool), np.zeros(len(values), np.int64), np.zeros(len(values), np.int64)
-    flags[suffixes], source[suffixes], shift[suffixes] = True, first_home, first_at - offset
-    change = lambda x: np.append(True, x[1:] != x[:-1])
-    starts, ends = runs_of(flags, change(source) | change(shift) | change(text))
-    of = text[starts]
+    repeated, leads = np.zeros(len(values), bool), np.zeros(len(values), bool)
+    repeated[suffixes] = True
+    leads[suffixes[order[np.unique(node[order], return_index=True)[1]]]] = True
+    starts, ends = runs_of(repeated, np.append(True, (leads[1:] != leads[:-1]) | (text[1:] != text[:-1])))
+    of, begin = text[starts], starts - origin[text[starts]]
     return pd.DataFrame({
-        "key": group["key"].to_numpy()[of], "segment": group["segment"].to_numpy()[of],
-        "from": starts - origin[of], "to": ends - origin[of],
-        "first_node": source[starts], "first_at": shift[starts] + starts - origin[of],
+        "key": group["key"].to_numpy()[of], "segment": group["segment"].to_numpy()[of], "from": begin, "to": ends - origin[of],
+        "first_node": group["node"].to_numpy()[of],
+        # no place is -1, so only the first of equal windows is spared
+        "first_at": np.where(leads[starts], group["at"].to_numpy()[of] + begin, -1),
     })
 
 
-def node_index(node: np.ndarray) -> np.ndarray:
-    """Each suffix's place in the sorted list of nodes."""
-    return np.unique(node, return_inverse=True)[1]
-
-
 def _keep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         out = []

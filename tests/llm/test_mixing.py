@@ -20,7 +20,7 @@ def targets(sizes):
         capped |= {s: 2 * sizes[s] for s in over}
 
 
-@pytest.mark.parametrize("scale", ["odd", "sf001"])
+@pytest.mark.parametrize("scale", ["odd", "tiny", "sf001"])
 def test_sources_come_near_their_targets(spark, scale, request):
     root = request.getfixturevalue(scale)
     rows = mix_documents_job(spark, root).collect()
@@ -28,7 +28,7 @@ def test_sources_come_near_their_targets(spark, scale, request):
     assert Counter(r.doc_id for r in rows) == Counter(d.doc_id for d in docs)
     source = {d.doc_id: d.source for d in docs}
     sizes, taken = defaultdict(int), defaultdict(int)
-    if scale == "sf001":
+    if scale != "odd":
         for r in rows:
             sizes[source[r.doc_id]] += r["size"]
             taken[source[r.doc_id]] += r.taken
@@ -36,8 +36,10 @@ def test_sources_come_near_their_targets(spark, scale, request):
         for r in rows:
             assert r.source_size == sizes[source[r.doc_id]]
             assert r.target == pytest.approx(want[source[r.doc_id]])
+        # sources of ten documents can't always be met as closely
+        share = 0.02 if scale == "tiny" else 0.01
         for s in sizes:
-            assert abs(taken[s] - want[s]) <= max(5, 0.01 * want[s]), (s, taken[s], want[s])
+            assert abs(taken[s] - want[s]) <= max(5, share * want[s]), (s, taken[s], want[s])
     assert all(0 <= r.taken <= 2 * r["size"] and r.taken == r["size"] * len(r.shards) for r in rows)
     again = {(r.doc_id, r["size"], r.taken) for r in mix_documents_job(spark, root).collect()}
     assert again == {(r.doc_id, r["size"], r.taken) for r in rows}

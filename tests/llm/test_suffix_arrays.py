@@ -51,3 +51,14 @@ def test_overlaps_and_odd_texts(spark):
     got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in got.collect()]
     assert sorted(got, key=str) == brute(rows)
     assert drop_repeated_bytes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_long_and_repetitive_texts(spark):
+    rng = random.Random(6)
+    passage = "".join(rng.choice("abcdef") for _ in range(250))
+    parts = [" ".join(f"{k}w{i}" for i in range(60_000)) for k in range(12)]
+    # different letters on both sides end every repeat at the passage's own bounds
+    long = "".join(f"{part}{chr(65 + k)}{passage}{chr(78 + k)}" for k, part in enumerate(parts))
+    docs = spark.createDataFrame([(1, f"#{passage}#"), (2, long), (3, "z" * 5_000_000)], "doc_id long, text string")
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans) for r in drop_repeated_bytes(docs).collect()}
+    assert got == {1: (252, 250, 1), 2: (len(long), 12 * 250, 12), 3: (5_000_000, 5_000_000, 1)}

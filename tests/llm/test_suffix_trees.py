@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+from ledgerflow.llm.repeats import PIECE_BYTES, Units
 from ledgerflow.llm.suffix_trees import drop_repeated_passages, drop_repeated_passages_job
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -43,3 +44,31 @@ def test_overlaps_runs_and_odd_texts(spark):
     assert sorted(got) == brute(rows)
     assert drop_repeated_passages(docs.limit(0)).count() == 0
     assert drop_repeated_passages(docs.union(docs)).count() == 2 * len(rows)
+
+
+def test_pieces_hold_every_window_once():
+    rng = random.Random(3)
+    text = b" ".join(b"x" * rng.choice([1, 3, 9, 400]) + str(i).encode() for i in range(900))
+    for units in (Units(words=True, length=20, gram=8), Units(words=False, length=200, gram=40)):
+        split = (lambda t: t.split()) if units.words else list
+        whole, found = split(text), []
+        for place, piece in units.pieces(text, 1000):
+            part = split(piece)
+            found += [(place + i, part[i : i + units.length]) for i in range(len(part) - units.length + 1)]
+        assert found == [(i, whole[i : i + units.length]) for i in range(len(whole) - units.length + 1)]
+
+
+def test_long_and_repetitive_texts(spark):
+    passage = " ".join(f"p{i}" for i in range(30))
+    parts = [" ".join(f"{k}w{i}" for i in range(60_000)) for k in range(12)]
+    long = f" {passage} ".join(parts)
+    docs = spark.createDataFrame([(1, f"a {passage} b"), (2, long), (3, "same " * 1_000_000)], "doc_id long, text string")
+    got = {r.doc_id: (r.n_words, r.n_removed) for r in drop_repeated_passages(docs).collect()}
+    assert len(long) > PIECE_BYTES
+    assert got == {1: (32, 0), 2: (12 * 60_000 + 11 * 30, 11 * 30), 3: (1_000_000, 1_000_000 - 1)}
+
+
+def test_repetitive_text_gives_few_segments():
+    text = b"y" * 100_000
+    *_, start, end, recurs = Units(words=False, length=200, gram=40).segments([text])
+    assert (end - start).sum() < 3 * len(text) and recurs[:-1].all()
