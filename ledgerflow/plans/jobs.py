@@ -597,3 +597,38 @@ def transaction_pages_job(spark: SparkSession, root: str, limit: int = 25, out:
     accounts = curated(spark, root, "accounts", *ACCOUNT_KEYS)
     pages.write_transaction_pages(curated(spark, root, "transactions"), accounts, target, limit)
     return spark.read.parquet(target)
+
+
+def repair_raw_tables_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Raw tables written with their plain mistakes repaired; every change that was made."""
+    from ledgerflow.plans import repair
+    from ledgerflow.session import shared_scratch
+
+    return repair.repair_raw_tables(spark, _raw_tables(spark, root), out or shared_scratch(spark, "repaired"))
+
+
+def derive_rules_job(spark: SparkSession, root: str, out: str | None = None, as_of=RUN_TIME) -> DataFrame:
+    """Rules learned from the rows that the declared schema accepts, tested on all curated rows."""
+    from ledgerflow.plans import load, rule_learning
+    from ledgerflow.session import shared_scratch
+
+    target = out or shared_scratch(spark, "learned")
+    tables = curated_snapshot(spark, root)
+    load.enforce_contract(spark, tables, f"{target}/good", as_of)
+    return rule_learning.derive_rules(spark, load.read_loaded(spark, f"{target}/good"), tables, target)
+
+
+def masked_test_copy_job(
+    spark: SparkSession, root: str, secret: str | None = None, out: str | None = None, as_of=BUSINESS_DATE
+) -> DataFrame:
+    """Raw tables copied with invented personal data; the copied customers.
+
+    Without a ``secret`` a random one is used and forgotten, so no later copy will match this one.
+    """
+    import secrets
+
+    from ledgerflow.plans import masking
+    from ledgerflow.session import shared_scratch
+
+    target = out or shared_scratch(spark, "masked")
+    return masking.mask_raw_tables(spark, _raw_tables(spark, root), secret or secrets.token_hex(32), target, as_of)
