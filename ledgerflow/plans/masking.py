@@ -31,6 +31,8 @@ ODD_EMAIL_DOMAIN = "@masked.example1"
 FULL_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 # Numbers of up to this many digits are permuted, which keeps different ones different; longer ones are hashed.
 MOST_PERMUTED_DIGITS = 30
+# Texts from this length on keep it, so that values too wide for their column stay too wide.
+LONG_TEXT = 64
 ROUNDS = 8
 
 
@@ -69,17 +71,23 @@ class Mask:
     def words(self, column: str, *lengths: int) -> Column:
         """Invented words of the given numbers of syllables, the same for texts that differ in case alone."""
 
-        def mask(text: Column) -> Column:
-            digest = self._digest(column, F.upper(text))
+        def made_of(digest: Column) -> Column:
             words, start = [], 1
             for length in lengths:
                 sounds = [F.split(F.translate(F.substring(digest, at, length), HEX, kinds), "")
                           for at, kinds in ((start, CONSONANTS), (start + 32, VOWELS))]
                 words.append(F.initcap(F.array_join(F.zip_with(*sounds, lambda first, second: F.concat(first, second)), "")))
                 start += length
-            made = F.concat_ws(" ", *words)
-            made = F.when(F.lower(made) == F.lower(text), F.concat(made, F.lit("n"))).otherwise(made)
-            return F.rpad(made, F.greatest(F.length(made), F.length(text)), "o")
+            return F.concat_ws(" ", *words)
+
+        def mask(text: Column) -> Column:
+            def other(made: Column) -> Column:
+                return (
+                    F.when(F.length(text) >= LONG_TEXT, F.rpad(made, F.length(text), "o"))
+                    .when(F.lower(made) == F.lower(text), F.concat(made, F.lit("n"))).otherwise(made)
+                )
+
+            return _given(_given(self._digest(column, F.upper(text)), made_of), other)
 
         return _inside(column, mask)
 
@@ -89,28 +97,33 @@ class Mask:
         A keyed permutation of two halves, one step of counting, and the permutation undone:
         counting moves every number, so the whole leaves none in its place.
         """
-        size = F.length(digits)
-        half = F.floor(size / 2).cast("int")
-        ends = lambda n: F.pow(F.lit(10.0), n).cast("bigint")
-        value = lambda part: F.concat(F.lit("0"), part).try_cast("bigint")
-        start = F.struct(value(F.substring(digits, F.lit(1), half)).alias("a"), value(F.substring(digits, half + 1, size)).alias("b"))
+        turns = F.array(*[F.lit(t) for t in (*range(1, ROUNDS + 1), 0, *range(-ROUNDS, 0))])
 
         def step(state: Column, turn: Column) -> Column:
-            def moved(part: str, other: str, end: Column) -> Column:
-                shift = self._number("digits", size, F.abs(turn), state[other]) % end
-                return F.pmod(state[part] + F.signum(turn).cast("bigint") * shift, end)
-
-            a, b = state["a"], state["b"]
-            counted = F.struct(a.alias("a"), F.pmod(b + 1, ends(size - half)).alias("b"))
-            left = F.struct(moved("a", "b", ends(half)).alias("a"), b.alias("b"))
-            right = F.struct(a.alias("a"), moved("b", "a", ends(size - half)).alias("b"))
-            return F.when(turn == 0, counted).when(turn % 2 == 0, left).otherwise(right)
+            def moved(part: str, other: str) -> Column:
+                shift = self._number("digits", state["size"], F.abs(turn), state[other]) % state[f"{part}_end"]
+                return F.pmod(state[part] + F.signum(turn).cast("bigint") * shift, state[f"{part}_end"])
+
+            even = turn % 2 == 0
+            a = F.when(even & (turn != 0), moved("a", "b")).otherwise(state["a"])
+            b = F.when(turn == 0, F.pmod(state["b"] + 1, state["b_end"])).when(~even, moved("b", "a")).otherwise(state["b"])
+            return F.struct(a.alias("a"), b.alias("b"), *[state[c].alias(c) for c in ("size", "a_end", "b_end")])
+
+        def replaced(text: Column) -> Column:
+            size = F.length(text)
+            half = F.floor(size / 2).cast("int")
+            end = lambda width: F.pow(F.lit(10.0), width).try_cast("bigint")
+            value = lambda part: F.concat(F.lit("0"), part).try_cast("bigint")
+            written = lambda part, width: F.lpad(part.cast("string"), width, "0")
+            start = F.struct(
+                value(F.substring(text, F.lit(1), half)).alias("a"), value(F.substring(text, half + 1, size)).alias("b"),
+                size.alias("size"), end(half).alias("a_end"), end(size - half).alias("b_end"),
+            )
+            permuted = F.aggregate(turns, start, step, lambda s: F.concat(written(s["a"], half), written(s["b"], size - half)))
+            hashed = F.translate(self._digest("long digits", text), "abcdef", "012345")
+            return F.when(size == 0, "").when(size <= MOST_PERMUTED_DIGITS, permuted).otherwise(F.rpad(hashed, size, hashed))
 
-        turns = F.array(*[F.lit(t) for t in (*range(1, ROUNDS + 1), 0, *range(-ROUNDS, 0))])
-        text = lambda part, width: F.lpad(part.cast("string"), width, "0")
-        permuted = F.aggregate(turns, start, step, lambda s: F.concat(text(s["a"], half), text(s["b"], size - half)))
-        hashed = F.translate(self._digest("long digits", digits), "abcdef", "012345")
-        return F.when(size == 0, "").when(size <= MOST_PERMUTED_DIGITS, permuted).otherwise(F.rpad(hashed, size, hashed))
+        return _given(digits, replaced)
 
     def _in_place(self, text: Column) -> Column:
         """The text with its digits replaced and all else kept."""
@@ -156,19 +169,26 @@ class Mask:
                     .when(real.isNotNull(), short).when(text.rlike(SHORT_DATE), impossible).otherwise(unreadable)
                 )
 
-            first = invented(number)
-            return F.when(first == text, invented(number + 1)).otherwise(first)
+            return _given(invented(number), lambda first: F.when(first == text, invented(number + 1)).otherwise(first))
 
         return _inside(column, mask)
 
 
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _inside(column: str, mask: Callable[[Column], Column]) -> Column:
     """Masks the text between surrounding white space. NULL and blank text stay."""
     value = F.col(column)
-    text = F.regexp_replace(value, r"(?U)^\s+|\s+\z", "")
-    lead = F.regexp_extract(value, r"(?U)^\s*", 0)
-    tail = F.substring(value, F.length(lead) + F.length(text) + 1, F.length(value))
-    return F.when(text == "", value).otherwise(F.concat(lead, mask(text), tail))
+
+    def masked(text: Column) -> Column:
+        lead = F.regexp_extract(value, r"(?U)^\s*", 0)
+        tail = F.substring(value, F.length(lead) + F.length(text) + 1, F.length(value))
+        return F.when(text == "", value).otherwise(F.concat(lead, mask(text), tail))
+
+    return _given(F.regexp_replace(value, r"(?U)^\s+|\s+\z", ""), masked)
 
 
 def mask_raw_tables(spark: SparkSession, raw: dict[str, DataFrame], secret: str, out: str, as_of: dt.date) -> DataFrame:
