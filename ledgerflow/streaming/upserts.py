@@ -1,13 +1,12 @@
 """Streaming curation of the transaction feed as an upsert change log.
 
-The feed is cleansed row by row (trim, positive amounts, default currency),
-then grouped by trimmed reference. A stateful operator keeps, per reference,
-the winning row so far (lowest id, then earliest arrival, then smallest file
-name) in Spark's state store, and emits a change only when a better row
-arrives: an ``upsert`` of the new winner and, if there was one, a ``retract``
-of the old winner. The winner rule is a minimum, so the result does not
-depend on arrival order, batch sizes or restarts; state is never expired, so
-rows arriving months late still apply.
+Each micro-batch is cleansed row by row (trim, positive amounts, default
+currency) and reduced to its best row per trimmed reference (lowest id, then
+earliest arrival, then smallest file name). The log keeps these rows as
+``upsert``. Jobs that maintain sums also log a ``retract`` of the row that an
+upsert replaces, which is looked up in the log for the references of the batch.
+The winner rule is a minimum, so the result does not depend on arrival order,
+batch sizes or restarts; nothing expires, so rows arriving months late still apply.
 
 Every micro-batch's changes are written under their batch id, replacing any
 earlier attempt of that batch, so a replayed batch after a failure writes the
@@ -18,35 +17,23 @@ per-account measures.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from decimal import Decimal
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerflow.contracts import CURATED_COLUMNS, RAW_SCHEMAS
 from ledgerflow.plans.curate import TRANSACTION_SURVIVOR_ORDER, cleanse_transactions
 from ledgerflow.operators.dedup import keep_first_per_key
-from ledgerflow.session import ship_package
 
 UPSERT, RETRACT = "upsert", "retract"
 
 CHANGE_SCHEMA = (
-    "change STRING, ref STRING, id BIGINT, account_id BIGINT, transaction_type STRING, amount DECIMAL(15,2), "
+    "change STRING, id BIGINT, account_id BIGINT, transaction_type STRING, amount DECIMAL(15,2), "
     "currency STRING, transaction_date TIMESTAMP_NTZ, description STRING, status STRING, reference_id STRING, "
     "source_file STRING, received_at TIMESTAMP_NTZ"
 )
-CHANGE_COLUMNS = [c.strip().split(" ")[0] for c in CHANGE_SCHEMA.split(", ")]
-ROW_COLUMNS = CHANGE_COLUMNS[2:]
-
-# State per reference: the current winner's full row, timestamps as epoch microseconds
-# and the amount as text, so the state schema holds only primitive types.
-STATE_SCHEMA = (
-    "id LONG, account_id LONG, transaction_type STRING, amount STRING, currency STRING, transaction_date LONG, "
-    "description STRING, status STRING, reference_id STRING, source_file STRING, received_at LONG"
-)
+ROW_COLUMNS = [c.strip().split(" ")[0] for c in CHANGE_SCHEMA.split(", ")][1:]
 
 
 def read_feed(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -57,88 +44,35 @@ def read_feed(spark: SparkSession, landing: str, max_files_per_trigger: int | No
     return reader.parquet(landing)
 
 
-def _micros(ts) -> int | None:
-    if ts is None or pd.isna(ts):
-        return None
-    return int(pd.Timestamp(ts).value // 1000)
-
-
-def _from_micros(us) -> pd.Timestamp | None:
-    return None if us is None else pd.Timestamp(us, unit="us")
-
-
-def _opt_int(v) -> int | None:
-    return None if v is None or pd.isna(v) else int(v)
-
-
-def _opt_str(v) -> str | None:
-    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
-
-
-def _state_of(row: pd.Series) -> tuple:
-    amount = row["amount"]
-    return (
-        int(row["id"]), _opt_int(row["account_id"]), _opt_str(row["transaction_type"]),
-        None if amount is None or (not isinstance(amount, Decimal) and pd.isna(amount)) else str(amount),
-        _opt_str(row["currency"]), _micros(row["transaction_date"]), _opt_str(row["description"]),
-        _opt_str(row["status"]), _opt_str(row["reference_id"]), _opt_str(row["source_file"]),
-        _micros(row["received_at"]),
-    )
-
-
-def _change_row(change: str, ref, s: tuple) -> dict:
-    return {
-        "change": change, "ref": ref, "id": s[0], "account_id": s[1], "transaction_type": s[2],
-        "amount": None if s[3] is None else Decimal(s[3]), "currency": s[4],
-        "transaction_date": _from_micros(s[5]), "description": s[6], "status": s[7],
-        "reference_id": s[8], "source_file": s[9], "received_at": _from_micros(s[10]),
-    }
-
-
-def _winner_key(s: tuple) -> tuple:
-    return (s[0], s[10], s[9])
-
-
-def _best_index(pdf: pd.DataFrame) -> int:
-    """Position of the row with the lowest (id, received_at, source_file)."""
-    if len(pdf) == 1:
-        return 0
-    ids, rec, src = (pdf[c].tolist() for c in TRANSACTION_SURVIVOR_ORDER)
-    return min(range(len(ids)), key=lambda j: (ids[j], rec[j], src[j]))
+def batch_upserts(feed: DataFrame) -> DataFrame:
+    """The best row per reference of one micro-batch, as upserts."""
+    best = keep_first_per_key(cleanse_transactions(feed), "reference_id", TRANSACTION_SURVIVOR_ORDER, columns=ROW_COLUMNS)
+    return best.select(F.lit(UPSERT).alias("change"), *ROW_COLUMNS)
 
 
-def winner_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit upsert/retract changes when a reference's winning row improves.
+def batch_changes(feed: DataFrame, logged: DataFrame | None, measures: Sequence[str]) -> DataFrame:
+    """Upserts of one micro-batch that improve on the ``logged`` changes, each with a retraction of the row it replaces.
 
-    Groups are usually one or two rows, so the winner is found with plain
-    list comparisons and the change rows are built as object columns, which
-    skips pandas' per-column type inference; Arrow applies the declared types.
+    Rows hold the reference, the columns that rank rows and the ``measures``. Of the log, only rows whose
+    reference occurs in the batch are grouped; a small batch is sent to the log's files, not the log to it.
     """
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        cand = _state_of(pdf.iloc[_best_index(pdf)])
-        if best is None or _winner_key(cand) < _winner_key(best):
-            best = cand
-    if best is None:
-        return
-    old = tuple(state.get) if state.exists else None
-    if old is not None and not _winner_key(best) < _winner_key(old):
-        return
-    rows = [_change_row(RETRACT, key[0], old)] if old is not None else []
-    rows.append(_change_row(UPSERT, key[0], best))
-    state.update(best)
-    yield pd.DataFrame([[r[c] for c in CHANGE_COLUMNS] for r in rows], columns=CHANGE_COLUMNS, dtype=object)
-
-
-def change_stream(feed: DataFrame) -> DataFrame:
-    """Upsert/retract changes of the curated transactions, keyed by trimmed reference."""
-    ship_package(feed.sparkSession)
-    cleansed = cleanse_transactions(feed).select(F.col("reference_id").alias("ref"), *ROW_COLUMNS)
-    return cleansed.groupBy("ref").applyInPandasWithState(
-        winner_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    order = TRANSACTION_SURVIVOR_ORDER
+    row = F.struct(*order, *measures)
+    arrived = cleanse_transactions(feed)
+    rows = arrived.select("reference_id", row.alias("_new"))
+    if logged is None:
+        rows = rows.withColumn("_old", F.lit(None).cast(rows.schema["_new"].dataType))
+    else:
+        touched = arrived.select(F.col("reference_id").alias("_touched")).distinct()
+        known = logged.filter(F.col("change") == UPSERT).select("reference_id", row.alias("_old"))
+        known = known.join(touched, F.col("reference_id").eqNullSafe(F.col("_touched")), "left_semi")
+        rows = rows.unionByName(known, allowMissingColumns=True)
+    best = rows.groupBy("reference_id").agg(F.min("_new").alias("_new"), F.min("_old").alias("_old"))
+    better = best.filter(F.col("_new").isNotNull() & (F.col("_old").isNull() | (F.col("_new") < F.col("_old"))))
+    changes = F.array(*[
+        F.struct(F.lit(change).alias("change"), F.col(side).alias("row")) for change, side in ((UPSERT, "_new"), (RETRACT, "_old"))
+    ])
+    return better.select("reference_id", F.inline(changes)).filter("row IS NOT NULL").select("change", "reference_id", "row.*")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -168,10 +102,22 @@ def run_until_caught_up(
 
 
 def read_changes(spark: SparkSession, changelog: str) -> DataFrame:
-    """The change log; the declared schema holds even while no batch has written a row."""
+    """The change log; the declared schema holds even while no batch has written a row.
+
+    Columns that a job does not log are NULL.
+    """
     return spark.read.schema(f"{CHANGE_SCHEMA}, batch_id BIGINT").parquet(changelog)
 
 
+def log_changes(spark: SparkSession, feed: DataFrame, changelog: str, batch_id: int, measures: Sequence[str]) -> DataFrame:
+    """Log a micro-batch's upserts and retractions, and return them as logged."""
+    logged = None
+    if _read_or_none(spark, changelog) is not None:
+        logged = read_changes(spark, changelog).filter(F.col("batch_id") < batch_id)
+    write_batch(batch_changes(feed, logged, measures), changelog, batch_id)
+    return read_changes(spark, changelog).filter(F.col("batch_id") == batch_id)
+
+
 def fold_curated(changes: DataFrame) -> DataFrame:
     """The curated transactions table from a change log: the best upsert per reference."""
     upserts = changes.filter(F.col("change") == UPSERT).select(*ROW_COLUMNS)

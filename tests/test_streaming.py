@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from ledgerflow.plans import jobs, reports
 from ledgerflow.sources.tables import read_table
-from ledgerflow.streaming import feeds, incremental
+from ledgerflow.streaming import feeds, incremental, upserts
 
 
 def _rows(df):
@@ -105,3 +105,52 @@ def test_ingest_with_snapshots_equals_batch_curation(spark, feed, halves):
     final = feeds.stream_transaction_ingest(spark, landing, out, max_files_per_trigger=1, snapshot_every=2)
     assert _rows(final) == _rows(jobs.curate.curate_transactions(feed))
     assert spark.read.parquet(f"{out}/changes_snapshots").select("batch_id").distinct().count() >= 2
+
+
+def _delivery(spark, *rows):
+    """Made-up feed lines from (id, reference, type, amount, date), one landing file per call."""
+    lines = spark.createDataFrame(list(rows), "id BIGINT, reference_id STRING, transaction_type STRING, amount INT, day STRING")
+    given = {
+        "account_id": F.lit(7), "transaction_date": F.col("day"), "received_at": F.lit("2026-02-01 00:00:00"),
+        "source_file": F.concat(F.lit("made-up-"), F.col("id")), "status": F.lit("completed"),
+    }
+    schema = read_table(spark, data_root("sf0.001"), "account_txns").schema
+    lines = lines.withColumns(given)
+    return lines.select(*[
+        (F.col(f.name) if f.name in lines.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
+
+
+# Made-up deliveries in which later rows win the references "a" and NULL, and lose "b".
+DELIVERIES = [
+    [(20, "a", "credit", 5, "2026-01-09"), (21, None, "debit", 2, "2026-01-03"), (22, "b", "debit", 4, "2026-01-02")],
+    [(10, " a ", "debit", 3, "2026-01-01"), (23, "b", "credit", 9, "2026-01-08")],
+    [(11, "a", "credit", 8, "2026-01-07"), (9, None, "credit", 6, "2026-01-04"), (24, "c", "credit", -1, "2026-01-10")],
+]
+
+
+def _after_each_delivery(spark, job):
+    """The last result of a job that runs again, from its checkpoint, after each delivery."""
+    landing, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
+    for rows in DELIVERIES:
+        _delivery(spark, *rows).coalesce(1).write.mode("append").parquet(landing)
+        result = job(landing, out)
+    return result
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_account_sums_take_back_replaced_rows(spark):
+    accounts = jobs.curated(spark, data_root("sf0.001"), "accounts").limit(1).withColumn("id", F.lit(7).cast("bigint"))
+    row = _after_each_delivery(spark, lambda landing, out: feeds.stream_account_summary(spark, landing, out, accounts)).first()
+    assert (row.transaction_count, row.total_credits, row.total_debits) == (3, 6, 7)
+    assert str(row.last_transaction_date) == "2026-01-04 00:00:00"
+
+
+def test_changes_are_found_without_python_calls_per_reference(spark):
+    first, second = _delivery(spark, (2, "a", "credit", 5, "2026-01-09")), _delivery(spark, (1, "a", "credit", 6, "2026-01-08"))
+    logged = upserts.batch_changes(first.localCheckpoint(), None, ["amount"])
+    changes = upserts.batch_changes(second.localCheckpoint(), logged, ["amount"])
+    assert sorted((r.change, r.id, int(r.amount)) for r in changes.collect()) == [("retract", 2, 5), ("upsert", 1, 6)]
+    assert "Python" not in _plan(changes)
