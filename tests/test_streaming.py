@@ -154,3 +154,9 @@ def test_changes_are_found_without_python_calls_per_reference(spark):
     changes = upserts.batch_changes(second.localCheckpoint(), logged, ["amount"])
     assert sorted((r.change, r.id, int(r.amount)) for r in changes.collect()) == [("retract", 2, 5), ("upsert", 1, 6)]
     assert "Python" not in _plan(changes)
+
+
+def test_ingest_keeps_the_best_row_of_all_deliveries(spark):
+    table = _after_each_delivery(spark, lambda landing, out: feeds.stream_transaction_ingest(spark, landing, out))
+    assert sorted(r.id for r in table.collect()) == [9, 10, 22]
+    assert "Python" not in _plan(upserts.batch_upserts(_delivery(spark, *DELIVERIES[0]).localCheckpoint()))
