@@ -160,3 +160,11 @@ def test_ingest_keeps_the_best_row_of_all_deliveries(spark):
     table = _after_each_delivery(spark, lambda landing, out: feeds.stream_transaction_ingest(spark, landing, out))
     assert sorted(r.id for r in table.collect()) == [9, 10, 22]
     assert "Python" not in _plan(upserts.batch_upserts(_delivery(spark, *DELIVERIES[0]).localCheckpoint()))
+
+
+def test_days_take_back_replaced_rows(spark):
+    daily = _after_each_delivery(spark, lambda landing, out: feeds.stream_transactions_by_day(spark, landing, out))
+    assert [(str(d), n, int(total)) for d, n, total in _rows(daily)] == [
+        ("2026-01-01", 1, 3), ("2026-01-02", 1, 4), ("2026-01-04", 1, 6)]
+    changes = upserts.batch_changes(_delivery(spark, *DELIVERIES[0]).localCheckpoint(), None, feeds.DAILY_MEASURES)
+    assert "Python" not in _plan(changes)
