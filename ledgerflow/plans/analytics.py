@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.graph import connected_components
+from ledgerflow.session import write_once
 
 # --- identity clusters ---------------------------------------------------------
 
@@ -209,10 +210,12 @@ def transaction_anomaly_flags(transactions: DataFrame, accounts: DataFrame) -> D
     and drawn harder to the common pattern the less accounts have hours of their own,
     so that a gap left by chance is no habit. ``amount_z`` is the robust z-score of the log
     amount. Profiles are grouped aggregates joined once by account, so a busy
-    clearing account is reduced on the map side.
+    clearing account is reduced on the map side. The transactions are read several
+    times, so their columns used here are written first.
     """
-    t = transactions.join(accounts.select(F.col("id").alias("account_id")), "account_id", "left_semi").select(
-        "id", "reference_id", "account_id", "amount", "transaction_date",
+    known = transactions.join(accounts.select(F.col("id").alias("account_id")), "account_id", "left_semi")
+    t = write_once(known.select("id", "reference_id", "account_id", "amount", "transaction_date"), "assessed").select(
+        "*",
         F.log(F.greatest(F.col("amount").cast("double"), F.lit(0.01))).alias("_amt"),
         F.hour("transaction_date").alias("_hour"),
         F.to_date("transaction_date").alias("_day"),
@@ -228,7 +231,7 @@ def transaction_anomaly_flags(transactions: DataFrame, accounts: DataFrame) -> D
     low, middle, high = usual["_quartiles"] or (0.0, 0.0, 0.0)
     active = days.groupBy("account_id").agg(F.count(F.lit(1)).alias("_days"))
     profile = t.groupBy("account_id").agg(*pattern).join(active, "account_id")
-    scored = t.join(profile, "account_id").join(days, ["account_id", "_day"], "left")
+    scored = t.join(days, ["account_id", "_day"], "left").join(profile, "account_id")
 
     def blended(own, population, weight="_n"):
         return (own * F.col(weight) + F.lit(float(population)) * PRIOR_WEIGHT) / (F.col(weight) + PRIOR_WEIGHT)
