@@ -6,6 +6,8 @@ with them through the rule suites.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType, StringType, TimestampNTZType, TimestampType
@@ -30,6 +32,20 @@ def _bound_text(column: str, kind, highest: bool) -> Column:
     return value.cast("string")
 
 
+def _value_counts(good: DataFrame) -> dict[str, tuple[int, int]]:
+    """Per column with a value: the row count of its most frequent value, and the number of its values.
+
+    Each column is grouped by itself and in its own type, so a task holds one column's values at a time.
+    """
+    parts = [
+        good.select(F.col(c).alias("value")).filter("value IS NOT NULL").groupBy("value").agg(F.count("*").alias("rows"))
+        .agg(F.lit(c).alias("column_name"), F.max("rows").alias("most_rows"), F.count("*").alias("values"))
+        for c in good.columns
+    ]
+    sizes = reduce(DataFrame.unionByName, parts).filter("values > 0").collect()
+    return {r["column_name"]: (r["most_rows"], r["values"]) for r in sizes}
+
+
 def column_profiles(good: DataFrame) -> DataFrame:
     """One row per column with a value: column_name, nulls, lowest, highest, most_rows, value_set.
 
@@ -37,26 +53,26 @@ def column_profiles(good: DataFrame) -> DataFrame:
     more than ``MAX_SET_SIZE`` values. Rows are counted per value before anything
     is gathered, so neither a frequent value nor a column of many values meets in one task.
     """
-    fields = good.schema.fields
-    ranged = {f.name: isinstance(f.dataType, RANGED) for f in fields}
-    none = F.lit(None).cast("string")
-    whole = good.agg(*[
-        F.struct(
+    counts = _value_counts(good)
+    none, no_set = F.lit(None).cast("string"), F.lit(None).cast("array<string>")
+    profiles = []
+    for f in good.schema.fields:
+        if f.name not in counts:
+            continue
+        most_rows, values = counts[f.name]
+        ranged, listed = isinstance(f.dataType, RANGED), isinstance(f.dataType, StringType) and values <= MAX_SET_SIZE
+        profiles.append(F.struct(
             F.lit(f.name).alias("column_name"),
             F.count_if(F.col(f.name).isNull()).alias("nulls"),
-            (_bound_text(f.name, f.dataType, False) if ranged[f.name] else none).alias("lowest"),
-            (_bound_text(f.name, f.dataType, True) if ranged[f.name] else none).alias("highest"),
-        ).alias(f"_{i}")
-        for i, f in enumerate(fields)
-    ]).select(F.inline(F.array(*[f"_{i}" for i in range(len(fields))])))
-    cells = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("string").alias("value")) for f in fields])
-    per_value = good.select(F.inline(cells)).filter("value IS NOT NULL").groupBy("column_name", "value").agg(F.count("*").alias("rows"))
-    sizes = per_value.groupBy("column_name").agg(F.max("rows").alias("most_rows"), F.count("*").alias("values"))
-    texts = [f.name for f in fields if isinstance(f.dataType, StringType)]
-    small = sizes.filter((F.col("values") <= MAX_SET_SIZE) & F.col("column_name").isin(texts)).select("column_name")
-    sets = per_value.join(F.broadcast(small), "column_name").groupBy("column_name").agg(
-        F.sort_array(F.collect_list("value")).alias("value_set"))
-    return whole.join(sizes, "column_name").join(sets, "column_name", "left")
+            (_bound_text(f.name, f.dataType, False) if ranged else none).alias("lowest"),
+            (_bound_text(f.name, f.dataType, True) if ranged else none).alias("highest"),
+            F.lit(most_rows).cast("bigint").alias("most_rows"),
+            (F.sort_array(F.collect_set(f.name)) if listed else no_set).alias("value_set"),
+        ).alias(f"_{len(profiles)}"))
+    if not profiles:
+        schema = "column_name STRING, nulls BIGINT, lowest STRING, highest STRING, most_rows BIGINT, value_set ARRAY<STRING>"
+        return good.sparkSession.createDataFrame([], schema)
+    return good.agg(*profiles).select(F.inline(F.array(*[f"_{i}" for i in range(len(profiles))])))
 
 
 def learn_rules(good: DataFrame, suite: str) -> list[tuple]:

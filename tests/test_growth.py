@@ -23,3 +23,10 @@ def large_tables(spark):
 def test_anomaly_flags_curate_transactions_once(spark):
     flags = jobs.transaction_anomaly_flags_job(spark, data_root("sf0.001"))
     assert "account_txns" not in _plan(flags)
+
+
+def test_values_are_counted_one_column_at_a_time(spark):
+    rows = spark.createDataFrame([(1, "a", None), (2, "a", None), (3, "b", None)], "id BIGINT, kind STRING, empty STRING")
+    assert rule_learning._value_counts(rows) == {"id": (1, 3), "kind": (2, 2)}
+    profiles = {p.column_name: p for p in rule_learning.column_profiles(rows).collect()}
+    assert profiles["kind"].value_set == ["a", "b"] and profiles["id"].value_set is None and "empty" not in profiles
