@@ -175,8 +175,22 @@ def integrity_report(tables: dict[str, DataFrame], as_of=None) -> DataFrame:
     return _union(parts)
 
 
-def row_reasons(df: DataFrame, table: str, as_of) -> DataFrame:
-    """The table's rows with an array of the reasons each breaks (no foreign keys yet)."""
+def repeated_ids(df: DataFrame) -> DataFrame:
+    """Ids held by more than one row."""
+    return df.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("id")
+
+
+def unmatched_keys(df: DataFrame, column: str, accepted_parents: DataFrame) -> DataFrame:
+    """Distinct non-NULL values of a foreign key that match no accepted parent id."""
+    keys = df.select(column).filter(F.col(column).isNotNull()).distinct()
+    return keys.join(accepted_parents.select(F.col("id").alias(column)), column, "left_anti")
+
+
+def row_reasons(df: DataFrame, table: str, as_of, repeated: DataFrame | None = None) -> DataFrame:
+    """The table's rows with an array of the reasons each breaks (no foreign keys yet).
+
+    ``repeated`` gives the table's ``repeated_ids``, if they were computed before.
+    """
     when = _as_of(as_of)
     reasons = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in REQUIRED_COLUMNS[table]]
     reasons += [
@@ -184,23 +198,19 @@ def row_reasons(df: DataFrame, table: str, as_of) -> DataFrame:
         for c in CHECKS if c.table == table
     ]
     reasons += [F.when(F.length(c) > w, F.lit(f"width:{c}")) for c, w in TEXT_WIDTHS[table].items()]
-    dup_ids = (
-        df.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-        .select("id", F.lit(True).alias("_dup"))
-    )
-    with_dup = df.join(dup_ids, "id", "left")
+    repeated = repeated_ids(df) if repeated is None else repeated
+    with_dup = df.join(repeated.select("id", F.lit(True).alias("_dup")), "id", "left")
     reasons.append(F.when(F.col("_dup"), F.lit("duplicate:id")))
     return with_dup.withColumn("_reasons", F.array_compact(F.array(*reasons))).drop("_dup")
 
 
-def with_orphan_reason(df: DataFrame, column: str, accepted_parents: DataFrame) -> DataFrame:
-    """Add 'orphan:<column>' when a non-NULL key matches no accepted parent id."""
-    parents = accepted_parents.select(F.col("id").alias("_pid")).distinct().withColumn("_found", F.lit(True))
-    joined = df.join(parents, df[column] == F.col("_pid"), "left")
-    orphan = F.col(column).isNotNull() & F.col("_found").isNull()
+def with_orphan_reason(df: DataFrame, column: str, unmatched: DataFrame) -> DataFrame:
+    """Add 'orphan:<column>' to rows whose key is among the ``unmatched_keys``."""
+    keys = unmatched.select(F.col(column).alias("_key"), F.lit(True).alias("_orphan"))
+    joined = df.join(keys, df[column] == F.col("_key"), "left")
     return joined.withColumn(
-        "_reasons", F.when(orphan, F.array_append("_reasons", F.lit(f"orphan:{column}"))).otherwise(F.col("_reasons"))
-    ).drop("_pid", "_found")
+        "_reasons", F.when(F.col("_orphan"), F.array_append("_reasons", F.lit(f"orphan:{column}"))).otherwise(F.col("_reasons"))
+    ).drop("_key", "_orphan")
 
 
 def split_accepted(df: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -212,27 +222,37 @@ def split_accepted(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def cascade_targets(tables: dict[str, DataFrame], status: str = "blocked") -> dict[str, DataFrame]:
-    """Ids to delete per table: customers of a status, their accounts and loans, those accounts' transactions."""
+def cascade_parents(tables: dict[str, DataFrame], status: str = "blocked") -> dict[str, DataFrame]:
+    """Ids of the customers of a status and of their accounts, whose rows and children a cascading delete removes."""
     doomed_customers = tables["customers"].filter(F.col("status") == status).select("id")
     owner = doomed_customers.select(F.col("id").alias("customer_id"))
-    doomed_accounts = tables["accounts"].join(owner, "customer_id", "left_semi").select("id")
-    doomed_loans = tables["loans"].join(owner, "customer_id", "left_semi").select("id")
-    acct = doomed_accounts.select(F.col("id").alias("account_id"))
-    doomed_txns = tables["transactions"].join(acct, "account_id", "left_semi").select("id")
-    return {"customers": doomed_customers, "accounts": doomed_accounts,
-            "transactions": doomed_txns, "loans": doomed_loans}
+    return {"customers": doomed_customers, "accounts": tables["accounts"].join(owner, "customer_id", "left_semi").select("id")}
+
+
+def cascade_targets(
+    tables: dict[str, DataFrame], status: str = "blocked", parents: dict[str, DataFrame] | None = None
+) -> dict[str, DataFrame]:
+    """Ids to delete per table: customers of a status, their accounts and loans, those accounts' transactions."""
+    parents = parents or cascade_parents(tables, status)
+    owner = parents["customers"].select(F.col("id").alias("customer_id"))
+    acct = parents["accounts"].select(F.col("id").alias("account_id"))
+    return {**parents, "transactions": tables["transactions"].join(acct, "account_id", "left_semi").select("id"),
+            "loans": tables["loans"].join(owner, "customer_id", "left_semi").select("id")}
 
 
-def cascade_remaining(tables: dict[str, DataFrame], status: str = "blocked") -> dict[str, DataFrame]:
+def cascade_remaining(
+    tables: dict[str, DataFrame], status: str = "blocked", parents: dict[str, DataFrame] | None = None
+) -> dict[str, DataFrame]:
     """The tables without the rows a cascading delete of those customers removes."""
-    cust = tables["customers"].filter(~F.coalesce(F.col("status") == status, F.lit(False)))
-    doomed = tables["customers"].filter(F.col("status") == status).select(F.col("id").alias("customer_id"))
-    accounts = tables["accounts"].join(doomed, "customer_id", "left_anti")
-    loans = tables["loans"].join(doomed, "customer_id", "left_anti")
-    doomed_acct = tables["accounts"].join(doomed, "customer_id", "left_semi").select(F.col("id").alias("account_id"))
-    txns = tables["transactions"].join(doomed_acct, "account_id", "left_anti")
-    remaining = {"customers": cust, "accounts": accounts, "transactions": txns, "loans": loans}
+    parents = parents or cascade_parents(tables, status)
+    doomed = parents["customers"].select(F.col("id").alias("customer_id"))
+    doomed_acct = parents["accounts"].select(F.col("id").alias("account_id"))
+    remaining = {
+        "customers": tables["customers"].filter(~F.coalesce(F.col("status") == status, F.lit(False))),
+        "accounts": tables["accounts"].join(doomed, "customer_id", "left_anti"),
+        "transactions": tables["transactions"].join(doomed_acct, "account_id", "left_anti"),
+        "loans": tables["loans"].join(doomed, "customer_id", "left_anti"),
+    }
     return {t: df.select(*tables[t].columns) for t, df in remaining.items()}
 
 

@@ -30,3 +30,14 @@ def test_values_are_counted_one_column_at_a_time(spark):
     assert rule_learning._value_counts(rows) == {"id": (1, 3), "kind": (2, 2)}
     profiles = {p.column_name: p for p in rule_learning.column_profiles(rows).collect()}
     assert profiles["kind"].value_set == ["a", "b"] and profiles["id"].value_set is None and "empty" not in profiles
+
+
+def test_contract_reasons_are_found_without_shuffling_rows(large_tables):
+    rows, accounts = large_tables["transactions"], large_tables["accounts"].filter("id % 20 > 0")
+    repeated = write_once(integrity.repeated_ids(rows), "repeated-ids")
+    unmatched = write_once(integrity.unmatched_keys(rows, "account_id", accounts), "unmatched-keys")
+    judged = integrity.with_orphan_reason(
+        integrity.row_reasons(rows, "transactions", jobs.RUN_TIME, repeated), "account_id", unmatched)
+    assert "SortMergeJoin" not in _plan(judged)
+    orphans = rows.filter("account_id IS NOT NULL").join(accounts.select(F.col("id").alias("account_id")), "account_id", "left_anti")
+    assert judged.filter(F.array_contains("_reasons", "orphan:account_id")).count() == orphans.count() > 0
