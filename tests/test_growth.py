@@ -41,3 +41,11 @@ def test_contract_reasons_are_found_without_shuffling_rows(large_tables):
     assert "SortMergeJoin" not in _plan(judged)
     orphans = rows.filter("account_id IS NOT NULL").join(accounts.select(F.col("id").alias("account_id")), "account_id", "left_anti")
     assert judged.filter(F.array_contains("_reasons", "orphan:account_id")).count() == orphans.count() > 0
+
+
+def test_cascading_delete_keeps_rows_without_shuffling_them(large_tables):
+    parents = {t: write_once(ids, t) for t, ids in integrity.cascade_parents(large_tables).items()}
+    kept = integrity.cascade_remaining(large_tables, parents=parents)["transactions"]
+    assert "SortMergeJoin" not in _plan(kept)
+    gone = integrity.cascade_targets(large_tables, parents=parents)["transactions"]
+    assert kept.count() + gone.count() == large_tables["transactions"].count()
