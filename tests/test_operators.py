@@ -143,3 +143,24 @@ def test_connected_components_match_union_find(spark, seed):
         spark.createDataFrame(edges, "u long, v long"),
     )
     assert {r.id: r.component for r in got.collect()} == _components_brute_force(nodes, edges)
+
+
+def _ring_and_pairs(spark):
+    """A ring of 40 nodes beside 60 pairs, dealt over eight parts."""
+    links = [(i, (i + 1) % 40) for i in range(40)] + [(100 + 2 * i, 101 + 2 * i) for i in range(60)]
+    return spark.createDataFrame(links, "u long, v long").repartition(8)
+
+
+def test_small_graphs_are_not_dealt_out_again(spark):
+    edges = _ring_and_pairs(spark).localCheckpoint()
+    both_ways = graph._undirected(edges, 1)
+    assert "Exchange" not in both_ways._jdf.queryExecution().executedPlan().toString()
+    assert both_ways.count() == 2 * edges.count()
+
+
+def test_components_of_graphs_over_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(graph, "TASK_EDGES", 25)
+    edges = _ring_and_pairs(spark)
+    nodes = edges.selectExpr("explode(array(u, v)) AS id").distinct()
+    got = {r.id: r.component for r in graph.connected_components(nodes, edges).collect()}
+    assert got == {i: 0 if i < 40 else i - i % 2 for i in [*range(40), *range(100, 220)]}
