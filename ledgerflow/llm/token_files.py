@@ -18,10 +18,12 @@ from __future__ import annotations
 import os
 import struct
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,9 +42,10 @@ LEAST_USES = 4
 LEAST_GAIN = 0.01
 NEVER = np.int32(np.iinfo(np.int32).max)
 SPACE = regex.compile(r"\p{White_Space}+")
-PART_CHARACTERS = 1 << 20
+#: Characters whose words are looked up together; a larger part repeats more of its words.
+PART_CHARACTERS = 1 << 22
 #: Unaccented and Latin-1 letters, then ASCII punctuation: two pieces that no rule of the tokenizer cuts or changes further.
-PLAIN = regex.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
+PLAIN = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]*)(?P<marks>[!-&(-/:-@\[-`{-~]*)$"
 
 SEGMENT = "n_ids bigint, first_rule bigint, symbols binary, rules binary, lengths binary"
 BLOCK = (
@@ -55,8 +58,9 @@ class WordEncoder:
     """Encodes texts word by word, remembering the ids of words that it has met.
 
     The tokenizer must lower-case, split at white space and ignore it, and then
-    split letters from punctuation, as word-end vocabularies over bytes do. What is
-    remembered is dropped at ``most`` words.
+    split letters from punctuation, as word-end vocabularies over bytes do. Each
+    distinct word of a part is looked up once, and "Word", "word," and "word" share
+    their letters. What is remembered is dropped at ``most`` entries.
     """
 
     def __init__(self, description: str, most: int = 1_000_000):
@@ -69,41 +73,81 @@ class WordEncoder:
 
     def _piece(self, piece: str) -> bytes:
         """Ids of lower-case letters or of punctuation."""
-        if (ids := self.known.get(piece)) is None:
-            symbols = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.symbols)
-            ids = self.known[piece] = array("I", [t.id for t in self.model.tokenize(symbols)]).tobytes()
-        return ids
+        symbols = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.symbols)
+        return array("I", [t.id for t in self.model.tokenize(symbols)]).tobytes()
 
     def _word(self, word: str) -> bytes:
-        """Ids of a word that isn't known yet.
-
-        Plain words skip the costly general splitting: their letters and their
-        punctuation are looked up apart, so "Word", "word," and "word" are encoded once.
-        """
-        if plain := PLAIN.fullmatch(word):
-            letters, marks = plain.groups()
-            ids = (self._piece(letters.lower()) if letters else b"") + (self._piece(marks) if marks else b"")
+        """Ids of a word that needs all rules of the tokenizer."""
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def _looked_up(self, words: pa.Array, encode: Callable[[str], bytes]) -> tuple[np.ndarray, list[bytes]]:
+        """The place of each word among the distinct ones, and the ids of those."""
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = [*map(self.known.get, distinct)]
+        for i, found in enumerate(ids):
+            if found is None:
+                ids[i] = self.known[distinct[i]] = encode(distinct[i])
+        return coded.indices.to_numpy(), ids
+
+    def _encode_part(self, texts: list[str]) -> list[np.ndarray]:
+        if len(self.known) > self.most:
+            self.known.clear()
+        if any(map(SEPARATORS.search, texts)):
+            words = pa.array([[w for w in SPACE.split(t) if w] for t in texts], pa.list_(pa.string()))
         else:
-            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        self.known[word] = ids
-        return ids
+            words = pc.utf8_split_whitespace(pa.array(texts, pa.string()))
+        ends = words.offsets.to_numpy()
+        coded = words.values.dictionary_encode()
+        plain = pc.extract_regex(coded.dictionary, PLAIN)
+        other = plain.is_null()
+        letters, ids = self._looked_up(pc.utf8_lower(plain.field("letters").filter(plain.is_valid())), self._piece)
+        marks, more = self._looked_up(plain.field("marks").filter(plain.is_valid()), self._piece)
+        rest, others = self._looked_up(coded.dictionary.filter(other), self._word)
+        # each distinct word is two entries of one table: letters and marks, or the whole word and nothing
+        table = [*ids, *more, *others, b""]
+        pair, other = np.full((len(other), 2), len(table) - 1), other.to_numpy(zero_copy_only=False)
+        pair[~other, 0], pair[~other, 1], pair[other, 0] = letters, len(ids) + marks, len(ids) + len(more) + rest
+        size = np.fromiter(map(len, table), np.int64, len(table)) // 4
+        distinct = _gathered(np.frombuffer(b"".join(table), np.uint32), (np.cumsum(size) - size)[pair.ravel()], size[pair.ravel()])
+        size, word = size[pair].sum(axis=1), coded.indices.to_numpy()
+        stream = _gathered(distinct, (np.cumsum(size) - size)[word], size[word])
+        at = np.append(0, np.cumsum(size[word]))[ends]
+        return [stream[i:j] for i, j in zip(at, at[1:])]
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """Ids of every whole text; none for a null or blank one."""
+        held, size = [], 0
+        for text in texts:
+            text = text or ""
+            if held and size + len(text) > PART_CHARACTERS:
+                yield from self._encode_part(held)
+                held, size = [], 0
+            if len(text) > PART_CHARACTERS:
+                yield np.concatenate([self._encode_part([part])[0] for part in _parts(text)])
+            else:
+                held.append(text)
+                size += len(text)
+        if held:
+            yield from self._encode_part(held)
 
     def encode(self, text: str | None) -> np.ndarray:
-        """Ids of a whole text; none for a null or blank one."""
-        text, start, out = text or "", 0, []
-        while start < len(text):
-            gap = SPACE.search(text, start + PART_CHARACTERS)
-            stop = gap.start() if gap else len(text)
-            part = text[start:stop]
-            words = [w for w in SPACE.split(part) if w] if SEPARATORS.search(part) else part.split()
-            ids = [*map(self.known.get, words)]
-            if None in ids:
-                if len(self.known) > self.most:
-                    self.known.clear()
-                ids = [found if found is not None else self._word(word) for found, word in zip(ids, words)]
-            out += ids
-            start = stop + 1
-        return np.frombuffer(b"".join(out), np.uint32)
+        return next(self.encode_all([text]))
+
+
+def _parts(text: str) -> Iterator[str]:
+    """A long text, cut at white space."""
+    start = 0
+    while start < len(text):
+        gap = SPACE.search(text, start + PART_CHARACTERS)
+        stop = gap.start() if gap else len(text)
+        yield text[start:stop]
+        start = stop + 1
+
+
+def _gathered(table: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Stretches of a table, one after the other."""
+    return table[np.arange(size.sum()) + np.repeat(begin - (np.cumsum(size) - size), size)]
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -131,38 +175,50 @@ def unpack(data: bytes) -> np.ndarray:
     return np.packbits(bits).view(">u4").astype(np.int64)
 
 
-def _replaced(rank: np.ndarray) -> np.ndarray:
-    """Which pairs to replace, given the rank of the pair at each position, so that none overlap.
+def _replaced(at: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Which of the pairs ``at`` ascending positions to replace, given their ranks, so that none overlap.
 
     A pair wins over its neighbours if it is more frequent. Along a run of one
     symbol, whose pairs are all equal, every other pair wins.
     """
-    at = np.arange(len(rank), dtype=np.int32)
-    left, right = np.append(NEVER, rank[:-1]), np.append(rank[1:], NEVER)
-    run = np.maximum.accumulate(np.where(rank == left, 0, at))
-    return (rank < NEVER) & (rank <= left) & (rank <= right) & ((at - run) % 2 == 0)
+    wins, touch = np.ones(len(at), bool), np.diff(at) == 1
+    wins[1:] &= ~touch | (rank[1:] <= rank[:-1])
+    wins[:-1] &= ~touch | (rank[:-1] <= rank[1:])
+    goes_on = np.flatnonzero(touch & (rank[1:] == rank[:-1])) + 1
+    if len(goes_on):
+        begins = np.diff(goes_on, prepend=-1) > 1
+        since = goes_on - goes_on[begins][np.cumsum(begins) - 1]
+        wins[goes_on[since % 2 == 0]] = False
+    return wins
 
 
-def _frequent_pairs(symbols: np.ndarray, open_at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs that occur ``LEAST_USES`` times or more, most frequent first, and the rank of the pair at each position.
+def _frequent_pairs(symbols: np.ndarray, open_at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs that occur ``LEAST_USES`` times or more, most frequent first, the positions where they occur, and their ranks there.
 
     Only the positions ``open_at`` are counted; pairs elsewhere are known to be rare.
     """
     width, places = int(symbols.max()).bit_length(), len(symbols).bit_length()
     if 2 * width + places > 63:
         raise ValueError("token ids must stay under two million")
-    placed = (((symbols[open_at] << width) | symbols[open_at + 1]) << places) | open_at
+    placed = symbols[open_at]
+    placed <<= width
+    placed |= symbols[1:][open_at]
+    placed <<= places
+    placed |= open_at
     placed.sort()  # positions ride in the low bits, which is much faster than sorting indirectly
     pair = placed >> places
-    first = np.flatnonzero(np.diff(pair, prepend=-1))
-    count = np.diff(first, append=len(pair))
-    order = np.argsort(-count, kind="stable")
-    order = order[: np.count_nonzero(count >= LEAST_USES)]
-    rank_of, rank = np.full(len(first), NEVER), np.full(len(symbols) - 1, NEVER)
+    first = np.flatnonzero(pair[1:] != pair[:-1]) + 1
+    first = np.concatenate([[0], first, [len(pair)]])
+    count = np.diff(first)
+    frequent = np.flatnonzero(count >= LEAST_USES)
+    order = frequent[np.argsort(-count[frequent], kind="stable")]
+    rank_of = np.full(len(count), NEVER)
     rank_of[order] = np.arange(len(order), dtype=np.int32)
+    rank = np.full(len(symbols) - 1, NEVER)
     rank[placed & ((1 << places) - 1)] = np.repeat(rank_of, count)
+    at = np.flatnonzero(rank != NEVER)
     chosen = pair[first[order]]
-    return np.column_stack([chosen >> width, chosen & ((1 << width) - 1)]), rank
+    return np.column_stack([chosen >> width, chosen & ((1 << width) - 1)]), at, rank[at]
 
 
 def _lengths(symbols: np.ndarray, first_rule: int, lengths: np.ndarray) -> np.ndarray:
@@ -180,20 +236,21 @@ def compress(ids: np.ndarray) -> dict:
     rules, lengths = np.zeros((0, 2), np.int64), np.zeros(0, np.int64)
     open_at = np.arange(len(symbols) - 1)
     while len(open_at):
-        pairs, rank = _frequent_pairs(symbols, open_at)
-        at = np.flatnonzero(_replaced(rank))
-        useful = np.bincount(rank[at], minlength=len(pairs)) >= LEAST_USES
-        at = at[useful[rank[at]]]
+        pairs, frequent, rank = _frequent_pairs(symbols, open_at)
+        wins = _replaced(frequent, rank)
+        at, rank = frequent[wins], rank[wins]
+        useful = np.bincount(rank, minlength=len(pairs)) >= LEAST_USES
+        at, rank = at[useful[rank]], rank[useful[rank]]
         if not len(at):
             break
         newest = first_rule + len(rules)
         name = np.cumsum(useful) - 1 + newest
         lengths = np.append(lengths, _lengths(pairs[useful], first_rule, lengths).sum(axis=1))
         rules = np.concatenate([rules, pairs[useful]])
-        symbols[at] = name[rank[at]]
-        stays, still_open = np.ones(len(symbols), bool), np.append(rank < NEVER, False)
+        symbols[at] = name[rank]
+        stays, still_open = np.ones(len(symbols), bool), np.zeros(len(symbols), bool)
         stays[at + 1] = False
-        still_open[at] = True
+        still_open[frequent] = True
         before, symbols, still_open = len(symbols), symbols[stays], still_open[stays]
         still_open[:-1] |= symbols[1:] >= newest  # a new symbol makes a new pair with the one before it
         open_at = np.flatnonzero(still_open[:-1])
@@ -230,7 +287,7 @@ def expand(segment: dict, start: int = 0, stop: int | None = None) -> np.ndarray
     table = np.concatenate([symbols[~made], behind])
     begin = np.cumsum(~made) - 1
     begin[made] = len(table) - len(behind) + (np.cumsum(lengths) - lengths)[symbols[made] - first_rule]
-    ids = table[np.arange(size.sum()) + np.repeat(begin - (np.cumsum(size) - size), size)]
+    ids = _gathered(table, begin, size)
     return ids[start - skipped : stop - skipped].astype("<u4")
 
 
@@ -249,8 +306,8 @@ def _blocks(description, end_id: int) -> Callable[[Iterator[pd.DataFrame]], Iter
 
         size = 0
         for frame in frames:
-            for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                ids = np.append(encoder.encode(text), np.uint32(end_id))
+            for doc_id, ids in zip(frame["doc_id"], encoder.encode_all(frame["text"])):
+                ids = np.append(ids, np.uint32(end_id))
                 if held and size + len(ids) > SEGMENT_IDS:
                     yield block()
                     before, size, held, documents = before + size, 0, [], []

@@ -48,6 +48,14 @@ def test_words_encoded_alone_equal_the_tokenizer():
     assert [encoder.encode(w).tolist() for w in words * 3] == [ids[:-1] for _, ids in expected([(0, w) for w in words * 3])]
 
 
+def test_forms_of_a_word_share_their_letters():
+    with open(default_vocabulary(), encoding="utf-8") as f:
+        encoder = token_files.WordEncoder(f.read())
+    texts = ["Word word, WORD!", None, " word! " * 40, "x\x1cy", "Word"]
+    assert [ids.tolist() for ids in encoder.encode_all(texts)] == [ids[:-1] for _, ids in expected(enumerate(texts))]
+    assert sorted(filter(None, encoder.known)) == ["!", ",", "word", "x\x1cy"]
+
+
 def test_packed_numbers():
     for values in ([], [0], [1, 0, 3], [2**31, 5]):
         assert unpack(pack(np.array(values, np.int64))).tolist() == values
