@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ledgerflow.session import ship_package
+from ledgerflow.session import freeing_memory, ship_package
 from ledgerflow.sources.tables import read_table
 
 WORD_END = "</w>"
@@ -146,18 +146,6 @@ class Codec:
         return " ".join(map(self.token.__getitem__, token_ids.split()))
 
 
-_codecs: dict[int, Codec] = {}
-
-
-def _codec(description) -> Codec:
-    """One codec per Python worker and broadcast description."""
-    key = description.id if hasattr(description, "id") else id(description)
-    if key not in _codecs:
-        _codecs.clear()
-        _codecs[key] = Codec(description.value)
-    return _codecs[key]
-
-
 def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", into: str = "encoded", decode: bool = True) -> DataFrame:
     """Add struct column ``into`` (n_tokens, token_ids, decoded) to every row.
 
@@ -176,7 +164,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", into: str
     place = rest.columns.index(text)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shared)
+        codec = Codec(shared.value)  # one per task: idle Python workers would hold on to a shared one's words
         for batch in batches:
             for first, count in _portions(batch.column(place)):
                 part = batch.slice(first, count)
@@ -189,7 +177,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", into: str
                 made = pa.StructArray.from_arrays(columns, ["n_tokens", "token_ids", "decoded"])
                 yield pa.RecordBatch.from_arrays([*part.columns, made], [*batch.schema.names, into])
 
-    return rest.mapInArrow(encoded, StructType([*rest.schema.fields, StructField(into, ENCODED)]))
+    return rest.mapInArrow(freeing_memory(encoded), StructType([*rest.schema.fields, StructField(into, ENCODED)]))
 
 
 def _portions(texts: pa.Array) -> Iterator[tuple[int, int]]:

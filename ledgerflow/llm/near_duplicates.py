@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.hashing import joined, mix, run_hashes, slices, word_hashes
 from ledgerflow.llm.joins import settled
 from ledgerflow.operators.graph import connected_components
-from ledgerflow.session import cut_lineage, shared_scratch, ship_package
+from ledgerflow.session import cut_lineage, freeing_memory, shared_scratch, ship_package
 from ledgerflow.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -244,7 +244,7 @@ def classes(docs: DataFrame, text: str = "text") -> DataFrame:
     ship_package(spark)
     rows = docs.select(_node(text).alias("node"), F.col("doc_id").cast("bigint"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     signed = cut_lineage(
-        rows.mapInPandas(_bands, "node bigint, doc_id bigint, sketch binary, bands array<bigint>")
+        rows.mapInPandas(freeing_memory(_bands), "node bigint, doc_id bigint, sketch binary, bands array<bigint>")
         .groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first(F.struct("sketch", "bands")).alias("signature"))
         .select("node", "doc_id", "signature.*")
     )

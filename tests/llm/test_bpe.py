@@ -1,10 +1,13 @@
 """The codec against the tokenizers library over the same vocabulary file."""
 
+import gc
 import os
 import random
 import unicodedata
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerflow.llm.bpe import Codec, default_vocabulary, encode_texts
@@ -55,3 +58,13 @@ def test_frame_keeps_rows_and_columns(spark):
     assert [r.encoded.n_tokens for r in got] == [0, 2, 2, 0]
     assert got[1].encoded.decoded == "a</w> b</w>" and got[0].encoded.decoded == ""
     assert encode_texts(docs.limit(0), default_vocabulary()).count() == 0
+
+
+def test_workers_keep_no_codec_after_a_task(spark):
+    def kept(batches):
+        held = sum(isinstance(x, Codec) for x in gc.get_objects())
+        yield from (pa.RecordBatch.from_pydict({"held": [held] * b.num_rows}) for b in batches)
+
+    docs = spark.range(8, numPartitions=8).withColumn("text", F.lit("a b"))
+    assert encode_texts(docs, default_vocabulary()).filter("encoded.n_tokens = 2").count() == 8
+    assert {r.held for r in spark.range(8, numPartitions=8).mapInArrow(kept, "held long").collect()} == {0}
