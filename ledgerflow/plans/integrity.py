@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -192,16 +193,16 @@ def row_reasons(df: DataFrame, table: str, as_of, repeated: DataFrame | None = N
     ``repeated`` gives the table's ``repeated_ids``, if they were computed before.
     """
     when = _as_of(as_of)
-    reasons = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in REQUIRED_COLUMNS[table]]
-    reasons += [
-        F.when(~F.coalesce(c.predicate(when), F.lit(True)), F.lit(f"check:{c.name}"))
-        for c in CHECKS if c.table == table
-    ]
-    reasons += [F.when(F.length(c) > w, F.lit(f"width:{c}")) for c, w in TEXT_WIDTHS[table].items()]
+    broken = {f"not_null:{c}": F.col(c).isNull() for c in REQUIRED_COLUMNS[table]}
+    broken |= {f"check:{c.name}": ~F.coalesce(c.predicate(when), F.lit(True)) for c in CHECKS if c.table == table}
+    broken |= {f"width:{c}": F.length(c) > w for c, w in TEXT_WIDTHS[table].items()}
+    broken["duplicate:id"] = F.col("_dup")
     repeated = repeated_ids(df) if repeated is None else repeated
     with_dup = df.join(repeated.select("id", F.lit(True).alias("_dup")), "id", "left")
-    reasons.append(F.when(F.col("_dup"), F.lit("duplicate:id")))
-    return with_dup.withColumn("_reasons", F.array_compact(F.array(*reasons))).drop("_dup")
+    # most rows break nothing, and only the others need a list put together
+    named = F.array_remove(F.array(*[F.when(is_broken, F.lit(name)).otherwise(F.lit("")) for name, is_broken in broken.items()]), "")
+    reasons = F.when(reduce(or_, broken.values()), named).otherwise(F.array().cast("array<string>"))
+    return with_dup.withColumn("_reasons", reasons).drop("_dup")
 
 
 def with_orphan_reason(df: DataFrame, column: str, unmatched: DataFrame) -> DataFrame:

@@ -1,9 +1,14 @@
 """Full rows stay out of shuffles, and costly inputs are computed once, as tables grow."""
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
+from ledgerflow.contracts import CURATED_SCHEMAS
+from ledgerflow.operators.dedup import keep_first_per_key
 from ledgerflow.plans import integrity, jobs, rule_learning
 from ledgerflow.session import write_once
 
@@ -49,3 +54,25 @@ def test_cascading_delete_keeps_rows_without_shuffling_them(large_tables):
     assert "SortMergeJoin" not in _plan(kept)
     gone = integrity.cascade_targets(large_tables, parents=parents)["transactions"]
     assert kept.count() + gone.count() == large_tables["transactions"].count()
+
+
+def test_contract_reasons_take_no_function_call_per_row(spark):
+    day = dt.datetime(2026, 5, 1)
+    # made-up transactions for this test
+    rows = spark.createDataFrame([
+        (1, 7, "credit", Decimal("5.00"), "USD", day, "rent", "completed", "R1"),
+        (2, 7, "gift", None, "USD", day, "x" * 256, "completed", "R2"),
+        (3, 7, "debit", Decimal("5.00"), "USD", day, None, "pending", None),
+        (3, 7, "debit", Decimal("5.00"), "USD", day, None, "pending", None),
+    ], CURATED_SCHEMAS["transactions"])
+    judged = integrity.row_reasons(rows, "transactions", jobs.RUN_TIME)
+    assert "lambda" not in _plan(judged)
+    assert sorted((r.id, r._reasons) for r in judged.collect()) == [
+        (1, []), (2, ["not_null:amount", "check:t_type", "width:description"]), (3, ["duplicate:id"]), (3, ["duplicate:id"])]
+
+
+def test_rows_of_long_keys_are_sorted_by_hash(spark):
+    rows = spark.createDataFrame([("TXN0000000001", 2), ("TXN0000000001", 1), ("TXN0000000002", 3), (None, 5), (None, 4)], "ref STRING, id INT")
+    first = keep_first_per_key(rows, "ref", ["id"])
+    assert "xxhash64(" in _plan(first)
+    assert {(r.ref, r.id) for r in first.collect()} == {("TXN0000000001", 1), ("TXN0000000002", 3), (None, 4)}
